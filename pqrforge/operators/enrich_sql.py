@@ -1,6 +1,6 @@
 """SQL statements restating charges, radii, checks and the conversion."""
 
-from pqrforge.operators.sql_common import (ATOMS, CURRENT, FORCE_FIELD, RESIDUES, SECTIONS,
+from pqrforge.operators.sql_common import (ATOMS, BONDS, CURRENT, FORCE_FIELD, RESIDUES, SECTIONS,
                                            TEMPLATES, TOP_ATOMS, with_)
 from pqrforge.operators.structure_sql import LINE_ISSUES_SQL
 from pqrforge.operators.topology_sql import HEADER_ISSUES_SQL
@@ -241,7 +241,20 @@ SELECT 'structure' AS kind, structure_id AS source_id, line_no, line FROM pdb_cu
 UNION ALL SELECT 'topology', topology_id, line_no, line FROM itp_current
 UNION ALL SELECT DISTINCT 'force_field', ff_id, line_no, line FROM ff_lines"""
 
-BOND_COMPONENTS_SQL = with_(SECTIONS, TOP_ATOMS, """bond_lines AS (
-  SELECT topology_id, line FROM sections WHERE section = 'bonds' AND NOT is_header
-  AND trim(line) <> '' AND NOT starts_with(trim(line), ';') AND NOT starts_with(trim(line), '#'))""") + \
-    "SELECT 1 WHERE false"
+
+
+BOND_COMPONENTS_SQL = "WITH RECURSIVE " + ",\n".join([
+    SECTIONS, TOP_ATOMS, BONDS.replace("bonds AS (", "bond_rows AS (", 1), """nodes AS (
+  SELECT DISTINCT topology_id, atomnr FROM top_atoms WHERE atomnr IS NOT NULL)""", """edges AS (
+  SELECT b.topology_id, b.ai AS a, b.aj AS b FROM bond_rows b
+  JOIN nodes n1 ON n1.topology_id = b.topology_id AND n1.atomnr = b.ai
+  JOIN nodes n2 ON n2.topology_id = b.topology_id AND n2.atomnr = b.aj)""", """links AS (
+  SELECT topology_id, a, b FROM edges UNION SELECT topology_id, b, a FROM edges)""", """reach(topology_id, src, dst) AS (
+  SELECT topology_id, atomnr, atomnr FROM nodes
+  UNION
+  SELECT r.topology_id, r.src, l.b FROM reach r
+  JOIN links l ON l.topology_id = r.topology_id AND l.a = r.dst)""", """labelled AS (
+  SELECT topology_id, src AS atomnr, min(dst) AS component FROM reach GROUP BY topology_id, src)"""]) + """
+SELECT topology_id, atomnr, component,
+  count(*) OVER (PARTITION BY topology_id, component) AS component_size
+FROM labelled"""

@@ -116,3 +116,18 @@ DAILY_INTAKE_SQL = with_(_DELIVERIES, """flagged AS (
   count(DISTINCT structure_id) AS n_structures
 FROM flagged GROUP BY 1"""
 
+
+HOURLY_DELIVERY_ISSUES_SQL = f"""WITH delivered AS (
+  SELECT DISTINCT structure_id, received_at, line_no, line FROM pdb_lines),
+checked AS (
+  SELECT structure_id, received_at, line_no, line, {_REC} AS rec FROM delivered WHERE {IS_ATOM}),
+flagged AS (
+  SELECT structure_id, received_at, line_no, rec, length(line) AS len, {_BAD_LIST} AS bad FROM checked),
+issues AS (
+  SELECT structure_id, received_at, 'line_length' AS code FROM flagged
+  WHERE rec = 'ATOM' AND len NOT IN (78, 80)
+  UNION ALL
+  SELECT structure_id, received_at, 'bad_number' FROM flagged WHERE bad <> '')
+SELECT date_trunc('hour', {utc('received_at')}) AS hour_start, code, count(*) AS n_issues,
+  count(DISTINCT structure_id) AS n_structures
+FROM issues GROUP BY 1, 2"""

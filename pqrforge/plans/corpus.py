@@ -19,11 +19,23 @@ from pqrforge.sources.writers import write_parquet
 
 
 class Corpus:
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str | None,
+                 frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._frames = frames or {}
         self._stored: dict[str, DataFrame] = {}
 
+    @classmethod
+    def of_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Corpus":
+        """A corpus over given input DataFrames instead of a folder."""
+        return cls(spark, None, frames)
+
+    def _input(self, name: str) -> DataFrame:
+        if name in self._frames:
+            return self._frames[name]
+        return read_table(self.spark, self.tables_dir, name)
+
     def _get(self, name: str, build) -> DataFrame:
         if name not in self._stored:
             self._stored[name] = build()
@@ -40,19 +52,19 @@ class Corpus:
     # raw inputs ------------------------------------------------------------
     @cached_property
     def pdb_lines(self) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, "pdb_lines")
+        return self._input("pdb_lines")
 
     @cached_property
     def itp_lines(self) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, "itp_lines")
+        return self._input("itp_lines")
 
     @cached_property
     def ff_lines(self) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, "ff_lines")
+        return self._input("ff_lines")
 
     @cached_property
     def manifest(self) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, "manifest")
+        return self._input("manifest")
 
     # structures ------------------------------------------------------------
     @property

@@ -466,10 +466,17 @@ def convert_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     the run stops before converting when any issue exists; with ``"drop"``
     structures with issues are left out.
     """
-    if on_error not in ("drop", "fail"):
-        raise ValueError("on_error must be 'drop' or 'fail'")
     c = Corpus(spark, tables_dir)
     out = _out(spark, out_dir, "conversion")
+    convert_inputs(spark, c, out, on_error, export_files)
+    return c, out
+
+
+def convert_inputs(spark: SparkSession, c: Corpus, out: str, on_error: str = "drop",
+                   export_files: bool = True) -> None:
+    """The conversion steps of ``convert_corpus`` for a corpus, writing below ``out``."""
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
     c.materialize(f"{out}/tables", "atoms", "top_atoms", "force_field", "current")
     c.materialize(out, "issues")
     if on_error == "fail" and first_issue(c.issues):
@@ -478,7 +485,6 @@ def convert_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     c._stored["pqr"] = spark.read.schema(schemas.PQR).parquet(f"{out}/pqr")
     if export_files:
         export.write_text_files(export.pqr_text(c.pqr), f"{out}/pqr_files")
-    return c, out
 
 
 def structures_to_pqr(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -499,7 +505,8 @@ def export_pqr_files(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def _converted(spark: SparkSession, tables_dir: str) -> Corpus:
-    c = Corpus(spark, tables_dir)
+    """The corpus with its PQR table converted and stored (no text export)."""
+    c, _ = convert_corpus(spark, tables_dir, export_files=False)
     return c
 
 

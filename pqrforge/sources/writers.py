@@ -39,19 +39,21 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
 
 
 def replace_groups(spark: SparkSession, path: str, groups: DataFrame, key: str,
-                   n_buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace every group of ``key`` present in ``groups`` with its rows there.
+                   n_buckets: int = DEFAULT_BUCKETS, replaced: DataFrame | None = None) -> None:
+    """Replace groups of ``key`` with their rows in ``groups``.
 
-    Groups not in ``groups`` keep their rows.  ``groups`` must not carry a
-    ``bucket`` column; it is derived from ``key``.
+    The groups replaced are those in ``replaced`` (a frame with column
+    ``key``), or, by default, those present in ``groups``; a replaced group
+    without rows in ``groups`` is emptied.  Other groups keep their rows.
+    ``groups`` must not carry a ``bucket`` column; it is derived from ``key``.
     """
     incoming = groups.withColumn("bucket", bucket_of(key, n_buckets))
     held = read_if_exists(spark, path)
     if held is None:
         incoming.write.mode("overwrite").partitionBy("bucket").parquet(path)
         return
-    touched = incoming.select("bucket").distinct()
-    replaced = incoming.select(key).distinct()
+    replaced = (incoming.select(key) if replaced is None else replaced.select(key)).distinct()
+    touched = replaced.select(bucket_of(key, n_buckets).alias("bucket")).distinct()
     kept = held.join(touched, "bucket", "left_semi").join(replaced, key, "left_anti")
     content = kept.unionByName(incoming.select(*held.columns)).checkpoint(eager=True)
     (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
