@@ -36,17 +36,23 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str], prefix
 
 
 def sequence_number(df: DataFrame, keys: Sequence[str], chunk_cols: Sequence[str],
-                    order_cols: Sequence[Column | str], out: str, start: int = 1) -> DataFrame:
+                    order_cols: Sequence[Column | str], out: str, start: int = 1,
+                    distinct_on: str | None = None) -> DataFrame:
     """Number the rows of each ``keys`` group in the order (chunk_cols, order_cols).
 
     ``chunk_cols`` must already exist in ``df`` and be ordered consistently
     with the full order, so the numbering equals
     ``row_number() over (partition by keys order by chunk_cols, order_cols)``
     plus ``start - 1``.  ``order_cols`` must break every tie within a chunk.
+
+    With ``distinct_on`` (a column that ``order_cols`` starts with), rows
+    equal in it are copies: each value is numbered once and only its first
+    row is kept, so de-duplication costs no extra shuffle or sort.
     """
     keys, chunk_cols = list(keys), list(chunk_cols)
     group = keys + chunk_cols
-    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    n = F.countDistinct(distinct_on) if distinct_on else F.count(F.lit(1))
+    counts = df.groupBy(*group).agg(n.alias("_n"))
     before = Window.partitionBy(*keys).orderBy(*chunk_cols).rowsBetween(
         Window.unboundedPreceding, -1)
     carry = counts.select(
@@ -55,6 +61,12 @@ def sequence_number(df: DataFrame, keys: Sequence[str], chunk_cols: Sequence[str
     joined = df.join(carry, _null_safe_on(df, carry, group, "_c_"), "inner")
     joined = joined.drop(*["_c_" + c for c in group])
     within = Window.partitionBy(*group).orderBy(*order_cols)
+    if distinct_on:
+        previous = F.lag(distinct_on).over(within)
+        numbered = joined.withColumns({
+            out: (F.col("_carry") + F.dense_rank().over(within) + F.lit(start - 1)).cast("bigint"),
+            "_first": previous.isNull() | (previous != F.col(distinct_on))})
+        return numbered.filter(F.col("_first")).drop("_carry", "_first")
     return joined.withColumn(
         out, (F.col("_carry") + F.row_number().over(within) + F.lit(start - 1)).cast("bigint")
     ).drop("_carry")

@@ -31,6 +31,28 @@ ATOM_COLUMNS = ["structure_id", "atom_idx", "records", "atom_id", "atom_name", "
 # Deliveries
 # --------------------------------------------------------------------------
 
+def _current_rows(pdb_lines: DataFrame, as_of: str | None) -> DataFrame:
+    """Rows of each structure's latest delivery (at or before ``as_of``), copies kept."""
+    lines = pdb_lines
+    if as_of is not None:
+        lines = lines.filter(F.col("received_at") <= F.lit(as_of).cast("timestamp"))
+    latest = lines.groupBy("structure_id").agg(F.max("received_at").alias("received_at"))
+    return lines.join(latest, ["structure_id", "received_at"], "left_semi")
+
+
+def current_atom_lines(pdb_lines: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Atom-record lines of each structure's current file, numbered by ``atom_idx``.
+
+    One shuffle by (structure_id, line chunk) serves the chunk totals, the
+    numbering window and the removal of repeated rows, which the window does
+    while numbering.
+    """
+    rows = _current_rows(pdb_lines, as_of).filter(is_atom_record(F.col("line")))
+    rows = rows.withColumn("_chunk", chunk_of("line_no", CHUNK_ROWS)).repartition("structure_id", "_chunk")
+    return sequence_number(rows, ["structure_id"], ["_chunk"], [F.col("line_no")], "atom_idx",
+                           start=0, distinct_on="line_no").drop("_chunk")
+
+
 def delivery_lines(pdb_lines: DataFrame, as_of: str | None = None,
                    keep_chunk: bool = False) -> DataFrame:
     """Lines of each structure's latest delivery, each line once.
@@ -41,12 +63,7 @@ def delivery_lines(pdb_lines: DataFrame, as_of: str | None = None,
     numbering of atom records reuse, so one huge file is spread over many
     tasks and the lines are shuffled once.
     """
-    lines = pdb_lines
-    if as_of is not None:
-        lines = lines.filter(F.col("received_at") <= F.lit(as_of).cast("timestamp"))
-    latest = lines.groupBy("structure_id").agg(F.max("received_at").alias("received_at"))
-    current = lines.join(latest, ["structure_id", "received_at"], "left_semi")
-    current = current.withColumn("_chunk", chunk_of("line_no", CHUNK_ROWS))
+    current = _current_rows(pdb_lines, as_of).withColumn("_chunk", chunk_of("line_no", CHUNK_ROWS))
     current = current.repartition("structure_id", "_chunk")
     current = current.dropDuplicates(["structure_id", "_chunk", "line_no"])
     return current if keep_chunk else current.drop("_chunk")
@@ -101,8 +118,7 @@ def ingest_atoms(pdb_lines: DataFrame, as_of: str | None = None) -> DataFrame:
 
     Columns are ``ATOM_COLUMNS`` plus ``line_no`` and ``received_at``.
     """
-    delivered = delivery_lines(pdb_lines, as_of=as_of, keep_chunk=True)
-    return parse_atoms(atom_lines(delivered), extra=("line_no", "received_at"))
+    return parse_atoms(current_atom_lines(pdb_lines, as_of), extra=("line_no", "received_at"))
 
 
 def check_atom_lines(lines: DataFrame, widths: tuple[int, ...] = ATOM_LINE_WIDTHS,

@@ -44,29 +44,43 @@ def latest_version(itp_lines: DataFrame) -> DataFrame:
 def tag_sections(lines: DataFrame) -> DataFrame:
     """Give every line its section (latest header at or before it) and block.
 
-    ``lines`` holds one version per topology (see ``latest_version``).
+    ``lines`` holds one version per topology (see ``latest_version``).  The
+    same running scan also records, per line, the line number of its block's
+    header (``_header_line``) and of the latest ``impropers`` marker at or
+    before it (``_marker_line``), which ``drop_impropers`` needs; the public
+    columns are topology_id, line_no, line, section, block and is_header.
     """
     t = trim_ws(F.col("line"))
     is_header = t.startswith("[")
     name = trim_ws(F.regexp_extract(t, r"^\[([^\]]*)", 1))
+    marker = ~is_header & F.array_contains(tokens(F.col("line")), IMPROPERS_MARKER)
     staged = lines.select("topology_id", "line_no", "line", is_header.alias("is_header"),
-                          F.when(is_header, name).alias("_name"))
+                          F.when(is_header, name).alias("_name"),
+                          F.when(marker, F.col("line_no")).alias("_marker"))
     tagged = running(staged, ["topology_id"], "line_no", {
         "section": ("last", F.col("_name")),
         "block": ("sum", F.col("is_header").cast("bigint")),
+        "_header_line": ("last", F.when(F.col("is_header"), F.col("line_no"))),
+        "_marker_line": ("last", F.col("_marker")),
     })
     return tagged.select("topology_id", "line_no", "line", "section",
-                         F.col("block").cast("bigint").alias("block"), "is_header")
+                         F.col("block").cast("bigint").alias("block"), "is_header",
+                         "_header_line", "_marker_line")
+
+
+SECTION_COLUMNS = ["topology_id", "line_no", "line", "section", "block", "is_header"]
 
 
 def drop_impropers(sections: DataFrame) -> DataFrame:
-    """Dihedral body lines, without the improper block after its marker."""
+    """Dihedral body lines, without the improper block after its marker.
+
+    A line is dropped when the latest marker at or before it lies in its own
+    block, i.e. after the block's header.
+    """
     body = sections.filter((F.col("section") == "dihedrals") & ~F.col("is_header"))
-    marked = body.withColumn("_mark", F.array_contains(tokens(F.col("line")), IMPROPERS_MARKER)
-                             .cast("int"))
-    scanned = running(marked, ["topology_id", "block"], "line_no",
-                      {"_seen": ("max", F.col("_mark"))})
-    return scanned.filter(F.col("_seen") == 0).select("topology_id", "line_no", "block", "line")
+    marked = F.col("_marker_line").isNotNull() & (
+        F.col("_header_line").isNull() | (F.col("_marker_line") > F.col("_header_line")))
+    return body.filter(~marked).select("topology_id", "line_no", "block", "line")
 
 
 def is_data_line(line: Column) -> Column:

@@ -51,8 +51,12 @@ def ingest_structure_files(spark: SparkSession, tables_dir: str,
     """Write the atoms table and its line issues; return the atoms table."""
     c = Corpus(spark, tables_dir)
     out = _out(spark, out_dir, "structures")
-    write_parquet(c.pdb_issues, f"{out}/pdb_issues")
-    write_parquet(c.atom_rows(), f"{out}/atoms")
+    c.persist("atom_lines")
+    try:
+        write_parquet(c.atom_rows(), f"{out}/atoms")
+        write_parquet(c.pdb_issues, f"{out}/pdb_issues")
+    finally:
+        c.unpersist()
     return spark.read.schema(schemas.ATOMS).parquet(f"{out}/atoms")
 
 
@@ -90,8 +94,7 @@ def upsert_structure_atoms(spark: SparkSession, tables_dir: str,
 
 def merge_deliveries(spark: SparkSession, path: str, pdb_lines: DataFrame) -> None:
     """Merge the deliveries in ``pdb_lines`` into the atoms table at ``path``."""
-    delivered = st.delivery_lines(pdb_lines, keep_chunk=True)
-    atoms = st.parse_atoms(st.atom_lines(delivered), extra=("received_at",))
+    atoms = st.parse_atoms(st.current_atom_lines(pdb_lines), extra=("received_at",))
     upsert_newer(spark, path, atoms, "structure_id", "received_at")
 
 
@@ -253,7 +256,7 @@ def normalize_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------
 
 def tag_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Corpus(spark, tables_dir).sections
+    return Corpus(spark, tables_dir).sections.select(*tp.SECTION_COLUMNS)
 
 
 def drop_impropers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,7 +332,8 @@ def ingest_topology_files(spark: SparkSession, tables_dir: str,
     """
     c = Corpus(spark, tables_dir)
     out = _out(spark, out_dir, "topologies")
-    c.materialize(out, "sections")
+    c.materialize(f"{out}/work", "sections")
+    c.materialize(f"{out}/work", "top_atoms")
     labelled = {
         "top_atoms": c.top_atoms.drop("line_no"),
         "bonds": tp.label_bonds(c.bonds, c.top_atoms),
@@ -342,7 +346,7 @@ def ingest_topology_files(spark: SparkSession, tables_dir: str,
     for name, df in labelled.items():
         write_parquet(df, f"{out}/{name}")
     stored = {name: spark.read.parquet(f"{out}/{name}") for name in labelled}
-    ids = c.sections.select("topology_id").distinct()
+    ids = tp.latest_version(c.itp_lines).select("topology_id").distinct()
     counts = ids
     for name, col in [("top_atoms", "n_atoms"), ("bonds", "n_bonds"), ("angles", "n_angles"),
                       ("dihedrals", "n_dihedrals"), ("molecules", "n_molecules"),
@@ -477,7 +481,8 @@ def convert_inputs(spark: SparkSession, c: Corpus, out: str, on_error: str = "dr
     """The conversion steps of ``convert_corpus`` for a corpus, writing below ``out``."""
     if on_error not in ("drop", "fail"):
         raise ValueError("on_error must be 'drop' or 'fail'")
-    c.materialize(f"{out}/tables", "atoms", "top_atoms", "force_field", "current")
+    c.materialize(f"{out}/tables", "atom_lines", "sections", "top_atoms", "force_field", "current",
+                  "templates")
     c.materialize(out, "issues")
     if on_error == "fail" and first_issue(c.issues):
         raise ValueError(f"input issues found; see {out}/issues")
