@@ -75,8 +75,20 @@ def is_atom_record(line: Column) -> Column:
     return head.startswith("ATOM") | head.startswith("HETATM")
 
 
-def atom_fields(line: Column) -> dict[str, Column]:
+#: 1-based (start, length) of the numeric fields per layout.  ``standard`` is
+#: the documented PDB layout; ``shifted`` reads x from column 31 for nine
+#: characters and the later fields one column to the right, as some writers do.
+LAYOUTS = {
+    "standard": {"x": (31, 8), "y": (39, 8), "z": (47, 8), "occupancy": (55, 6),
+                 "temperature": (61, 6)},
+    "shifted": {"x": (31, 9), "y": (40, 8), "z": (48, 8), "occupancy": (56, 6),
+                "temperature": (62, 6)},
+}
+
+
+def atom_fields(line: Column, layout: str = "standard") -> dict[str, Column]:
     """Typed fields cut from the unstripped line at fixed 1-based columns."""
+    pos = LAYOUTS[layout]
     records = text_field(F.substring(line, 1, 6))
     hetatm = records == F.lit("HETATM")
     return {
@@ -85,11 +97,11 @@ def atom_fields(line: Column) -> dict[str, Column]:
         "atom_name": text_field(F.substring(line, 13, 4)),
         "residue_name": text_field(F.substring(line, 18, 3)),
         "residue_number": text_field(F.substring(line, 23, 5)),
-        "x": to_double(F.substring(line, 31, 8)),
-        "y": to_double(F.substring(line, 39, 8)),
-        "z": to_double(F.substring(line, 47, 8)),
-        "occupancy": F.when(~hetatm, to_double(F.substring(line, 55, 6))),
-        "temperature": F.when(~hetatm, to_double(F.substring(line, 61, 6))),
+        "x": to_double(F.substring(line, *pos["x"])),
+        "y": to_double(F.substring(line, *pos["y"])),
+        "z": to_double(F.substring(line, *pos["z"])),
+        "occupancy": F.when(~hetatm, to_double(F.substring(line, *pos["occupancy"]))),
+        "temperature": F.when(~hetatm, to_double(F.substring(line, *pos["temperature"]))),
         "atom_symbol": text_field(F.substring(line, 77, 2)),
     }
 
@@ -106,9 +118,10 @@ def atom_lines(delivered: DataFrame) -> DataFrame:
                            "atom_idx", start=0).drop("_chunk")
 
 
-def parse_atoms(numbered: DataFrame, extra: tuple[str, ...] = ("line_no",)) -> DataFrame:
+def parse_atoms(numbered: DataFrame, extra: tuple[str, ...] = ("line_no",),
+                layout: str = "standard") -> DataFrame:
     """Typed atom rows from numbered atom lines (``extra`` columns are kept)."""
-    fields = atom_fields(F.col("line"))
+    fields = atom_fields(F.col("line"), layout)
     return numbered.select("structure_id", "atom_idx",
                            *[fields[c].alias(c) for c in ATOM_COLUMNS[2:]], *extra)
 
