@@ -26,9 +26,14 @@ from pyspark.sql import functions as F
 CHUNK_ROWS = 1 << 18
 
 
-def chunk_of(order: Column | str, size: int = CHUNK_ROWS) -> Column:
+def chunk_rows() -> int:
+    """The current chunk size (read at plan time, so it can be tuned per session)."""
+    return CHUNK_ROWS
+
+
+def chunk_of(order: Column | str, size: int | None = None) -> Column:
     o = F.col(order) if isinstance(order, str) else order
-    return F.floor(o / F.lit(size)).cast("bigint")
+    return F.floor(o / F.lit(size or chunk_rows())).cast("bigint")
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str], prefix: str):
@@ -73,14 +78,14 @@ def sequence_number(df: DataFrame, keys: Sequence[str], chunk_cols: Sequence[str
 
 
 def line_sequence(df: DataFrame, keys: Sequence[str], order: str, out: str,
-                  start: int = 1, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                  start: int = 1, size: int | None = None) -> DataFrame:
     """``sequence_number`` for rows ordered by one unique integer column."""
-    staged = df.withColumn("_chunk", chunk_of(order, chunk_rows))
+    staged = df.withColumn("_chunk", chunk_of(order, size))
     return sequence_number(staged, keys, ["_chunk"], [F.col(order)], out, start).drop("_chunk")
 
 
 def running(df: DataFrame, keys: Sequence[str], order: str,
-            specs: dict[str, tuple[str, Column]], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+            specs: dict[str, tuple[str, Column]], size: int | None = None) -> DataFrame:
     """Inclusive running aggregates over ``order`` within ``keys``.
 
     ``specs`` maps an output name to ``(kind, column)`` with kind ``sum``
@@ -88,7 +93,7 @@ def running(df: DataFrame, keys: Sequence[str], order: str,
     """
     keys = list(keys)
     group = keys + ["_chunk"]
-    staged = df.withColumn("_chunk", chunk_of(order, chunk_rows))
+    staged = df.withColumn("_chunk", chunk_of(order, size))
     staged = staged.withColumns({f"_v_{name}": value for name, (_, value) in specs.items()})
 
     per_chunk = []

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pqrforge.functions.text import ltrim_ws, text_field, to_double, to_long
-from pqrforge.operators.scans import CHUNK_ROWS, chunk_of, sequence_number
+from pqrforge.operators.scans import chunk_of, line_sequence, sequence_number
 
 CORE = "COR"
 LIGAND = "APT"
@@ -48,7 +48,7 @@ def current_atom_lines(pdb_lines: DataFrame, as_of: str | None = None) -> DataFr
     while numbering.
     """
     rows = _current_rows(pdb_lines, as_of).filter(is_atom_record(F.col("line")))
-    rows = rows.withColumn("_chunk", chunk_of("line_no", CHUNK_ROWS)).repartition("structure_id", "_chunk")
+    rows = rows.withColumn("_chunk", chunk_of("line_no")).repartition("structure_id", "_chunk")
     return sequence_number(rows, ["structure_id"], ["_chunk"], [F.col("line_no")], "atom_idx",
                            start=0, distinct_on="line_no").drop("_chunk")
 
@@ -63,7 +63,7 @@ def delivery_lines(pdb_lines: DataFrame, as_of: str | None = None,
     numbering of atom records reuse, so one huge file is spread over many
     tasks and the lines are shuffled once.
     """
-    current = _current_rows(pdb_lines, as_of).withColumn("_chunk", chunk_of("line_no", CHUNK_ROWS))
+    current = _current_rows(pdb_lines, as_of).withColumn("_chunk", chunk_of("line_no"))
     current = current.repartition("structure_id", "_chunk")
     current = current.dropDuplicates(["structure_id", "_chunk", "line_no"])
     return current if keep_chunk else current.drop("_chunk")
@@ -240,13 +240,13 @@ def renumber_residues(atoms: DataFrame) -> DataFrame:
     """``mol``: dense rank of the integer residue number within the structure.
 
     The ranks are computed over the distinct residue numbers of each
-    structure (one row per residue, not per atom) and joined back.
+    structure (one row per residue, not per atom), numbered in two levels
+    like line positions, and joined back.
     """
     number = to_long(F.col("residue_number"))
     staged = atoms.select("structure_id", "atom_idx", "residue_number", number.alias("_num"))
     distinct = staged.filter(F.col("_num").isNotNull()).select("structure_id", "_num").distinct()
-    ranked = distinct.withColumn(
-        "mol", F.row_number().over(Window.partitionBy("structure_id").orderBy("_num")).cast("bigint"))
+    ranked = line_sequence(distinct, ["structure_id"], "_num", "mol", start=1)
     r = ranked.select(F.col("structure_id").alias("_s"), F.col("_num").alias("_n"), "mol")
     joined = staged.join(r, (staged["structure_id"] == r["_s"]) & (staged["_num"] == r["_n"]), "left")
     return joined.select("structure_id", "atom_idx", "residue_number", "mol")
@@ -266,7 +266,7 @@ def output_order(rows: DataFrame, tie_cols: tuple[str, ...] = ()) -> DataFrame:
         "_kind": ligand.cast("int"),
         "_rnull": F.when(ligand, F.col("residue_number").isNull()).otherwise(F.lit(False)),
         "_res": F.when(ligand, F.coalesce(F.col("residue_number"), F.lit(""))).otherwise(F.lit("")),
-        "_blk": chunk_of("atom_idx", CHUNK_ROWS),
+        "_blk": chunk_of("atom_idx"),
     })
     numbered = sequence_number(staged, ["structure_id"], ["_kind", "_rnull", "_res", "_blk"],
                                [F.col("atom_idx"), *[F.col(c).asc_nulls_first() for c in tie_cols]],

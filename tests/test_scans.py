@@ -21,7 +21,7 @@ def frame(spark, n_keys=4, n_rows=200, seed=7):
 
 def test_line_sequence_equals_row_number(spark):
     df = frame(spark)
-    got = scans.line_sequence(df, ["key"], "o", "n", start=0, chunk_rows=7)
+    got = scans.line_sequence(df, ["key"], "o", "n", start=0, size=7)
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("o")) - 1)
     assert sorted(got.select("key", "o", "n").collect()) == sorted(want.select("key", "o", "n").collect())
 
@@ -29,7 +29,7 @@ def test_line_sequence_equals_row_number(spark):
 def test_running_equals_window(spark):
     df = frame(spark)
     got = scans.running(df, ["key"], "o", {"sm": ("sum", F.col("v")), "mx": ("max", F.col("v")),
-                                           "ls": ("last", F.col("s"))}, chunk_rows=5)
+                                           "ls": ("last", F.col("s"))}, size=5)
     w = Window.partitionBy("key").orderBy("o").rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("key", "o", F.coalesce(F.sum("v").over(w), F.lit(0)).alias("sm"),
                      F.max("v").over(w).alias("mx"), F.last("s", ignorenulls=True).over(w).alias("ls"))
