@@ -31,26 +31,57 @@ ATOM_COLUMNS = ["structure_id", "atom_idx", "records", "atom_id", "atom_name", "
 # Deliveries
 # --------------------------------------------------------------------------
 
-def _current_rows(pdb_lines: DataFrame, as_of: str | None) -> DataFrame:
-    """Rows of each structure's latest delivery (at or before ``as_of``), copies kept."""
+def _chunked_rows(pdb_lines: DataFrame, as_of: str | None) -> DataFrame:
+    """All rows (at or before ``as_of``), hash-partitioned by (structure_id, line chunk)."""
     lines = pdb_lines
     if as_of is not None:
         lines = lines.filter(F.col("received_at") <= F.lit(as_of).cast("timestamp"))
-    latest = lines.groupBy("structure_id").agg(F.max("received_at").alias("received_at"))
-    return lines.join(latest, ["structure_id", "received_at"], "left_semi")
+    rows = lines.select("structure_id", "received_at", "line_no", "line",
+                        chunk_of("line_no").alias("_chunk"),
+                        is_atom_record(F.col("line")).alias("_atom"))
+    return rows.repartition("structure_id", "_chunk")
+
+
+def _latest_chunks(stats: DataFrame) -> DataFrame:
+    """Per-(structure, chunk, delivery) rows reduced to each structure's latest delivery."""
+    whole = Window.partitionBy("structure_id")
+    return stats.withColumn("_latest", F.max("received_at").over(whole)) \
+        .filter(F.col("received_at") == F.col("_latest"))
+
+
+def _keep_first_copy(df: DataFrame) -> Column:
+    """True on the first row of each line_no within its chunk (copies follow it)."""
+    previous = F.lag("line_no").over(Window.partitionBy("structure_id", "_chunk").orderBy("line_no"))
+    return previous.isNull() | (previous != F.col("line_no"))
 
 
 def current_atom_lines(pdb_lines: DataFrame, as_of: str | None = None) -> DataFrame:
     """Atom-record lines of each structure's current file, numbered by ``atom_idx``.
 
-    One shuffle by (structure_id, line chunk) serves the chunk totals, the
-    numbering window and the removal of repeated rows, which the window does
-    while numbering.
+    One scan and one shuffle by (structure_id, line chunk) serve everything:
+    per (structure, chunk, delivery) the distinct atom lines are counted
+    map-side; a window over that small table finds each structure's latest
+    delivery and carries the counts of its preceding chunks; joined back on
+    (structure_id, chunk), it keeps only the latest delivery's rows, and a
+    window per chunk numbers them while dropping repeated rows.
     """
-    rows = _current_rows(pdb_lines, as_of).filter(is_atom_record(F.col("line")))
-    rows = rows.withColumn("_chunk", chunk_of("line_no")).repartition("structure_id", "_chunk")
-    return sequence_number(rows, ["structure_id"], ["_chunk"], [F.col("line_no")], "atom_idx",
-                           start=0, distinct_on="line_no").drop("_chunk")
+    rows = _chunked_rows(pdb_lines, as_of)
+    stats = rows.groupBy("structure_id", "_chunk", "received_at").agg(
+        F.countDistinct(F.when(F.col("_atom"), F.col("line_no"))).alias("_n"))
+    before = Window.partitionBy("structure_id").orderBy("_chunk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    latest = _latest_chunks(stats)
+    carry = latest.select(F.col("structure_id").alias("_s"), F.col("_chunk").alias("_c"), "_latest",
+                          F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry"))
+    atoms = rows.filter(F.col("_atom"))
+    joined = atoms.join(carry, (atoms["structure_id"] == carry["_s"]) & (atoms["_chunk"] == carry["_c"]))
+    joined = joined.filter(F.col("received_at") == F.col("_latest"))
+    within = Window.partitionBy("structure_id", "_chunk").orderBy("line_no")
+    numbered = joined.withColumns({
+        "atom_idx": (F.col("_carry") + F.dense_rank().over(within) - 1).cast("bigint"),
+        "_first": _keep_first_copy(joined)})
+    return numbered.filter(F.col("_first")).select(
+        "structure_id", "received_at", "line_no", "line", "atom_idx")
 
 
 def delivery_lines(pdb_lines: DataFrame, as_of: str | None = None,
@@ -58,14 +89,19 @@ def delivery_lines(pdb_lines: DataFrame, as_of: str | None = None,
     """Lines of each structure's latest delivery, each line once.
 
     With ``as_of`` the latest delivery at or before that time is used and
-    structures without one are absent.  Rows are hash-partitioned by
-    (structure_id, line chunk), which both the de-duplication and the later
-    numbering of atom records reuse, so one huge file is spread over many
-    tasks and the lines are shuffled once.
+    structures without one are absent.  As in ``current_atom_lines``, one
+    shuffle by (structure_id, line chunk) serves finding the latest delivery
+    (over a small per-chunk table) and dropping repeated rows, so one huge
+    file is spread over many tasks.
     """
-    current = _current_rows(pdb_lines, as_of).withColumn("_chunk", chunk_of("line_no"))
-    current = current.repartition("structure_id", "_chunk")
-    current = current.dropDuplicates(["structure_id", "_chunk", "line_no"])
+    rows = _chunked_rows(pdb_lines, as_of)
+    stats = rows.groupBy("structure_id", "_chunk", "received_at").agg(F.count(F.lit(1)).alias("_n"))
+    latest = _latest_chunks(stats).select(F.col("structure_id").alias("_s"),
+                                          F.col("_chunk").alias("_c"), "_latest")
+    joined = rows.join(latest, (rows["structure_id"] == latest["_s"]) & (rows["_chunk"] == latest["_c"]))
+    current = joined.filter(F.col("received_at") == F.col("_latest"))
+    current = current.withColumn("_first", _keep_first_copy(current)).filter(F.col("_first"))
+    current = current.select("structure_id", "line_no", "line", "received_at", "_chunk")
     return current if keep_chunk else current.drop("_chunk")
 
 
@@ -106,18 +142,6 @@ def atom_fields(line: Column, layout: str = "standard") -> dict[str, Column]:
     }
 
 
-def atom_lines(delivered: DataFrame) -> DataFrame:
-    """Atom-record lines of the given delivery lines, numbered by ``atom_idx``.
-
-    ``atom_idx`` is the 0-based position among the file's atom records in
-    ``line_no`` order.  ``delivered`` must come from ``delivery_lines`` with
-    ``keep_chunk=True``.
-    """
-    records = delivered.filter(is_atom_record(F.col("line")))
-    return sequence_number(records, ["structure_id"], ["_chunk"], [F.col("line_no")],
-                           "atom_idx", start=0).drop("_chunk")
-
-
 def parse_atoms(numbered: DataFrame, extra: tuple[str, ...] = ("line_no",),
                 layout: str = "standard") -> DataFrame:
     """Typed atom rows from numbered atom lines (``extra`` columns are kept)."""

@@ -35,9 +35,10 @@ def staged_for(spark: SparkSession, path: str, keys: DataFrame, key: str) -> Dat
 def refresh_structures(spark: SparkSession, state: str, touched: DataFrame) -> None:
     """Re-parse the touched structures from their staged rows."""
     lines = staged_for(spark, f"{state}/staged_pdb_lines", touched, "structure_id").checkpoint(eager=True)
-    atoms = st.parse_atoms(st.current_atom_lines(lines), extra=("received_at",))
+    numbered = st.current_atom_lines(lines).checkpoint(eager=True)
+    atoms = st.parse_atoms(numbered, extra=("received_at",))
     replace_groups(spark, f"{state}/atoms", atoms, "structure_id", replaced=touched)
-    issues = st.check_atom_lines(st.delivery_lines(lines))
+    issues = st.check_atom_lines(numbered)
     replace_groups(spark, f"{state}/pdb_issues", issues.withColumnRenamed("source_id", "structure_id"),
                    "structure_id", replaced=touched)
 
