@@ -31,5 +31,5 @@ def write_text_files(lines: DataFrame, path: str, key: str = "structure_id") ->
     which receives its structure's lines already sorted by line_no.
     """
     (lines.repartition(key).sortWithinPartitions(key, "line_no").select(key, "line")
-     .write.mode("overwrite").partitionBy(key).text(path))
+     .write.mode("errorifexists").partitionBy(key).text(path))
     return path

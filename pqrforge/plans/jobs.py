@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pqrforge import schemas
 from pqrforge.functions import text as tx
@@ -18,13 +19,27 @@ from pqrforge.operators import structure as st
 from pqrforge.operators import topology as tp
 from pqrforge.plans.corpus import Corpus, first_issue
 from pqrforge.session import work_dir
-from pqrforge.sources.writers import read_if_exists, replace_groups, upsert_newer, write_parquet
+from pqrforge.sources.writers import (read_if_exists, replace_groups, upsert_newer, with_bucket,
+                                      write_parquet)
 
 #: Point in time used when ``structures_as_of`` is run without one.
 DEFAULT_AS_OF = "2026-04-01 00:00:00"
 #: Literal removed from run labels when ``remove_literal`` is run without one.
 DEFAULT_LITERAL = "(draft)"
 
+#: The current-request table: the current request per structure and the ids seen.
+CURRENT_REQUESTS = T.StructType([
+    T.StructField("structure_id", T.StringType()), T.StructField("request_id", T.LongType()),
+    T.StructField("topology_id", T.StringType()), T.StructField("ff_id", T.StringType()),
+    T.StructField("submitted_at", T.TimestampType()),
+    T.StructField("request_ids", T.ArrayType(T.LongType())), T.StructField("n_requests", T.LongType())])
+#: The request history: every request with the span in which it was current.
+REQUEST_HISTORY = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("structure_id", T.StringType()),
+    T.StructField("topology_id", T.StringType()), T.StructField("ff_id", T.StringType()),
+    T.StructField("valid_from", T.TimestampType()), T.StructField("valid_to", T.TimestampType()),
+    T.StructField("is_current", T.BooleanType())])
+
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir.rstrip("/") if out_dir else work_dir(spark, name)
@@ -99,7 +114,7 @@ def merge_deliveries(spark: SparkSession, path: str, pdb_lines: DataFrame) -> No
 
 
 def read_atoms_table(spark: SparkSession, path: str) -> DataFrame:
-    held = read_if_exists(spark, path)
+    held = read_if_exists(spark, path, schema=with_bucket(schemas.ATOMS_WITH_TIME))
     if held is None:
         return spark.createDataFrame([], schemas.ATOMS_WITH_TIME)
     return held.select(*st.ATOM_COLUMNS, "received_at")
@@ -172,7 +187,7 @@ def current_manifest(spark: SparkSession, tables_dir: str, out_dir: str | None =
     c = Corpus(spark, tables_dir)
     path = f"{_out(spark, out_dir, 'requests')}/current_requests"
     merge_requests(spark, path, c.manifest)
-    held = read_if_exists(spark, path)
+    held = read_if_exists(spark, path, schema=with_bucket(CURRENT_REQUESTS))
     return held.select("structure_id", "request_id", "topology_id", "ff_id", "submitted_at",
                        "n_requests")
 
@@ -185,7 +200,7 @@ def merge_requests(spark: SparkSession, path: str, new_requests: DataFrame) -> N
     """
     incoming = new_requests.select("structure_id", "request_id", "topology_id", "ff_id",
                                    "submitted_at")
-    held = read_if_exists(spark, path)
+    held = read_if_exists(spark, path, schema=with_bucket(CURRENT_REQUESTS))
     if held is not None:
         touched = incoming.select("structure_id").distinct()
         old = held.join(touched, "structure_id", "left_semi")
@@ -207,7 +222,7 @@ def manifest_history(spark: SparkSession, tables_dir: str, out_dir: str | None =
     c = Corpus(spark, tables_dir)
     path = f"{_out(spark, out_dir, 'history')}/request_history"
     merge_history(spark, path, c.manifest)
-    return read_if_exists(spark, path).select(
+    return read_if_exists(spark, path, schema=with_bucket(REQUEST_HISTORY)).select(
         "request_id", "structure_id", "topology_id", "ff_id", "valid_from", "valid_to", "is_current")
 
 
@@ -215,7 +230,7 @@ def merge_history(spark: SparkSession, path: str, new_requests: DataFrame) -> No
     """Add new requests to the history, closing each structure's previous row."""
     incoming = new_requests.select("request_id", "structure_id", "topology_id", "ff_id",
                                    "submitted_at")
-    held = read_if_exists(spark, path)
+    held = read_if_exists(spark, path, schema=with_bucket(REQUEST_HISTORY))
     if held is not None:
         touched = incoming.select("structure_id").distinct()
         old = held.join(touched, "structure_id", "left_semi").select(
@@ -452,9 +467,16 @@ def check_core_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def input_issue_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the issues table and return it."""
     c = Corpus(spark, tables_dir)
-    path = f"{_out(spark, out_dir, 'issues')}/issues"
-    write_parquet(c.issues, path)
-    return spark.read.schema(schemas.INPUT_ISSUES).parquet(path)
+    out = _out(spark, out_dir, "issues")
+    store_shared_inputs(c, out)
+    c.materialize(out, "issues")
+    return spark.read.schema(schemas.INPUT_ISSUES).parquet(f"{out}/issues")
+
+
+def store_shared_inputs(c: Corpus, out: str) -> None:
+    """Write the tables that checks and conversion both read, and use the copies."""
+    c.materialize(f"{out}/tables", "atom_lines", "sections", "top_atoms", "force_field", "current",
+                  "templates")
 
 
 # ----------------------------------------------------------------------------
@@ -481,8 +503,7 @@ def convert_inputs(spark: SparkSession, c: Corpus, out: str, on_error: str = "dr
     """The conversion steps of ``convert_corpus`` for a corpus, writing below ``out``."""
     if on_error not in ("drop", "fail"):
         raise ValueError("on_error must be 'drop' or 'fail'")
-    c.materialize(f"{out}/tables", "atom_lines", "sections", "top_atoms", "force_field", "current",
-                  "templates")
+    store_shared_inputs(c, out)
     c.materialize(out, "issues")
     if on_error == "fail" and first_issue(c.issues):
         raise ValueError(f"input issues found; see {out}/issues")

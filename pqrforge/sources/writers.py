@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Buckets of an updatable table.  A merge rewrites at most the buckets its
 #: changed groups fall into.
@@ -22,8 +23,15 @@ def bucket_of(key: str, n_buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
 
 
+def with_bucket(schema: T.StructType) -> T.StructType:
+    """``schema`` plus the ``bucket`` column of an updatable table."""
+    fields = [f for f in schema.fields if f.name != "bucket"]
+    return T.StructType(fields + [T.StructField("bucket", T.IntegerType(), True)])
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    writer = df.write.mode("overwrite")
+    """Write a new table; an existing path is an error, never replaced."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -48,9 +56,9 @@ def replace_groups(spark: SparkSession, path: str, groups: DataFrame, key: str,
     ``groups`` must not carry a ``bucket`` column; it is derived from ``key``.
     """
     incoming = groups.withColumn("bucket", bucket_of(key, n_buckets))
-    held = read_if_exists(spark, path)
+    held = read_if_exists(spark, path, schema=with_bucket(incoming.schema))
     if held is None:
-        incoming.write.mode("overwrite").partitionBy("bucket").parquet(path)
+        incoming.write.mode("errorifexists").partitionBy("bucket").parquet(path)
         return
     replaced = (incoming.select(key) if replaced is None else replaced.select(key)).distinct()
     touched = replaced.select(bucket_of(key, n_buckets).alias("bucket")).distinct()
@@ -71,7 +79,7 @@ def upsert_newer(spark: SparkSession, path: str, incoming: DataFrame, key: str,
     """
     newest = incoming.groupBy(key).agg(F.max(version).alias("_v"))
     rows = incoming.join(newest, [key], "inner").filter(F.col(version) == F.col("_v")).drop("_v")
-    held = read_if_exists(spark, path)
+    held = read_if_exists(spark, path, schema=with_bucket(rows.schema))
     if held is not None:
         held_v = held.groupBy(key).agg(F.max(version).alias("_hv"))
         winners = newest.join(held_v, key, "left").filter(

@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 from pqrforge import schemas
 from pqrforge.operators import structure as st
 from pqrforge.session import work_dir
-from pqrforge.sources.writers import bucket_of, read_if_exists, replace_groups
+from pqrforge.sources.writers import bucket_of, read_if_exists, replace_groups, with_bucket
 from pqrforge.streaming.sources import read_stream, run_available
 
 
+#: Line issues as kept per structure by the stream.
+STREAM_ISSUES = schemas._schema("structure_id STRING, line_no BIGINT, code STRING, detail STRING")
+
+
 def stage_rows(batch: DataFrame, path: str, key: str) -> None:
     batch.withColumn("bucket", bucket_of(key)).write.mode("append").partitionBy("bucket").parquet(path)
 
@@ -67,14 +71,14 @@ def stream_atoms_ingest(spark: SparkSession, tables_dir: str, state_dir: str | N
     """
     state = state_dir.rstrip("/") if state_dir else work_dir(spark, "atoms-stream")
     ingest_atoms_stream(spark, tables_dir, state, max_files_per_trigger)
-    held = read_if_exists(spark, f"{state}/atoms")
+    held = read_if_exists(spark, f"{state}/atoms", schema=with_bucket(schemas.ATOMS_WITH_TIME))
     if held is None:
         return spark.createDataFrame([], schemas.ATOMS_WITH_TIME)
     return held.select(*st.ATOM_COLUMNS, "received_at")
 
 
 def stream_issue_rows(spark: SparkSession, state: str) -> DataFrame:
-    held = read_if_exists(spark, f"{state}/pdb_issues")
+    held = read_if_exists(spark, f"{state}/pdb_issues", schema=with_bucket(STREAM_ISSUES))
     if held is None:
         return spark.createDataFrame([], schemas.ISSUES)
     return held.select(F.col("structure_id").alias("source_id"), "line_no", "code", "detail")

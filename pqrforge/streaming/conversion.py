@@ -21,13 +21,13 @@ from pqrforge.plans.corpus import Corpus
 from pqrforge.plans.jobs import convert_inputs
 from pqrforge.session import work_dir
 from pqrforge.sources.tables import read_table
-from pqrforge.sources.writers import read_if_exists, replace_groups
+from pqrforge.sources.writers import read_if_exists, replace_groups, with_bucket
 from pqrforge.streaming.atoms import stage_rows, staged_for
 from pqrforge.streaming.sources import read_stream, run_available
 
 
 def _staged(spark: SparkSession, state: str, name: str, schema) -> DataFrame:
-    held = read_if_exists(spark, f"{state}/staged_{name}")
+    held = read_if_exists(spark, f"{state}/staged_{name}", schema=with_bucket(schema))
     if held is None:
         return spark.createDataFrame([], schema)
     return held.drop("bucket")
@@ -38,7 +38,7 @@ def reconvert(spark: SparkSession, tables_dir: str, state: str, affected: DataFr
     affected = affected.select("structure_id").distinct().checkpoint(eager=True)
     requests = _staged(spark, state, "manifest", schemas.MANIFEST) \
         .join(affected, "structure_id", "left_semi")
-    if read_if_exists(spark, f"{state}/staged_pdb_lines") is None:
+    if read_if_exists(spark, f"{state}/staged_pdb_lines", with_bucket(schemas.PDB_LINES)) is None:
         pdb = spark.createDataFrame([], schemas.PDB_LINES)
     else:
         pdb = staged_for(spark, f"{state}/staged_pdb_lines", affected, "structure_id")
@@ -87,7 +87,7 @@ def stream_pqr_conversion(spark: SparkSession, tables_dir: str, state_dir: str |
     for name, handle in (("manifest", on_manifest), ("itp_lines", on_itp), ("pdb_lines", on_pdb)):
         stream = read_stream(spark, tables_dir, name, max_files_per_trigger)
         run_available(stream, f"{state}/_checkpoints/{name}", handle)
-    held = read_if_exists(spark, f"{state}/pqr")
+    held = read_if_exists(spark, f"{state}/pqr", schema=with_bucket(schemas.PQR))
     if held is None:
         return spark.createDataFrame([], schemas.PQR)
     return held.select(*schemas.PQR.fieldNames())

@@ -30,7 +30,7 @@ def batch_issues(batch: DataFrame) -> DataFrame:
 
 def add_new_issues(spark: SparkSession, path: str, issues: DataFrame) -> None:
     fresh = issues.withColumn("bucket", bucket_of("structure_id"))
-    held = read_if_exists(spark, path)
+    held = read_if_exists(spark, path, schema=fresh.schema)
     if held is not None:
         fresh = fresh.join(held.select(*ISSUE_KEY, "bucket"), [*ISSUE_KEY, "bucket"], "left_anti")
     fresh.write.mode("append").partitionBy("bucket").parquet(path)

@@ -21,6 +21,7 @@ def test_standard_atom_line_fields(spark):
 
 def test_non_numeric_coordinate_is_null_and_reported(spark):
     line = B.pdb_line()
+    # Made up for the test: a coordinate field corrupted on purpose.
     bad = line[:30] + "  -x.618" + line[38:]
     files = {"s": [line, bad]}
     got = atoms_of(spark, files)
@@ -99,6 +100,8 @@ def test_topology_sample(spark):
 
 
 def test_topology_oddities(spark):
+    # Made up for the test: a topology with a misspelt header, a stray comment, an include
+    # directive, a bond to a missing atom and an impropers block.
     text = "\n".join([
         "[atoms]",
         "; atomnr atomtype resnr resname atomname chargegrp charge mass element",
@@ -134,6 +137,7 @@ def test_force_field_stops_at_first_blank_line(spark):
 
 
 def test_force_field_short_and_odd_lines(spark):
+    # Made up for the test: truncated, non-numeric and over-long entries.
     table = ["x", "APT\tA0", "APT\tA1\t0.0\tbig\tX\textra", "#"]
     got = forcefield.force_field_table(B.ff_frame(spark, {"f": table})).orderBy("line_no").collect()
     assert [(r.atom_name, r.charge, r.radius, r.atom_type) for r in got] == \
