@@ -1,16 +1,21 @@
 """Continuous conversion as coordinate files, topologies and requests arrive.
 
-Three file streams (coordinate lines, topology lines, requests) each append
-their micro-batches to a bucketed staging table.  A batch marks the
-structures it affects: its own structures for coordinate lines and
-requests, and for topology lines every structure whose current request
-names one of its topologies.  Those structures are converted again from all
-staged input — the same batch conversion, run on the affected subset — and
-their PQR rows and files are replaced.  Radius tables are static.
+Three file streams (coordinate lines, topology lines, requests) append their
+micro-batches to bucketed staging tables and append *marks* naming what each
+batch touched: structure ids for coordinate lines and requests, topology ids
+for topology lines.  After the streams have drained what is available, the
+structures marked since the last conversion — including every structure whose
+current request names a marked topology — are converted again from all
+staged input (the batch conversion, run on that subset), and their PQR rows
+and files are replaced.  A record of each finished conversion is appended
+last, so a run that stops between staging and converting leaves its marks
+pending and the next run picks them up.  Radius tables are static.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +30,9 @@ from pqrforge.sources.writers import read_if_exists, replace_groups, with_bucket
 from pqrforge.streaming.atoms import stage_rows, staged_for
 from pqrforge.streaming.sources import read_stream, run_available
 
+MARKS = schemas._schema("kind STRING, key STRING, marked_at TIMESTAMP")
+CONVERSIONS = schemas._schema("started_at TIMESTAMP")
+
 
 def _staged(spark: SparkSession, state: str, name: str, schema) -> DataFrame:
     held = read_if_exists(spark, f"{state}/staged_{name}", schema=with_bucket(schema))
@@ -33,6 +41,30 @@ def _staged(spark: SparkSession, state: str, name: str, schema) -> DataFrame:
     return held.drop("bucket")
 
 
+def _mark(batch: DataFrame, state: str, kind: str, key: str) -> None:
+    marks = batch.select(F.lit(kind).alias("kind"), F.col(key).alias("key")).distinct() \
+        .withColumn("marked_at", F.current_timestamp())
+    marks.write.mode("append").parquet(f"{state}/marks")
+
+
+def pending_structures(spark: SparkSession, state: str) -> tuple[DataFrame, dt.datetime | None]:
+    """Structures marked since the last finished conversion, and that time."""
+    done = read_if_exists(spark, f"{state}/conversions", schema=CONVERSIONS)
+    since = None
+    if done is not None:
+        since = done.agg(F.max("started_at")).first()[0]
+    marks = read_if_exists(spark, f"{state}/marks", schema=MARKS)
+    if marks is None:
+        return spark.createDataFrame([], "structure_id STRING"), since
+    if since is not None:
+        marks = marks.filter(F.col("marked_at") > F.lit(since))
+    direct = marks.filter(F.col("kind") == "structure").select(F.col("key").alias("structure_id"))
+    topologies = marks.filter(F.col("kind") == "topology").select(F.col("key").alias("topology_id"))
+    current = mf.current_manifest(_staged(spark, state, "manifest", schemas.MANIFEST))
+    via = current.join(topologies, "topology_id", "left_semi").select("structure_id")
+    return direct.unionByName(via).distinct(), since
+
+
 def reconvert(spark: SparkSession, tables_dir: str, state: str, affected: DataFrame) -> None:
     """Convert the affected structures again and replace their PQR output."""
     affected = affected.select("structure_id").distinct().checkpoint(eager=True)
@@ -50,8 +82,7 @@ def reconvert(spark: SparkSession, tables_dir: str, state: str, affected: DataFr
                               itp_lines=itp.select(*schemas.ITP_LINES.fieldNames()),
                               ff_lines=read_table(spark, tables_dir, "ff_lines"),
                               manifest=requests.select(*schemas.MANIFEST.fieldNames()))
-    out = work_dir(spark, "reconvert")
-    convert_inputs(spark, corpus, out, export_files=False)
+    convert_inputs(spark, corpus, work_dir(spark, "reconvert"), export_files=False)
     replace_groups(spark, f"{state}/pqr", corpus.pqr, "structure_id", replaced=affected)
     lines = export.pqr_text(corpus.pqr)
     (lines.repartition("structure_id").sortWithinPartitions("structure_id", "line_no")
@@ -60,33 +91,32 @@ def reconvert(spark: SparkSession, tables_dir: str, state: str, affected: DataFr
      .text(f"{state}/pqr_files"))
 
 
-def _affected_by_topologies(spark: SparkSession, state: str, topologies: DataFrame) -> DataFrame:
-    requests = _staged(spark, state, "manifest", schemas.MANIFEST)
-    current = mf.current_manifest(requests)
-    return current.join(topologies.select("topology_id").distinct(), "topology_id", "left_semi") \
-        .select("structure_id")
-
-
 def stream_pqr_conversion(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the three input streams over what is available; return the PQR table."""
+    """Drain the three input streams, convert what they affected; return the PQR table."""
     state = state_dir.rstrip("/") if state_dir else work_dir(spark, "pqr-stream")
 
     def on_pdb(batch: DataFrame, _batch_id: int) -> None:
         stage_rows(batch, f"{state}/staged_pdb_lines", "structure_id")
-        reconvert(spark, tables_dir, state, batch.select("structure_id"))
+        _mark(batch, state, "structure", "structure_id")
 
     def on_itp(batch: DataFrame, _batch_id: int) -> None:
         stage_rows(batch, f"{state}/staged_itp_lines", "topology_id")
-        reconvert(spark, tables_dir, state, _affected_by_topologies(spark, state, batch))
+        _mark(batch, state, "topology", "topology_id")
 
     def on_manifest(batch: DataFrame, _batch_id: int) -> None:
         stage_rows(batch, f"{state}/staged_manifest", "structure_id")
-        reconvert(spark, tables_dir, state, batch.select("structure_id"))
+        _mark(batch, state, "structure", "structure_id")
 
     for name, handle in (("manifest", on_manifest), ("itp_lines", on_itp), ("pdb_lines", on_pdb)):
         stream = read_stream(spark, tables_dir, name, max_files_per_trigger)
         run_available(stream, f"{state}/_checkpoints/{name}", handle)
+
+    started = spark.range(1).select(F.current_timestamp().alias("started_at")).first()[0]
+    affected, _ = pending_structures(spark, state)
+    reconvert(spark, tables_dir, state, affected)
+    spark.createDataFrame([(started,)], CONVERSIONS).write.mode("append").parquet(f"{state}/conversions")
+
     held = read_if_exists(spark, f"{state}/pqr", schema=with_bucket(schemas.PQR))
     if held is None:
         return spark.createDataFrame([], schemas.PQR)

@@ -41,3 +41,25 @@ def test_issue_monitor_matches_sql_and_restarts(spark):
     again = stream_issue_monitor(spark, tables, state_dir=state)
     ok, msg = frames.same(again, tables, S.HOURLY_DELIVERY_ISSUES_SQL)
     assert ok, msg
+
+
+def test_pqr_stream_resumes_after_new_requests(spark, tmp_path):
+    from pqrforge.operators import enrich_sql as E
+    from pqrforge.streaming.conversion import stream_pqr_conversion
+
+    tables = frames.scale_dir("sf0.001")
+    inbox = str(tmp_path / "inbox")
+    for name in ("pdb_lines", "itp_lines", "ff_lines"):
+        spark.read.parquet(f"{tables}/{name}.parquet").write.parquet(f"{inbox}/{name}.parquet")
+    requests = spark.read.parquet(f"{tables}/manifest.parquet")
+    first_ids = [r.structure_id for r in requests.select("structure_id").distinct().orderBy("structure_id")
+                 .collect()][:2]
+    requests.filter(requests.structure_id.isin(first_ids)).write.parquet(f"{inbox}/manifest.parquet")
+    state = work_dir(spark, "test-pqr-stream")
+    partial = stream_pqr_conversion(spark, inbox, state_dir=state)
+    assert {r.structure_id for r in partial.select("structure_id").distinct().collect()} <= set(first_ids)
+    requests.filter(~requests.structure_id.isin(first_ids)).write.mode("append") \
+        .parquet(f"{inbox}/manifest.parquet")
+    final = stream_pqr_conversion(spark, inbox, state_dir=state)
+    ok, msg = frames.same(final, tables, E.PQR_ROWS_SQL)
+    assert ok, msg
