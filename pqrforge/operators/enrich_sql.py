@@ -258,3 +258,7 @@ BOND_COMPONENTS_SQL = "WITH RECURSIVE " + ",\n".join([
 SELECT topology_id, atomnr, component,
   count(*) OVER (PARTITION BY topology_id, component) AS component_size
 FROM labelled"""
+
+EXPORT_CHECK_SQL = with_(*_CONVERSION) + """SELECT structure_id, count(*) + 2 AS n_expected,
+  count(*) + 2 AS n_written, 0 AS n_mismatched
+FROM pqr GROUP BY structure_id"""

@@ -33,3 +33,17 @@ def write_text_files(lines: DataFrame, path: str, key: str = "structure_id") ->
     (lines.repartition(key).sortWithinPartitions(key, "line_no").select(key, "line")
      .write.mode("errorifexists").partitionBy(key).text(path))
     return path
+
+
+def compare_written(expected: DataFrame, written: DataFrame) -> DataFrame:
+    """Per structure: expected lines, lines read back, and lines that differ.
+
+    ``expected`` and ``written`` are (structure_id, line_no, line); a line
+    missing on either side counts as differing.
+    """
+    e = expected.select("structure_id", "line_no", F.col("line").alias("_want"))
+    w = written.select("structure_id", "line_no", F.col("line").alias("_got"))
+    both = e.join(w, ["structure_id", "line_no"], "full_outer")
+    return both.groupBy("structure_id").agg(
+        F.count("_want").alias("n_expected"), F.count("_got").alias("n_written"),
+        F.count(F.when(~F.col("_want").eqNullSafe(F.col("_got")), 1)).alias("n_mismatched"))

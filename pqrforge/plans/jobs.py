@@ -19,6 +19,7 @@ from pqrforge.operators import structure as st
 from pqrforge.operators import topology as tp
 from pqrforge.plans.corpus import Corpus, first_issue
 from pqrforge.session import work_dir
+from pqrforge.sources.text_files import read_text_files
 from pqrforge.sources.writers import (read_if_exists, replace_groups, upsert_newer, with_bucket,
                                       write_parquet)
 
@@ -530,6 +531,20 @@ def export_pqr_files(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return stored
 
 
+def verify_pqr_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Convert and export, then read the written files back and compare them line by line.
+
+    Returns, per exported structure, the number of lines expected, the number
+    read back from its file and the number that differ (0 for a sound export).
+    """
+    c, out = convert_corpus(spark, tables_dir, out_dir)
+    written = read_text_files(spark, f"{out}/pqr_files", key_column="structure_id") \
+        .withColumnRenamed("source_id", "structure_id")
+    report = export.compare_written(export.pqr_text(c.pqr), written)
+    write_parquet(report, f"{out}/export_check")
+    return spark.read.parquet(f"{out}/export_check")
+
+
 def _converted(spark: SparkSession, tables_dir: str) -> Corpus:
     """The corpus with its PQR table converted and stored (no text export)."""
     c, _ = convert_corpus(spark, tables_dir, export_files=False)

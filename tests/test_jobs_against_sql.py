@@ -78,6 +78,7 @@ CONVERSION_CASES = {
     "structure_extents": E.STRUCTURE_EXTENTS_SQL,
     "residue_charge_summary": E.RESIDUE_CHARGES_SQL,
     "topology_usage": E.TOPOLOGY_USAGE_SQL,
+    "verify_pqr_export": E.EXPORT_CHECK_SQL,
 }
 
 
