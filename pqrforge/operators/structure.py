@@ -32,14 +32,24 @@ ATOM_COLUMNS = ["structure_id", "atom_idx", "records", "atom_id", "atom_name", "
 # --------------------------------------------------------------------------
 
 def _chunked_rows(pdb_lines: DataFrame, as_of: str | None) -> DataFrame:
-    """All rows (at or before ``as_of``), hash-partitioned by (structure_id, line chunk)."""
+    """All rows (at or before ``as_of``), hash-partitioned by (structure_id, line chunk).
+
+    ``_atom`` is derived after the shuffle, so every consumer reads the same
+    shuffled columns and Spark reuses one exchange for all of them.
+    """
     lines = pdb_lines
     if as_of is not None:
         lines = lines.filter(F.col("received_at") <= F.lit(as_of).cast("timestamp"))
     rows = lines.select("structure_id", "received_at", "line_no", "line",
-                        chunk_of("line_no").alias("_chunk"),
-                        is_atom_record(F.col("line")).alias("_atom"))
-    return rows.repartition("structure_id", "_chunk")
+                        chunk_of("line_no").alias("_chunk"))
+    rows = rows.repartition("structure_id", "_chunk")
+    return rows.withColumn("_atom", is_atom_record(F.col("line")))
+
+
+def _chunk_stats(rows: DataFrame) -> DataFrame:
+    """Distinct atom lines per (structure, chunk, delivery), from ``_chunked_rows``."""
+    return rows.groupBy("structure_id", "_chunk", "received_at").agg(
+        F.countDistinct(F.when(F.col("_atom"), F.col("line_no"))).alias("_n"))
 
 
 def _latest_chunks(stats: DataFrame) -> DataFrame:
@@ -66,22 +76,26 @@ def current_atom_lines(pdb_lines: DataFrame, as_of: str | None = None) -> DataFr
     window per chunk numbers them while dropping repeated rows.
     """
     rows = _chunked_rows(pdb_lines, as_of)
-    stats = rows.groupBy("structure_id", "_chunk", "received_at").agg(
-        F.countDistinct(F.when(F.col("_atom"), F.col("line_no"))).alias("_n"))
+    stats = _chunk_stats(rows)
     before = Window.partitionBy("structure_id").orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1)
     latest = _latest_chunks(stats)
     carry = latest.select(F.col("structure_id").alias("_s"), F.col("_chunk").alias("_c"), "_latest",
                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry"))
-    atoms = rows.filter(F.col("_atom"))
-    joined = atoms.join(carry, (atoms["structure_id"] == carry["_s"]) & (atoms["_chunk"] == carry["_c"]))
-    joined = joined.filter(F.col("received_at") == F.col("_latest"))
+    joined = rows.join(carry, rows["structure_id"].eqNullSafe(carry["_s"])
+                       & rows["_chunk"].eqNullSafe(carry["_c"]))
+    joined = joined.filter(F.col("received_at").eqNullSafe(F.col("_latest")))
+    # Null-safe comparisons add no inferred not-null filters, which would be
+    # pushed below the shuffle and keep it from being shared.  Non-atom lines are filtered out only above the windows: a filter on the
+    # shuffled rows would be pushed below the shuffle and split it in two.
     within = Window.partitionBy("structure_id", "_chunk").orderBy("line_no")
-    numbered = joined.withColumns({
-        "atom_idx": (F.col("_carry") + F.dense_rank().over(within) - 1).cast("bigint"),
-        "_first": _keep_first_copy(joined)})
-    return numbered.filter(F.col("_first")).select(
-        "structure_id", "received_at", "line_no", "line", "atom_idx")
+    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flagged = joined.withColumn("_first", _keep_first_copy(joined))
+    counted = flagged.withColumn(
+        "_seen", F.sum(F.when(F.col("_atom") & F.col("_first"), 1).otherwise(0)).over(upto))
+    return counted.filter(F.col("_atom") & F.col("_first")).select(
+        "structure_id", "received_at", "line_no", "line",
+        (F.col("_carry") + F.col("_seen") - 1).cast("bigint").alias("atom_idx"))
 
 
 def delivery_lines(pdb_lines: DataFrame, as_of: str | None = None,
@@ -95,11 +109,11 @@ def delivery_lines(pdb_lines: DataFrame, as_of: str | None = None,
     file is spread over many tasks.
     """
     rows = _chunked_rows(pdb_lines, as_of)
-    stats = rows.groupBy("structure_id", "_chunk", "received_at").agg(F.count(F.lit(1)).alias("_n"))
-    latest = _latest_chunks(stats).select(F.col("structure_id").alias("_s"),
+    latest = _latest_chunks(_chunk_stats(rows)).select(F.col("structure_id").alias("_s"),
                                           F.col("_chunk").alias("_c"), "_latest")
-    joined = rows.join(latest, (rows["structure_id"] == latest["_s"]) & (rows["_chunk"] == latest["_c"]))
-    current = joined.filter(F.col("received_at") == F.col("_latest"))
+    joined = rows.join(latest, rows["structure_id"].eqNullSafe(latest["_s"])
+                       & rows["_chunk"].eqNullSafe(latest["_c"]))
+    current = joined.filter(F.col("received_at").eqNullSafe(F.col("_latest")))
     current = current.withColumn("_first", _keep_first_copy(current)).filter(F.col("_first"))
     current = current.select("structure_id", "line_no", "line", "received_at", "_chunk")
     return current if keep_chunk else current.drop("_chunk")
