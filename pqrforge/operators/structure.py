@@ -158,10 +158,14 @@ def atom_fields(line: Column, layout: str = "standard") -> dict[str, Column]:
 
 def parse_atoms(numbered: DataFrame, extra: tuple[str, ...] = ("line_no",),
                 layout: str = "standard") -> DataFrame:
-    """Typed atom rows from numbered atom lines (``extra`` columns are kept)."""
+    """Typed atom rows from numbered atom lines (``extra`` columns are kept).
+
+    ``extra`` may name ``line_length``, the length of the raw line.
+    """
     fields = atom_fields(F.col("line"), layout)
+    kept = [F.length("line").alias(c) if c == "line_length" else F.col(c) for c in extra]
     return numbered.select("structure_id", "atom_idx",
-                           *[fields[c].alias(c) for c in ATOM_COLUMNS[2:]], *extra)
+                           *[fields[c].alias(c) for c in ATOM_COLUMNS[2:]], *kept)
 
 
 def ingest_atoms(pdb_lines: DataFrame, as_of: str | None = None) -> DataFrame:
@@ -204,6 +208,29 @@ def check_atom_lines(lines: DataFrame, widths: tuple[int, ...] = ATOM_LINE_WIDTH
         F.col("i.detail").alias("detail"))
 
 
+def check_parsed_atoms(atoms: DataFrame, widths: tuple[int, ...] = ATOM_LINE_WIDTHS) -> DataFrame:
+    """``check_atom_lines`` from parsed atoms that carry line_no and line_length.
+
+    A field that is not a number parses to NULL, so the parsed row holds
+    everything the checks need and the raw line is not read again.
+    """
+    atom = F.col("records") == F.lit("ATOM")
+    bad = [F.when(F.col(c).isNull(), F.lit(c)) for c in ("atom_id", "x", "y", "z")]
+    bad += [F.when(atom & F.col(c).isNull(), F.lit(c)) for c in ("occupancy", "temperature")]
+    length = F.col("line_length")
+    staged = atoms.select(
+        F.col("structure_id").alias("source_id"), "line_no",
+        F.when(atom & ~length.isin(*widths), F.concat(F.lit("length "), length.cast("string")))
+        .alias("_len"),
+        F.concat_ws(",", *bad).alias("_bad"))
+    length_rows = staged.filter(F.col("_len").isNotNull()).select(
+        "source_id", "line_no", F.lit("line_length").alias("code"), F.col("_len").alias("detail"))
+    number_rows = staged.filter(F.col("_bad") != "").select(
+        "source_id", "line_no", F.lit("bad_number").alias("code"),
+        F.concat(F.lit("not a number: "), F.col("_bad")).alias("detail"))
+    return length_rows.unionByName(number_rows)
+
+
 def check_pdb_lines(pdb_lines: DataFrame, widths: tuple[int, ...] = ATOM_LINE_WIDTHS) -> DataFrame:
     """Line issues of every structure's current file."""
     return check_atom_lines(delivery_lines(pdb_lines), widths)

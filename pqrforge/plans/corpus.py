@@ -25,7 +25,6 @@ class Corpus:
         self.tables_dir = tables_dir
         self._frames = frames or {}
         self._stored: dict[str, DataFrame] = {}
-        self._persisted: list[DataFrame] = []
 
     @classmethod
     def of_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Corpus":
@@ -42,21 +41,6 @@ class Corpus:
             self._stored[name] = build()
         return self._stored[name]
 
-    def persist(self, *names: str) -> None:
-        """Keep the named tables once computed (memory, spilling to disk).
-
-        Persisted tables keep their lineage, so blocks lost with an executor
-        are recomputed; ``unpersist`` releases them.
-        """
-        for name in names:
-            self._stored[name] = getattr(self, name).persist()
-            self._persisted.append(self._stored[name])
-
-    def unpersist(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
-
     def materialize(self, path: str, *names: str) -> None:
         """Write the named tables below ``path`` and use the stored copies."""
         for name in names:
@@ -92,11 +76,11 @@ class Corpus:
     def atoms(self) -> DataFrame:
         """Atoms of current files, with line_no and received_at."""
         return self._get("atoms", lambda: structure.parse_atoms(
-            self.atom_lines, extra=("line_no", "received_at")))
+            self.atom_lines, extra=("line_no", "received_at", "line_length")))
 
     @property
     def pdb_issues(self) -> DataFrame:
-        return self._get("pdb_issues", lambda: structure.check_atom_lines(self.atom_lines))
+        return self._get("pdb_issues", lambda: structure.check_parsed_atoms(self.atoms))
 
     # topologies ------------------------------------------------------------
     @property

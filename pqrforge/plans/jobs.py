@@ -67,13 +67,9 @@ def ingest_structure_files(spark: SparkSession, tables_dir: str,
     """Write the atoms table and its line issues; return the atoms table."""
     c = Corpus(spark, tables_dir)
     out = _out(spark, out_dir, "structures")
-    c.persist("atom_lines")
-    try:
-        write_parquet(c.atom_rows(), f"{out}/atoms")
-        write_parquet(c.pdb_issues, f"{out}/pdb_issues")
-    finally:
-        c.unpersist()
-    return spark.read.schema(schemas.ATOMS).parquet(f"{out}/atoms")
+    c.materialize(out, "atoms")
+    write_parquet(c.pdb_issues, f"{out}/pdb_issues")
+    return spark.read.parquet(f"{out}/atoms").select(*st.ATOM_COLUMNS)
 
 
 def pdb_atom_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -476,7 +472,7 @@ def input_issue_report(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def store_shared_inputs(c: Corpus, out: str) -> None:
     """Write the tables that checks and conversion both read, and use the copies."""
-    c.materialize(f"{out}/tables", "atom_lines", "sections", "top_atoms", "force_field", "current",
+    c.materialize(f"{out}/tables", "atoms", "sections", "top_atoms", "force_field", "current",
                   "templates")
 
 
