@@ -1,8 +1,8 @@
 """Connected components of per-topology bond graphs, as Spark joins.
 
 Each round propagates the smallest label across every edge and then lets
-each node jump to its label's label (pointer jumping), which shortens long
-chains geometrically.  A round is a few joins and aggregations over all
+each node jump twice to its label's label (pointer jumping), which shortens
+long chains geometrically.  A round is a few joins and aggregations over all
 topologies at once; rounds stop when no label changes.  Labels are
 checkpointed every round so the lineage stays short.
 """
@@ -29,10 +29,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group: str, node: s
         offered = e.join(labels.withColumnRenamed("v", "src"), [group, "src"]) \
             .select(group, F.col("dst").alias("v"), "c")
         spread = labels.unionByName(offered).groupBy(group, "v").agg(F.min("c").alias("c"))
-        parent = spread.select(group, F.col("v").alias("c"), F.col("c").alias("cc"))
-        jumped = spread.join(parent, [group, "c"], "left").select(
-            group, "v", F.least(F.col("c"), F.coalesce(F.col("cc"), F.col("c"))).alias("c"))
-        jumped = jumped.checkpoint(eager=True)
+        jumped = _jump(_jump(spread, group), group).checkpoint(eager=True)
         changed = jumped.join(labels.withColumnRenamed("c", "old"), [group, "v"]) \
             .filter(F.col("c") != F.col("old")).limit(1).count()
         labels = jumped
@@ -43,6 +40,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group: str, node: s
     return labels.select(group, F.col("v").alias(node), F.col("c").alias("component"))
 
 
+def _jump(labels: DataFrame, group: str) -> DataFrame:
+    """Replace each node's label by its label's label when that is smaller."""
+    parent = labels.select(group, F.col("v").alias("c"), F.col("c").alias("cc"))
+    return labels.join(parent, [group, "c"], "left").select(
+        group, "v", F.least(F.col("c"), F.coalesce(F.col("cc"), F.col("c"))).alias("c"))
+
+
 def bond_graph_components(top_atoms: DataFrame, bonds: DataFrame) -> DataFrame:
     nodes = top_atoms.filter(F.col("atomnr").isNotNull()).select("topology_id", "atomnr").distinct()
     n = nodes.select("topology_id", F.col("atomnr").alias("_nr"))
