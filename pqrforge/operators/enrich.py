@@ -158,6 +158,32 @@ def force_field_coverage(radii: DataFrame) -> DataFrame:
 # Checks and the assembled conversion
 # --------------------------------------------------------------------------
 
+#: Structures per salt when a topology's rows are expanded to every structure
+#: that uses it: a topology shared by more structures is split over
+#: proportionally many tasks.
+STRUCTURES_PER_SALT = 2000
+
+
+def expand_per_structure(req: DataFrame, per_topology: DataFrame,
+                         structures_per_salt: int = STRUCTURES_PER_SALT) -> DataFrame:
+    """Pair every request (structure_id, topology_id) with its topology's rows.
+
+    A plain join on topology_id sends all structures of a popular topology,
+    and all the rows they expand into, to one task.  Here each topology gets
+    ``ceil(structures / structures_per_salt)`` salts: its requests are spread
+    over them by a hash of structure_id and only its own rows are replicated
+    once per salt, so the work of a hot topology is split evenly.
+    """
+    usage = req.groupBy("topology_id").agg(F.count(F.lit(1)).alias("_users"))
+    salts = usage.select("topology_id", F.greatest(
+        F.lit(1), F.ceil(F.col("_users") / F.lit(structures_per_salt))).cast("int").alias("_salts"))
+    salted_req = req.join(salts, "topology_id").withColumn(
+        "_salt", F.pmod(F.xxhash64("structure_id"), F.col("_salts")).cast("int")).drop("_salts")
+    salted_rows = per_topology.join(salts, "topology_id").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+    return salted_req.join(salted_rows, ["topology_id", "_salt"]).drop("_salt")
+
+
 def check_core_alignment(atoms: DataFrame, top_atoms: DataFrame, current: DataFrame) -> DataFrame:
     """Positions where structure and topology core atoms differ."""
     req = requests_with(current, topology=True).select("structure_id", "topology_id")
@@ -165,7 +191,7 @@ def check_core_alignment(atoms: DataFrame, top_atoms: DataFrame, current: DataFr
         F.col("structure_id").alias("s_id"), F.col("atom_idx").alias("s_idx"), "atom_name", "line_no")
     theirs = top_atoms.filter(F.col("resname") == st.CORE).select(
         "topology_id", F.col("atom_idx").alias("t_idx"), "atomname")
-    expected = req.join(theirs, "topology_id").select(
+    expected = expand_per_structure(req, theirs).select(
         F.col("structure_id").alias("t_id"), "t_idx", "atomname")
     both = mine.join(expected, (mine["s_id"] == expected["t_id"]) & (mine["s_idx"] == expected["t_idx"]),
                      "full_outer")

@@ -34,3 +34,15 @@ def test_running_equals_window(spark):
     want = df.select("key", "o", F.coalesce(F.sum("v").over(w), F.lit(0)).alias("sm"),
                      F.max("v").over(w).alias("mx"), F.last("s", ignorenulls=True).over(w).alias("ls"))
     assert sorted(got.select("key", "o", "sm", "mx", "ls").collect()) == sorted(want.collect())
+
+
+def test_salted_expansion_equals_plain_join(spark):
+    from pqrforge.operators.enrich import expand_per_structure
+    req = spark.createDataFrame([(f"s{i}", "hot" if i % 3 else f"t{i % 5}") for i in range(200)],
+                                "structure_id STRING, topology_id STRING")
+    rows = spark.createDataFrame([(t, k) for t in ["hot", "t0", "t1", "t2", "unused"] for k in range(4)],
+                                 "topology_id STRING, k BIGINT")
+    got = expand_per_structure(req, rows, structures_per_salt=7)
+    want = req.join(rows, "topology_id")
+    cols = ["structure_id", "topology_id", "k"]
+    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
