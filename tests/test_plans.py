@@ -24,3 +24,16 @@ def test_scan_prunes_columns(spark):
     df = jobs.remove_literal(spark, frames.scale_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<request_id:bigint,run_label:string>" in plan
+
+
+@pytest.mark.parametrize("name", JOBS + ["tag_sections", "renumber_residues", "delivery_audit"])
+def test_no_unpartitioned_window(spark, name):
+    plan = plan_of(getattr(jobs, name)(spark, frames.scale_dir("sf0.001")))
+    windows = [line for line in plan.split("\n") if "Window [" in line]
+    for line in windows:
+        assert "], [], [" not in line, f"{name} has a window without partition keys: {line[:200]}"
+
+
+def test_failing_on_issues_stops_the_run(spark):
+    with pytest.raises(ValueError, match="input issues"):
+        jobs.structures_to_pqr(spark, frames.scale_dir("odd"), on_error="fail")
