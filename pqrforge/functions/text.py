@@ -6,6 +6,8 @@ code generation; none needs a Python UDF.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -109,3 +111,19 @@ def normalize_label(c: Column | str) -> Column:
     """
     joined = F.regexp_replace(col_(c), r"[^a-zA-Z0-9]+", "_")
     return F.btrim(joined, F.lit("_"))
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_(ts)) / F.lit(86400)).cast("int"))
+
+
+def utc_hour_start(ts: Column | str) -> Column:
+    """The timestamp truncated to its UTC hour, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(col_(ts)) / F.lit(3600)) * F.lit(3600))
+
+
+def utc_timestamp(text: str) -> Column:
+    """A timestamp literal read as UTC unless the text names its own offset."""
+    zoned = re.search(r"(Z|[+-][0-9]{2}:?[0-9]{2})$", text.strip())
+    return F.lit(text if zoned else text.strip() + "Z").cast("timestamp")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pqrforge.functions.text import utc_day
+
 
 def structure_net_charge(pqr: DataFrame) -> DataFrame:
     return pqr.groupBy("structure_id").agg(
@@ -72,7 +74,7 @@ def daily_intake(pdb_lines: DataFrame) -> DataFrame:
     d = deliveries(pdb_lines)
     first = F.min("received_at").over(Window.partitionBy("structure_id"))
     d = d.withColumn("_redelivery", F.col("received_at") > first)
-    return d.groupBy(F.to_date("received_at").alias("received_day")).agg(
+    return d.groupBy(utc_day("received_at").alias("received_day")).agg(
         F.count(F.lit(1)).alias("n_deliveries"), F.sum("n_rows").cast("bigint").alias("n_rows"),
         F.count(F.when(F.col("_redelivery"), 1)).alias("n_redeliveries"),
         F.countDistinct("structure_id").alias("n_structures"))

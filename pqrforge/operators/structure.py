@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pqrforge.functions.text import ltrim_ws, text_field, to_double, to_long
+from pqrforge.functions.text import ltrim_ws, text_field, to_double, to_long, utc_timestamp
 from pqrforge.operators.scans import chunk_of, line_sequence, sequence_number
 
 CORE = "COR"
@@ -39,7 +39,7 @@ def _chunked_rows(pdb_lines: DataFrame, as_of: str | None) -> DataFrame:
     """
     lines = pdb_lines
     if as_of is not None:
-        lines = lines.filter(F.col("received_at") <= F.lit(as_of).cast("timestamp"))
+        lines = lines.filter(F.col("received_at") <= utc_timestamp(as_of))
     rows = lines.select("structure_id", "received_at", "line_no", "line",
                         chunk_of("line_no").alias("_chunk"))
     rows = rows.repartition("structure_id", "_chunk")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pqrforge.functions.text import utc_hour_start
 from pqrforge.operators import structure as st
 from pqrforge.session import work_dir
 from pqrforge.sources.writers import bucket_of, read_if_exists
@@ -37,7 +38,7 @@ def add_new_issues(spark: SparkSession, path: str, issues: DataFrame) -> None:
 
 
 def hourly_issue_counts(issues: DataFrame) -> DataFrame:
-    return issues.groupBy(F.date_trunc("hour", "received_at").alias("hour_start"), "code").agg(
+    return issues.groupBy(utc_hour_start("received_at").alias("hour_start"), "code").agg(
         F.count(F.lit(1)).alias("n_issues"), F.countDistinct("structure_id").alias("n_structures"))
 
 
