@@ -51,9 +51,10 @@ FURNITURE_WORDS = set(
 #: Elements that hold a page's own content; furniture words don't condemn them.
 CONTENT_TAGS = set("html body main article".split())
 
-#: Paragraph-like elements: inside an article, a text that other pages share is
-#: still a part of the article.
-TEXT_TAGS = set("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th tr figcaption".split())
+#: Paragraphs, lists and tables: inside an article, a text that other pages share
+#: is still a part of the article.
+TEXT_TAGS = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd table caption thead tbody tfoot tr td th "
+                "figure figcaption".split())
 
 
 #: Elements whose subtrees are not worth counting: too small, or never shown.

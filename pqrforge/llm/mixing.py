@@ -27,6 +27,12 @@ MOST_COPIES = 2
 #: Documents that are rounded together, and fractions that meet in the tree.
 GROUP = 2000
 
+#: Documents among which a rounding is made up for, at least.
+PARTNERS = 16
+
+#: Less than this many words is a rounding error.
+TINY = 1e-6
+
 WHITE_SPACE = r"\x20\x09-\x0D"
 
 
@@ -63,37 +69,32 @@ def pivot(size: np.ndarray, part: np.ndarray, rng: np.random.Generator) -> np.nd
 
     Large documents come first, so that the one that remains is small.  In each step
     the first open document becomes whole, up or down by lot, and its partners, the
-    open ones after it, give or take the words.
+    open ones after it, give or take the words in proportion to what they can.
     """
-    size, part = size.astype(float).tolist(), part.astype(float).tolist()
-    lots = rng.random(len(size)).tolist()
-    taken, free = (sum(s * (p if up else 1 - p) for s, p in zip(size, part, strict=True)) for up in (True, False))
-    partner = 0
-    for i, s in enumerate(size):
-        p = part[i]
-        if p in (0, 1):
+    open_ = np.flatnonzero((part > 0) & (part < 1) & (size > 0))
+    s, p, lots = size[open_].astype(float), part[open_].astype(float), rng.random(len(open_))
+    for i in range(len(s) - 1):
+        partners = PARTNERS
+        while True:
+            t, q = s[i + 1:i + 1 + partners], p[i + 1:i + 1 + partners]
+            held, room = float(t @ q), float(t @ (1 - q))
+            if held >= s[i] and room >= s[i] or len(t) < partners:
+                break
+            partners *= 2
+        up, down = min(s[i] * (1 - p[i]), held), min(s[i] * p[i], room)
+        if max(up, down) < TINY:
             continue
-        taken, free = taken - s * p, free - s * (1 - p)
-        up, down = min(s * (1 - p), max(taken, 0)), min(s * p, max(free, 0))
-        if up + down <= 0:
-            break
-        grows = lots[i] * (up + down) < down
-        rest = up if grows else down
-        part[i] = 1.0 if grows and up == s * (1 - p) else 0.0 if not grows and down == s * p \
-            else p + (up if grows else -down) / s
-        taken, free = taken - (rest if grows else -rest), free + (rest if grows else -rest)
-        partner = max(partner, i + 1)
-        while rest > 1e-9 and partner < len(size):
-            q, t = part[partner], size[partner]
-            room = t * q if grows else t * (1 - q)
-            if room <= rest:
-                part[partner], rest = 0.0 if grows else 1.0, rest - room
-                partner += 1
-            else:
-                part[partner], rest = q - rest / t if grows else q + rest / t, 0.0
-        if part[i] not in (0, 1):
-            break
-    return np.array(part)
+        if lots[i] * (up + down) < down:
+            p[i] += up / s[i]
+            q *= 1 - up / max(held, TINY)
+        else:
+            p[i] -= down / s[i]
+            q += (1 - q) * down / max(room, TINY)
+    p[s * p < TINY] = 0
+    p[s * (1 - p) < TINY] = 1
+    out = part.astype(float)
+    out[open_] = p
+    return out
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most_copies: int = MOST_COPIES,
