@@ -125,7 +125,7 @@ issues AS (
   SELECT DISTINCT * FROM (
     SELECT 'structure' AS source_kind, source_id, line_no, code, detail FROM pdb_issues
     UNION ALL SELECT 'topology', source_id, line_no, code, detail FROM topo_issues
-    UNION ALL SELECT 'structure', source_id, line_no, code, detail FROM align
+    UNION ALL SELECT 'structure', source_id, line_no, code, 'core atom ' || atom_idx || ': ' || detail FROM align
     UNION ALL SELECT 'manifest', structure_id, CAST(NULL AS BIGINT), code, detail FROM req_issues))"""
 
 INPUT_ISSUES_SQL = with_(*_BASE, _ALIGN, _REQUEST_ISSUES, _ISSUES) + \

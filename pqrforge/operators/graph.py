@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, group: str, node: str,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, group: str, node: str) -> DataFrame:
     """Label every (group, node) with the smallest node of its component.
 
     ``nodes`` has (group, node); ``edges`` has (group, a, b) and is taken as
@@ -25,7 +24,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group: str, node: s
     e = e.filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
     labels = nodes.select(group, F.col(node).alias("v"), F.col(node).alias("c")).distinct() \
         .checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:  # labels only ever fall, so the rounds end
         offered = e.join(labels.withColumnRenamed("v", "src"), [group, "src"]) \
             .select(group, F.col("dst").alias("v"), "c")
         spread = labels.unionByName(offered).groupBy(group, "v").agg(F.min("c").alias("c"))
@@ -35,8 +34,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group: str, node: s
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     return labels.select(group, F.col("v").alias(node), F.col("c").alias("component"))
 
 

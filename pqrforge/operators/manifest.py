@@ -23,21 +23,6 @@ def current_manifest(manifest: DataFrame) -> DataFrame:
                       F.col("_r.submitted_at").alias("submitted_at"), "n_requests")
 
 
-def merge_current(held: DataFrame, held_counts_ids: DataFrame, new_requests: DataFrame) -> DataFrame:
-    """Fold new request rows into a current-request table.
-
-    ``held_counts_ids`` carries the (structure_id, request_id) pairs seen so
-    far, so that n_requests stays a count of distinct requests.
-    """
-    ids = held_counts_ids.unionByName(new_requests.select("structure_id", "request_id")).distinct()
-    counts = ids.groupBy("structure_id").agg(F.count(F.lit(1)).alias("n_requests"))
-    rows = held.select("structure_id", "request_id", "topology_id", "ff_id", "submitted_at") \
-        .unionByName(new_requests.select("structure_id", "request_id", "topology_id", "ff_id",
-                                         "submitted_at"))
-    best = current_manifest(rows).drop("n_requests")
-    return best.join(counts, "structure_id")
-
-
 def manifest_history(manifest: DataFrame) -> DataFrame:
     """Every distinct request with the span in which it was current."""
     requests = manifest.dropDuplicates(["request_id"])

@@ -56,9 +56,10 @@ def request_issues(current: DataFrame, atoms: DataFrame, templates: DataFrame,
 
 def input_issue_report(pdb_issues: DataFrame, topology_issues: DataFrame,
                        alignment_issues: DataFrame, request_level: DataFrame) -> DataFrame:
+    at_position = F.concat(F.lit("core atom "), F.col("atom_idx"), F.lit(": "), F.col("detail"))
     rows = _kind(pdb_issues, "structure") \
         .unionByName(_kind(topology_issues, "topology")) \
-        .unionByName(_kind(alignment_issues.drop("atom_idx"), "structure")) \
+        .unionByName(_kind(alignment_issues.withColumn("detail", at_position), "structure")) \
         .unionByName(request_level.select(*ISSUE_COLUMNS))
     return rows.distinct()
 
@@ -69,7 +70,7 @@ def blocked_structures(issues: DataFrame, current: DataFrame) -> DataFrame:
     direct = issues.filter(F.col("source_kind").isin("structure", "manifest")) \
         .select(F.col("source_id").alias("structure_id"))
     via_topology = issues.filter(F.col("source_kind") == "topology").select(
-        F.col("source_id").alias("topology_id")).join(req, "topology_id").select("structure_id")
+        F.col("source_id").alias("topology_id")).distinct().join(req, "topology_id").select("structure_id")
     return direct.unionByName(via_topology).distinct()
 
 
@@ -81,9 +82,11 @@ def structure_status(current: DataFrame, pqr: DataFrame, issues: DataFrame) -> D
     own = req.join(own, "structure_id").select("structure_id", "code")
     topo = issues.filter(F.col("source_kind") == "topology").select(
         F.col("source_id").alias("topology_id"), "code")
-    topo = req.join(topo, "topology_id").select("structure_id", "code")
-    counted = own.unionByName(topo).groupBy("structure_id").agg(
-        F.count(F.lit(1)).alias("_issues"), F.min("code").alias("first_code"))
+    # Counted per topology first, so a popular one adds a row per structure, not per issue.
+    per_topology = topo.groupBy("topology_id").agg(F.count(F.lit(1)).alias("_n"), F.min("code").alias("code"))
+    shared = req.join(per_topology, "topology_id").select("structure_id", "_n", "code")
+    counted = own.withColumn("_n", F.lit(1).cast("bigint")).unionByName(shared).groupBy("structure_id").agg(
+        F.sum("_n").alias("_issues"), F.min("code").alias("first_code"))
     out = req.join(sizes, "structure_id", "left").join(counted, "structure_id", "left")
     return out.select(
         "structure_id",

@@ -71,7 +71,7 @@ def delivery_audit(pdb_lines: DataFrame) -> DataFrame:
 
 
 def daily_intake(pdb_lines: DataFrame) -> DataFrame:
-    d = deliveries(pdb_lines)
+    d = pdb_lines.groupBy("structure_id", "received_at").agg(F.count(F.lit(1)).alias("n_rows"))
     first = F.min("received_at").over(Window.partitionBy("structure_id"))
     d = d.withColumn("_redelivery", F.col("received_at") > first)
     return d.groupBy(utc_day("received_at").alias("received_day")).agg(
@@ -90,7 +90,8 @@ def delivery_line_changes(lines: DataFrame, key: str, kind: str) -> DataFrame:
                                   F.max("received_at").alias("new_received_at"),
                                   F.min("received_at").alias("old_received_at")) \
         .filter(F.col("_m") == 2).drop("_m")
-    tagged = lines.join(pair, [key, "received_at"]).select(key, "line_no", "line", "_rank")
+    # Few files have two versions: the others' lines are dropped before the shuffle.
+    tagged = lines.join(pair.join(multi.select(key), key), [key, "received_at"]).select(key, "line_no", "line", "_rank")
     per_line = tagged.groupBy(key, "line_no").agg(
         F.max(F.when(F.col("_rank") == 1, F.col("line"))).alias("_new"),
         F.max(F.when(F.col("_rank") == 2, F.col("line"))).alias("_old"),

@@ -32,18 +32,12 @@ ATOM_COLUMNS = ["structure_id", "atom_idx", "records", "atom_id", "atom_name", "
 # --------------------------------------------------------------------------
 
 def _chunked_rows(pdb_lines: DataFrame, as_of: str | None) -> DataFrame:
-    """All rows (at or before ``as_of``), hash-partitioned by (structure_id, line chunk).
-
-    ``_atom`` is derived after the shuffle, so every consumer reads the same
-    shuffled columns and Spark reuses one exchange for all of them.
-    """
+    """All rows (at or before ``as_of``) with their line chunk and whether they are atom records."""
     lines = pdb_lines
     if as_of is not None:
         lines = lines.filter(F.col("received_at") <= utc_timestamp(as_of))
-    rows = lines.select("structure_id", "received_at", "line_no", "line",
-                        chunk_of("line_no").alias("_chunk"))
-    rows = rows.repartition("structure_id", "_chunk")
-    return rows.withColumn("_atom", is_atom_record(F.col("line")))
+    return lines.select("structure_id", "received_at", "line_no", "line", chunk_of("line_no").alias("_chunk"),
+                        is_atom_record(F.col("line")).alias("_atom"))
 
 
 def _chunk_stats(rows: DataFrame) -> DataFrame:
@@ -68,12 +62,12 @@ def _keep_first_copy(df: DataFrame) -> Column:
 def current_atom_lines(pdb_lines: DataFrame, as_of: str | None = None) -> DataFrame:
     """Atom-record lines of each structure's current file, numbered by ``atom_idx``.
 
-    One scan and one shuffle by (structure_id, line chunk) serve everything:
-    per (structure, chunk, delivery) the distinct atom lines are counted
-    map-side; a window over that small table finds each structure's latest
-    delivery and carries the counts of its preceding chunks; joined back on
-    (structure_id, chunk), it keeps only the latest delivery's rows, and a
-    window per chunk numbers them while dropping repeated rows.
+    The text is shuffled once, by (structure_id, line chunk).  A pass without it
+    counts the distinct atom lines per (structure, chunk, delivery); a window over
+    that small table finds each structure's latest delivery and carries the
+    counts of its preceding chunks.  Joined to the rows, it keeps only the latest
+    delivery's, and a window per chunk, which needs no further shuffle, numbers
+    them while dropping repeated rows.
     """
     rows = _chunked_rows(pdb_lines, as_of)
     stats = _chunk_stats(rows)
@@ -82,12 +76,8 @@ def current_atom_lines(pdb_lines: DataFrame, as_of: str | None = None) -> DataFr
     latest = _latest_chunks(stats)
     carry = latest.select(F.col("structure_id").alias("_s"), F.col("_chunk").alias("_c"), "_latest",
                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry"))
-    joined = rows.join(carry, rows["structure_id"].eqNullSafe(carry["_s"])
-                       & rows["_chunk"].eqNullSafe(carry["_c"]))
-    joined = joined.filter(F.col("received_at").eqNullSafe(F.col("_latest")))
-    # Null-safe comparisons add no inferred not-null filters, which would be
-    # pushed below the shuffle and keep it from being shared.  Non-atom lines are filtered out only above the windows: a filter on the
-    # shuffled rows would be pushed below the shuffle and split it in two.
+    joined = rows.filter("_atom").join(carry, (rows["structure_id"] == carry["_s"]) & (rows["_chunk"] == carry["_c"]))
+    joined = joined.filter(F.col("received_at") >= F.col("_latest"))
     within = Window.partitionBy("structure_id", "_chunk").orderBy("line_no")
     upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     flagged = joined.withColumn("_first", _keep_first_copy(joined))
@@ -103,17 +93,15 @@ def delivery_lines(pdb_lines: DataFrame, as_of: str | None = None,
     """Lines of each structure's latest delivery, each line once.
 
     With ``as_of`` the latest delivery at or before that time is used and
-    structures without one are absent.  As in ``current_atom_lines``, one
-    shuffle by (structure_id, line chunk) serves finding the latest delivery
-    (over a small per-chunk table) and dropping repeated rows, so one huge
-    file is spread over many tasks.
+    structures without one are absent.  As in ``current_atom_lines``, the text is
+    shuffled once, by (structure_id, line chunk), so one huge file is spread over
+    many tasks.
     """
     rows = _chunked_rows(pdb_lines, as_of)
     latest = _latest_chunks(_chunk_stats(rows)).select(F.col("structure_id").alias("_s"),
                                           F.col("_chunk").alias("_c"), "_latest")
-    joined = rows.join(latest, rows["structure_id"].eqNullSafe(latest["_s"])
-                       & rows["_chunk"].eqNullSafe(latest["_c"]))
-    current = joined.filter(F.col("received_at").eqNullSafe(F.col("_latest")))
+    joined = rows.join(latest, (rows["structure_id"] == latest["_s"]) & (rows["_chunk"] == latest["_c"]))
+    current = joined.filter(F.col("received_at") >= F.col("_latest"))
     current = current.withColumn("_first", _keep_first_copy(current)).filter(F.col("_first"))
     current = current.select("structure_id", "line_no", "line", "received_at", "_chunk")
     return current if keep_chunk else current.drop("_chunk")
@@ -140,7 +128,7 @@ def atom_fields(line: Column, layout: str = "standard") -> dict[str, Column]:
     """Typed fields cut from the unstripped line at fixed 1-based columns."""
     pos = LAYOUTS[layout]
     records = text_field(F.substring(line, 1, 6))
-    hetatm = records == F.lit("HETATM")
+    hetatm = records.eqNullSafe(F.lit("HETATM"))
     return {
         "records": records,
         "atom_id": to_long(F.substring(line, 7, 5)),

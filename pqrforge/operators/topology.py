@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from pqrforge.functions.text import to_double, to_long, token, tokens, trim_ws
 from pqrforge.operators.scans import line_sequence, running
 
-#: Sections whose data lines become tables.
-KNOWN_SECTIONS = ("atomtypes", "moleculetype", "atoms", "bonds", "angles", "dihedrals")
 #: Accepted column headers per section, as token lists (case matters).
 ACCEPTED_HEADERS = {
     "moleculetype": [["Name", "nrexcl"]],

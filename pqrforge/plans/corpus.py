@@ -162,9 +162,6 @@ class Corpus:
         """The atoms table in its published shape (no line_no or received_at)."""
         return self.atoms.select(*structure.ATOM_COLUMNS)
 
-    def requested_atoms(self) -> DataFrame:
-        return self.atoms.join(self.current.select("structure_id"), "structure_id", "left_semi")
-
 
 def first_issue(issues: DataFrame) -> bool:
     """True when at least one issue row exists (reads one row at most)."""

@@ -20,20 +20,21 @@ from pqrforge.operators import topology as tp
 from pqrforge.plans.corpus import Corpus, first_issue
 from pqrforge.session import work_dir
 from pqrforge.sources.text_files import read_text_files
-from pqrforge.sources.writers import (read_if_exists, replace_groups, upsert_newer, with_bucket,
-                                      write_parquet)
+from pqrforge.sources.writers import read_groups, replace_groups, upsert_newer, write_parquet
 
 #: Point in time used when ``structures_as_of`` is run without one.
 DEFAULT_AS_OF = "2026-04-01 00:00:00"
 #: Literal removed from run labels when ``remove_literal`` is run without one.
 DEFAULT_LITERAL = "(draft)"
 
-#: The current-request table: the current request per structure and the ids seen.
+#: The current-request table: the current request per structure.
 CURRENT_REQUESTS = T.StructType([
     T.StructField("structure_id", T.StringType()), T.StructField("request_id", T.LongType()),
     T.StructField("topology_id", T.StringType()), T.StructField("ff_id", T.StringType()),
     T.StructField("submitted_at", T.TimestampType()),
-    T.StructField("request_ids", T.ArrayType(T.LongType())), T.StructField("n_requests", T.LongType())])
+    T.StructField("n_requests", T.LongType())])
+#: The requests that the current ones were chosen from, each once.
+SEEN_REQUESTS = T.StructType(CURRENT_REQUESTS.fields[:-1])
 #: The request history: every request with the span in which it was current.
 REQUEST_HISTORY = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("structure_id", T.StringType()),
@@ -107,14 +108,11 @@ def upsert_structure_atoms(spark: SparkSession, tables_dir: str,
 def merge_deliveries(spark: SparkSession, path: str, pdb_lines: DataFrame) -> None:
     """Merge the deliveries in ``pdb_lines`` into the atoms table at ``path``."""
     atoms = st.parse_atoms(st.current_atom_lines(pdb_lines), extra=("received_at",))
-    upsert_newer(spark, path, atoms, "structure_id", "received_at")
+    upsert_newer(spark, path, atoms, pdb_lines.select("structure_id", "received_at"), "structure_id", "received_at")
 
 
 def read_atoms_table(spark: SparkSession, path: str) -> DataFrame:
-    held = read_if_exists(spark, path, schema=with_bucket(schemas.ATOMS_WITH_TIME))
-    if held is None:
-        return spark.createDataFrame([], schemas.ATOMS_WITH_TIME)
-    return held.select(*st.ATOM_COLUMNS, "received_at")
+    return read_groups(spark, path, "structure_id", schemas.ATOMS_WITH_TIME)
 
 
 def select_residues(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,34 +182,29 @@ def current_manifest(spark: SparkSession, tables_dir: str, out_dir: str | None =
     c = Corpus(spark, tables_dir)
     path = f"{_out(spark, out_dir, 'requests')}/current_requests"
     merge_requests(spark, path, c.manifest)
-    held = read_if_exists(spark, path, schema=with_bucket(CURRENT_REQUESTS))
-    return held.select("structure_id", "request_id", "topology_id", "ff_id", "submitted_at",
-                       "n_requests")
+    return read_groups(spark, path, "structure_id", CURRENT_REQUESTS).select(
+        "structure_id", "request_id", "topology_id", "ff_id", "submitted_at", "n_requests")
 
 
 def merge_requests(spark: SparkSession, path: str, new_requests: DataFrame) -> None:
     """Fold new request rows into the current-request table at ``path``.
 
-    The table keeps, per structure, the current request and the distinct
-    request ids seen (so n_requests stays exact across merges).
+    The distinct requests seen so far are kept beside it, so a structure's current
+    request and its number of requests stay exact across merges.
     """
-    incoming = new_requests.select("structure_id", "request_id", "topology_id", "ff_id",
-                                   "submitted_at")
-    held = read_if_exists(spark, path, schema=with_bucket(CURRENT_REQUESTS))
-    if held is not None:
-        touched = incoming.select("structure_id").distinct()
-        old = held.join(touched, "structure_id", "left_semi")
-        old_rows = old.select("structure_id", "request_id", "topology_id", "ff_id", "submitted_at")
-        seen = old.select("structure_id", F.explode("request_ids").alias("request_id"))
-        incoming_ids = incoming.select("structure_id", "request_id").unionByName(seen)
-        incoming = incoming.unionByName(old_rows)
-    else:
-        incoming_ids = incoming.select("structure_id", "request_id")
-    ids = incoming_ids.distinct().groupBy("structure_id").agg(
-        F.sort_array(F.collect_list("request_id")).alias("request_ids"))
-    best = manifest.current_manifest(incoming).drop("n_requests").join(ids, "structure_id")
-    best = best.withColumn("n_requests", F.size("request_ids").cast("bigint"))
-    replace_groups(spark, path, best, "structure_id")
+    seen = f"{path}_seen"
+    _add_rows(spark, seen, new_requests, SEEN_REQUESTS)
+    touched = read_groups(spark, seen, "structure_id", SEEN_REQUESTS) \
+        .join(new_requests.select("structure_id").distinct(), "structure_id", "left_semi")
+    replace_groups(spark, path, manifest.current_manifest(touched), "structure_id")
+
+
+def _add_rows(spark: SparkSession, path: str, rows: DataFrame, schema: T.StructType) -> None:
+    """Add rows to the groups of their structures, each distinct row once."""
+    rows = rows.select(*schema.fieldNames())
+    held = read_groups(spark, path, "structure_id", schema) \
+        .join(rows.select("structure_id").distinct(), "structure_id", "left_semi")
+    replace_groups(spark, path, rows.unionByName(held).distinct(), "structure_id")
 
 
 def manifest_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -219,7 +212,7 @@ def manifest_history(spark: SparkSession, tables_dir: str, out_dir: str | None =
     c = Corpus(spark, tables_dir)
     path = f"{_out(spark, out_dir, 'history')}/request_history"
     merge_history(spark, path, c.manifest)
-    return read_if_exists(spark, path, schema=with_bucket(REQUEST_HISTORY)).select(
+    return read_groups(spark, path, "structure_id", REQUEST_HISTORY).select(
         "request_id", "structure_id", "topology_id", "ff_id", "valid_from", "valid_to", "is_current")
 
 
@@ -227,13 +220,10 @@ def merge_history(spark: SparkSession, path: str, new_requests: DataFrame) -> No
     """Add new requests to the history, closing each structure's previous row."""
     incoming = new_requests.select("request_id", "structure_id", "topology_id", "ff_id",
                                    "submitted_at")
-    held = read_if_exists(spark, path, schema=with_bucket(REQUEST_HISTORY))
-    if held is not None:
-        touched = incoming.select("structure_id").distinct()
-        old = held.join(touched, "structure_id", "left_semi").select(
-            "request_id", "structure_id", "topology_id", "ff_id",
-            F.col("valid_from").alias("submitted_at"))
-        incoming = incoming.unionByName(old)
+    old = read_groups(spark, path, "structure_id", REQUEST_HISTORY) \
+        .join(incoming.select("structure_id").distinct(), "structure_id", "left_semi") \
+        .select("request_id", "structure_id", "topology_id", "ff_id", F.col("valid_from").alias("submitted_at"))
+    incoming = incoming.unionByName(old)
     replace_groups(spark, path, manifest.manifest_history(incoming), "structure_id")
 
 

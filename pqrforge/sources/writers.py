@@ -1,33 +1,23 @@
-"""Writing tables, and merging new rows into bucketed tables.
-
-Tables that are updated in place (the atoms table, the request history) are
-Parquet folders partitioned by ``bucket``, a hash of their group key.  A
-merge rewrites only the buckets that hold changed groups, using Spark's
-dynamic partition overwrite; the new content is checkpointed first, so the
-write never reads the files it replaces.
+"""Writing tables, and tables whose groups are replaced as new data arrives.
+
+An updatable table is a folder that only grows.  Every update appends the rows
+of the groups it replaces (``rows``) and then one entry per replaced group
+(``groups``), also for those left without rows.  Readers take each group's
+rows of its latest entry.  An update therefore costs as much as the groups it
+touches.  One that stops midway leaves rows that no entry names, and the held
+rows stay in force.  A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Buckets of an updatable table.  A merge rewrites at most the buckets its
-#: changed groups fall into.
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(key: str, n_buckets: int = DEFAULT_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
-
-
-def with_bucket(schema: T.StructType) -> T.StructType:
-    """``schema`` plus the ``bucket`` column of an updatable table."""
-    fields = [f for f in schema.fields if f.name != "bucket"]
-    return T.StructType(fields + [T.StructField("bucket", T.IntegerType(), True)])
-
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write a new table; an existing path is an error, never replaced."""
@@ -46,43 +36,58 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         return None
 
 
-def replace_groups(spark: SparkSession, path: str, groups: DataFrame, key: str,
-                   n_buckets: int = DEFAULT_BUCKETS, replaced: DataFrame | None = None) -> None:
-    """Replace groups of ``key`` with their rows in ``groups``.
+def new_update() -> str:
+    """The name of an update; later updates have greater names."""
+    return f"u{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_groups(spark: SparkSession, path: str, key: str) -> DataFrame | None:
+    """(``key``, ``_update``, ``_version``) of each group's latest entry."""
+    entries = read_if_exists(spark, f"{path}/groups")
+    if entries is None:
+        return None
+    return entries.groupBy(key).agg(F.max(F.struct("_update", "_version")).alias("_e")).select(key, "_e.*")
+
+
+def read_groups(spark: SparkSession, path: str, key: str, schema: T.StructType) -> DataFrame:
+    """The rows in force of the table at ``path``; no rows if there is no table yet."""
+    groups = latest_groups(spark, path, key)
+    rows = read_if_exists(spark, f"{path}/rows") if groups is not None else None
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    return rows.join(groups.select(key, "_update"), [key, "_update"], "left_semi").select(*schema.fieldNames())
+
+
+def replace_groups(spark: SparkSession, path: str, rows: DataFrame, key: str, replaced: DataFrame | None = None,
+                   update: str | None = None) -> None:
+    """Replace groups of ``key`` by their rows in ``rows``.
 
-    The groups replaced are those in ``replaced`` (a frame with column
-    ``key``), or, by default, those present in ``groups``; a replaced group
-    without rows in ``groups`` is emptied.  Other groups keep their rows.
-    ``groups`` must not carry a ``bucket`` column; it is derived from ``key``.
+    Replaced are the groups in ``replaced`` (``key`` and, optionally, ``_version``) or,
+    by default, those in ``rows``.  A replaced group without rows becomes empty; all
+    others stay as they are.
     """
-    incoming = groups.withColumn("bucket", bucket_of(key, n_buckets))
-    held = read_if_exists(spark, path, schema=with_bucket(incoming.schema))
-    if held is None:
-        incoming.write.mode("errorifexists").partitionBy("bucket").parquet(path)
-        return
-    replaced = (incoming.select(key) if replaced is None else replaced.select(key)).distinct()
-    touched = replaced.select(bucket_of(key, n_buckets).alias("bucket")).distinct()
-    kept = held.join(touched, "bucket", "left_semi").join(replaced, key, "left_anti")
-    content = kept.unionByName(incoming.select(*held.columns)).checkpoint(eager=True)
-    (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
-
-
-def upsert_newer(spark: SparkSession, path: str, incoming: DataFrame, key: str,
-                 version: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge groups of ``key``: a group replaces the held one only if newer.
-
-    Within ``incoming`` only each group's rows of its greatest ``version``
-    count; a held group is replaced only when that version is strictly
-    greater than the held one, so re-merging old or repeated input changes
-    nothing.
+    update = update or new_update()
+    rows.write.mode("errorifexists").parquet(f"{path}/rows/_update={update}")
+    if replaced is None:
+        replaced = spark.read.schema(rows.schema).parquet(f"{path}/rows/_update={update}").select(key)
+    if "_version" not in replaced.columns:
+        replaced = replaced.withColumn("_version", F.lit(None).cast("timestamp"))
+    replaced.select(key, "_version").distinct().withColumn("_update", F.lit(update)) \
+        .write.mode("append").parquet(f"{path}/groups")
+
+
+def upsert_newer(spark: SparkSession, path: str, incoming: DataFrame, deliveries: DataFrame, key: str,
+                 version: str) -> None:
+    """Replace each group by its newest delivery, if that is newer than the held one.
+
+    ``deliveries`` names every delivery (``key``, ``version``), also those without rows
+    in ``incoming``.  Merging old or repeated deliveries changes nothing.
     """
-    newest = incoming.groupBy(key).agg(F.max(version).alias("_v"))
-    rows = incoming.join(newest, [key], "inner").filter(F.col(version) == F.col("_v")).drop("_v")
-    held = read_if_exists(spark, path, schema=with_bucket(rows.schema))
+    newest = deliveries.groupBy(key).agg(F.max(version).alias("_version"))
+    held = latest_groups(spark, path, key)
     if held is not None:
-        held_v = held.groupBy(key).agg(F.max(version).alias("_hv"))
-        winners = newest.join(held_v, key, "left").filter(
-            F.col("_hv").isNull() | (F.col("_v") > F.col("_hv"))).select(key)
-        rows = rows.join(winners, key, "left_semi")
-    replace_groups(spark, path, rows, key, n_buckets)
+        held = held.select(key, F.col("_version").alias("_held"))
+        newest = newest.join(held, key, "left").filter(F.col("_held").isNull() | (F.col("_version") > F.col("_held"))).drop("_held")
+    newest = newest.checkpoint(eager=True)
+    rows = incoming.join(newest, key).filter(F.col(version) == F.col("_version")).drop("_version")
+    replace_groups(spark, path, rows, key, replaced=newest)

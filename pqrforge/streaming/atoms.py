@@ -3,21 +3,21 @@
 Each micro-batch appends its raw rows to a staging table (bucketed by
 structure_id) and re-parses only the structures it touched, from all of
 their staged rows, so a delivery split over several batches ends up whole
-and a late, older delivery never replaces a newer one.  The atoms and
-line-issue tables are rewritten per touched bucket.  Replayed batches append
-rows that are already staged; de-duplication of delivery rows makes that
-harmless.
+and a late, older delivery never replaces a newer one.  The touched structures are
+replaced in the atoms and line-issue tables, also those left without atoms or
+issues.  Replayed batches append rows that are already staged; de-duplication
+of delivery rows makes that harmless.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pqrforge import schemas
 from pqrforge.operators import structure as st
 from pqrforge.session import work_dir
-from pqrforge.sources.writers import bucket_of, read_if_exists, replace_groups, with_bucket
+from pqrforge.sources.writers import read_groups, replace_groups
 from pqrforge.streaming.sources import read_stream, run_available
 
 
@@ -25,6 +25,15 @@ from pqrforge.streaming.sources import read_stream, run_available
 STREAM_ISSUES = schemas._schema("structure_id STRING, line_no BIGINT, code STRING, detail STRING")
 
 
+#: Staging tables are dealt into folders by a hash of their key, so that a batch
+#: reads only the folders of the keys it touches.
+STAGING_BUCKETS = 64
+
+
+def bucket_of(key: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(STAGING_BUCKETS)).cast("int")
+
+
 def stage_rows(batch: DataFrame, path: str, key: str) -> None:
     batch.withColumn("bucket", bucket_of(key)).write.mode("append").partitionBy("bucket").parquet(path)
 
@@ -71,14 +80,9 @@ def stream_atoms_ingest(spark: SparkSession, tables_dir: str, state_dir: str | N
     """
     state = state_dir.rstrip("/") if state_dir else work_dir(spark, "atoms-stream")
     ingest_atoms_stream(spark, tables_dir, state, max_files_per_trigger)
-    held = read_if_exists(spark, f"{state}/atoms", schema=with_bucket(schemas.ATOMS_WITH_TIME))
-    if held is None:
-        return spark.createDataFrame([], schemas.ATOMS_WITH_TIME)
-    return held.select(*st.ATOM_COLUMNS, "received_at")
+    return read_groups(spark, f"{state}/atoms", "structure_id", schemas.ATOMS_WITH_TIME)
 
 
 def stream_issue_rows(spark: SparkSession, state: str) -> DataFrame:
-    held = read_if_exists(spark, f"{state}/pdb_issues", schema=with_bucket(STREAM_ISSUES))
-    if held is None:
-        return spark.createDataFrame([], schemas.ISSUES)
-    return held.select(F.col("structure_id").alias("source_id"), "line_no", "code", "detail")
+    return read_groups(spark, f"{state}/pdb_issues", "structure_id", STREAM_ISSUES) \
+        .withColumnRenamed("structure_id", "source_id")

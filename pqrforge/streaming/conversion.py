@@ -7,7 +7,8 @@ for topology lines.  After the streams have drained what is available, the
 structures marked since the last conversion — including every structure whose
 current request names a marked topology — are converted again from all
 staged input (the batch conversion, run on that subset), and their PQR rows
-and files are replaced.  A record of each finished conversion is appended
+are replaced.  Each run writes its PQR files to a folder of its own;
+``current_pqr_folders`` tells which one holds a structure's file.  A record of each finished conversion is appended
 last, so a run that stops between staging and converting leaves its marks
 pending and the next run picks them up.  Radius tables are static.
 """
@@ -26,7 +27,7 @@ from pqrforge.plans.corpus import Corpus
 from pqrforge.plans.jobs import convert_inputs
 from pqrforge.session import work_dir
 from pqrforge.sources.tables import read_table
-from pqrforge.sources.writers import read_if_exists, replace_groups, with_bucket
+from pqrforge.sources.writers import latest_groups, new_update, read_groups, read_if_exists, replace_groups
 from pqrforge.streaming.atoms import stage_rows, staged_for
 from pqrforge.streaming.sources import read_stream, run_available
 
@@ -35,10 +36,10 @@ CONVERSIONS = schemas._schema("started_at TIMESTAMP")
 
 
 def _staged(spark: SparkSession, state: str, name: str, schema) -> DataFrame:
-    held = read_if_exists(spark, f"{state}/staged_{name}", schema=with_bucket(schema))
+    held = read_if_exists(spark, f"{state}/staged_{name}")
     if held is None:
         return spark.createDataFrame([], schema)
-    return held.drop("bucket")
+    return held.select(*schema.fieldNames())
 
 
 def _mark(batch: DataFrame, state: str, kind: str, key: str) -> None:
@@ -70,25 +71,33 @@ def reconvert(spark: SparkSession, tables_dir: str, state: str, affected: DataFr
     affected = affected.select("structure_id").distinct().checkpoint(eager=True)
     requests = _staged(spark, state, "manifest", schemas.MANIFEST) \
         .join(affected, "structure_id", "left_semi")
-    if read_if_exists(spark, f"{state}/staged_pdb_lines", with_bucket(schemas.PDB_LINES)) is None:
+    if read_if_exists(spark, f"{state}/staged_pdb_lines") is None:
         pdb = spark.createDataFrame([], schemas.PDB_LINES)
     else:
         pdb = staged_for(spark, f"{state}/staged_pdb_lines", affected, "structure_id")
     topologies = mf.current_manifest(requests).filter(F.col("topology_id").isNotNull()) \
         .select("topology_id").distinct()
-    itp = _staged(spark, state, "itp_lines", schemas.ITP_LINES).join(topologies, "topology_id",
-                                                                      "left_semi")
+    # A batch that was replayed after staging has its rows there twice.
+    itp = _staged(spark, state, "itp_lines", schemas.ITP_LINES).join(topologies, "topology_id", "left_semi") \
+        .dropDuplicates(["topology_id", "received_at", "line_no"])
     corpus = Corpus.of_frames(spark, pdb_lines=pdb.select(*schemas.PDB_LINES.fieldNames()),
                               itp_lines=itp.select(*schemas.ITP_LINES.fieldNames()),
                               ff_lines=read_table(spark, tables_dir, "ff_lines"),
                               manifest=requests.select(*schemas.MANIFEST.fieldNames()))
     convert_inputs(spark, corpus, work_dir(spark, "reconvert"), export_files=False)
-    replace_groups(spark, f"{state}/pqr", corpus.pqr, "structure_id", replaced=affected)
-    lines = export.pqr_text(corpus.pqr)
-    (lines.repartition("structure_id").sortWithinPartitions("structure_id", "line_no")
-     .select("structure_id", "line").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("structure_id")
-     .text(f"{state}/pqr_files"))
+    update = new_update()
+    export.write_text_files(export.pqr_text(corpus.pqr), f"{state}/pqr_files/{update}")
+    replace_groups(spark, f"{state}/pqr", corpus.pqr, "structure_id", replaced=affected, update=update)
+
+
+def current_pqr_folders(spark: SparkSession, state: str) -> DataFrame:
+    """(``structure_id``, ``folder``) with the PQR file of each converted structure."""
+    held = latest_groups(spark, f"{state}/pqr", "structure_id")
+    if held is None:
+        return spark.createDataFrame([], "structure_id STRING, folder STRING")
+    converted = read_groups(spark, f"{state}/pqr", "structure_id", schemas.PQR).select("structure_id").distinct()
+    return held.join(converted, "structure_id").select("structure_id", F.concat(
+        F.lit(f"{state}/pqr_files/"), "_update", F.lit("/structure_id="), "structure_id").alias("folder"))
 
 
 def stream_pqr_conversion(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
@@ -117,7 +126,4 @@ def stream_pqr_conversion(spark: SparkSession, tables_dir: str, state_dir: str |
     reconvert(spark, tables_dir, state, affected)
     spark.createDataFrame([(started,)], CONVERSIONS).write.mode("append").parquet(f"{state}/conversions")
 
-    held = read_if_exists(spark, f"{state}/pqr", schema=with_bucket(schemas.PQR))
-    if held is None:
-        return spark.createDataFrame([], schemas.PQR)
-    return held.select(*schemas.PQR.fieldNames())
+    return read_groups(spark, f"{state}/pqr", "structure_id", schemas.PQR)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pqrforge.functions.text import utc_hour_start
 from pqrforge.operators import structure as st
 from pqrforge.session import work_dir
-from pqrforge.sources.writers import bucket_of, read_if_exists
+from pqrforge.sources.writers import read_if_exists
+from pqrforge.streaming.atoms import bucket_of
 from pqrforge.streaming.sources import read_stream, run_available
 
 ISSUE_KEY = ["structure_id", "received_at", "line_no", "code"]

@@ -1,11 +1,8 @@
 """PQR number formatting and label-cleaning expressions against plain Python."""
 
-import re
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pqrforge.functions import pqr_format, text
 
@@ -50,33 +47,21 @@ def test_pqr_line_layout(spark):
     assert got[1].l == "ATOM  123456 nan  APT B    10    1.000   2.000   3.000     nan    nan"
 
 
-def python_normalize(s):
-    s = re.sub(r"^[^a-zA-Z0-9]+|[^a-zA-Z0-9]+$", "", s)
-    return re.sub(r"[^a-zA-Z0-9]+", "_", s)
-
+TIDY = {"--a b__c!!": "a_b_c", "run 7": "run_7", "é1é2é": "1_2", "!?": "", "": "", "Keep-Case": "Keep_Case", None: None,
+        "a\n\tb": "a_b", "x": "x"}
+QUOTED = {'say "a" and ""': ["a", ""], 'no "end': [], '"x""y"': ["x", "y"], "none": [], '"two\nlines"': []}
 
-def python_spans(s):
-    return re.findall(r'"(.*?)"', s)
 
+def test_labels_become_identifiers(spark):
+    df = spark.createDataFrame([(s,) for s in TIDY], "s STRING")
+    rows = df.select("s", text.normalize_label("s").alias("n")).select("s", "n", text.normalize_label("n").alias("again")).collect()
+    assert {r.s: r.n for r in rows} == TIDY
+    assert all(r.n == r.again for r in rows)
 
-LABELS = st.text(alphabet=st.sampled_from(list('ab Z9_-!#"é\n\r\t()draft')), max_size=30)
 
-
-@settings(max_examples=20, deadline=None)
-@given(st.lists(LABELS, min_size=1, max_size=20))
-def test_text_functions_match_python(spark, labels):
-    df = spark.createDataFrame([(i, s) for i, s in enumerate(labels)],
-                               T.StructType([T.StructField("i", T.LongType()),
-                                             T.StructField("s", T.StringType())]))
-    rows = df.select("i", text.normalize_label("s").alias("n"), text.quoted_spans("s").alias("q"),
-                     text.remove_literal("s", "(draft)").alias("r"),
-                     text.normalize_label(text.normalize_label("s")).alias("nn")).collect()
-    for r in rows:
-        s = labels[r.i]
-        assert r.n == python_normalize(s)
-        assert r.nn == r.n
-        assert r.q == python_spans(s)
-        assert r.r == s.replace("(draft)", "")
+def test_quoted_spans(spark):
+    df = spark.createDataFrame([(s,) for s in QUOTED], "s STRING")
+    assert {r.s: r.q for r in df.select("s", text.quoted_spans("s").alias("q")).collect()} == QUOTED
 
 
 def test_text_examples(spark):

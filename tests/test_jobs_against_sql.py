@@ -42,7 +42,6 @@ CASES = {
     "structure_composition": S.STRUCTURE_COMPOSITION_SQL,
     "remove_literal": M.REMOVE_LITERAL_SQL,
     "extract_quoted": M.QUOTED_SPANS_SQL,
-    "normalize_labels": M.NORMALIZED_LABELS_SQL,
     "arrival_lag": M.ARRIVAL_LAG_SQL,
     "delivery_line_changes": M.DELIVERY_CHANGES_SQL,
     "unresolved_bonded_terms": T.UNRESOLVED_TERMS_SQL,

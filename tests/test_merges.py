@@ -5,6 +5,7 @@ import datetime as dt
 import builders as B
 from pqrforge.plans import jobs
 from pqrforge.session import work_dir
+from pqrforge.sources.writers import read_groups
 
 
 def _deliveries(spark):
@@ -42,7 +43,7 @@ def test_request_tables_merge_in_batches(spark):
     jobs.merge_requests(spark, cur, part2)
     jobs.merge_requests(spark, cur, part1)
     jobs.merge_requests(spark, cur, part1)
-    got = sorted((r.structure_id, r.request_id, r.n_requests) for r in spark.read.parquet(cur).collect())
+    got = sorted((r.structure_id, r.request_id, r.n_requests) for r in read_groups(spark, cur, "structure_id", jobs.CURRENT_REQUESTS).collect())
     assert got == [("s1", 2, 3), ("s2", 3, 1)]
 
     hist_batches = f"{work_dir(spark, 'test-hist')}/history"
@@ -51,8 +52,8 @@ def test_request_tables_merge_in_batches(spark):
     hist_whole = f"{work_dir(spark, 'test-hist')}/history"
     jobs.merge_history(spark, hist_whole, whole)
     cols = ["request_id", "structure_id", "valid_from", "valid_to", "is_current"]
-    a = sorted(tuple(r) for r in spark.read.parquet(hist_batches).select(*cols).collect())
-    b = sorted(tuple(r) for r in spark.read.parquet(hist_whole).select(*cols).collect())
+    a = sorted(tuple(r) for r in read_groups(spark, hist_batches, "structure_id", jobs.REQUEST_HISTORY).select(*cols).collect())
+    b = sorted(tuple(r) for r in read_groups(spark, hist_whole, "structure_id", jobs.REQUEST_HISTORY).select(*cols).collect())
     assert a == b
     current = {r[0]: r[4] for r in a}
     assert current == {1: False, 4: False, 2: True, 3: True}
