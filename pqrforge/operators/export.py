@@ -47,3 +47,34 @@ def compare_written(expected: DataFrame, written: DataFrame) -> DataFrame:
     return both.groupBy("structure_id").agg(
         F.count("_want").alias("n_expected"), F.count("_got").alias("n_written"),
         F.count(F.when(~F.col("_want").eqNullSafe(F.col("_got")), 1)).alias("n_mismatched"))
+
+
+#: What ``pqr_line`` writes: fields of fixed places, then numbers that may be wider.
+PQR_LINE = (r"^ATOM  \s*(\S+) (.{4}) (.{3}) (.) (.{5}) " + 3 * r"\s*(-?\d+\.\d{3}|nan)" + 2 * r"\s+(-?\d+\.\d{4}|nan)" + "$")
+
+
+def parse_pqr(lines: DataFrame) -> DataFrame:
+    """Typed atom rows from the lines (structure_id, line_no, line) of PQR files.
+
+    The number ``nan`` and blank fields are NULL; lines without an atom give no row.
+    """
+    names = ["atom_id", "atom_name", "residue_name", "chain_id", "residue_number", "x", "y", "z", "charge", "radius"]
+    field = {n: F.trim(F.regexp_extract("line", PQR_LINE, i)) for i, n in enumerate(names, start=1)}
+    texts = [F.nullif(field[n], F.lit("")).alias(n) for n in names[1:5]]
+    numbers = [F.when(field[n] != "nan", field[n]).try_cast("double").alias(n) for n in names[5:]]
+    # Atom lines come first in a file, so a line's number is its atom's.
+    return lines.filter(F.col("line").startswith("ATOM")).select(
+        "structure_id", F.col("line_no").cast("bigint").alias("out_idx"), F.lit("ATOM").alias("records"),
+        F.when(field["atom_id"] != "nan", field["atom_id"]).try_cast("bigint").alias("atom_id"), *texts, *numbers)
+
+
+def changed_files(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per structure, how its PQR lines differ between two states."""
+    b = before.select("structure_id", "line_no", F.col("line").alias("_b"))
+    a = after.select("structure_id", "line_no", F.col("line").alias("_a"))
+    counts = b.join(a, ["structure_id", "line_no"], "full_outer").groupBy("structure_id").agg(
+        F.count("_b").alias("n_before"), F.count("_a").alias("n_after"),
+        F.count_if(~F.col("_b").eqNullSafe(F.col("_a"))).alias("n_changed"))
+    status = F.when(F.col("n_before") == 0, "new").when(F.col("n_after") == 0, "gone") \
+        .when(F.col("n_changed") > 0, "changed").otherwise("same")
+    return counts.select("structure_id", status.alias("status"), "n_before", "n_after", "n_changed")

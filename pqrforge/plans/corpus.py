@@ -8,22 +8,23 @@ folder and swaps in the stored copies, cutting lineage for multi-step jobs.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
-
 from pqrforge.operators import enrich, forcefield, manifest, quality, structure, topology
+from pqrforge.operators.aliases import rename_atoms
 from pqrforge.sources.tables import read_table
 from pqrforge.sources.writers import write_parquet
 
 
 class Corpus:
     def __init__(self, spark: SparkSession, tables_dir: str | None,
-                 frames: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None, layout: str = "standard",
+                 widths: tuple[int, ...] = structure.ATOM_LINE_WIDTHS, aliases: DataFrame | None = None):
+        """``layout`` and ``widths`` describe the coordinate files; ``aliases`` rename their atoms."""
         self.spark = spark
         self.tables_dir = tables_dir
         self._frames = frames or {}
+        self.layout, self.widths, self.aliases = layout, widths, aliases
         self._stored: dict[str, DataFrame] = {}
 
     @classmethod
@@ -50,21 +51,21 @@ class Corpus:
             self._stored[name] = self.spark.read.parquet(target)
 
     # raw inputs ------------------------------------------------------------
-    @cached_property
+    @property
     def pdb_lines(self) -> DataFrame:
-        return self._input("pdb_lines")
+        return self._get("pdb_lines", lambda: self._input("pdb_lines"))
 
-    @cached_property
+    @property
     def itp_lines(self) -> DataFrame:
-        return self._input("itp_lines")
+        return self._get("itp_lines", lambda: self._input("itp_lines"))
 
-    @cached_property
+    @property
     def ff_lines(self) -> DataFrame:
-        return self._input("ff_lines")
+        return self._get("ff_lines", lambda: self._input("ff_lines"))
 
-    @cached_property
+    @property
     def manifest(self) -> DataFrame:
-        return self._input("manifest")
+        return self._get("manifest", lambda: self._input("manifest"))
 
     # structures ------------------------------------------------------------
     @property
@@ -75,12 +76,14 @@ class Corpus:
     @property
     def atoms(self) -> DataFrame:
         """Atoms of current files, with line_no and received_at."""
-        return self._get("atoms", lambda: structure.parse_atoms(
-            self.atom_lines, extra=("line_no", "received_at", "line_length")))
+        def build():
+            atoms = structure.parse_atoms(self.atom_lines, ("line_no", "received_at", "line_length"), self.layout)
+            return atoms if self.aliases is None else rename_atoms(atoms, self.aliases)
+        return self._get("atoms", build)
 
     @property
     def pdb_issues(self) -> DataFrame:
-        return self._get("pdb_issues", lambda: structure.check_parsed_atoms(self.atoms))
+        return self._get("pdb_issues", lambda: structure.check_parsed_atoms(self.atoms, self.widths))
 
     # topologies ------------------------------------------------------------
     @property

@@ -19,11 +19,14 @@ from pqrforge.operators import structure as st
 from pqrforge.operators import topology as tp
 from pqrforge.plans.corpus import Corpus, first_issue
 from pqrforge.session import work_dir
-from pqrforge.sources.text_files import read_text_files
+from pqrforge.sources.tables import table_path
+from pqrforge.sources.text_files import as_ff_lines, as_itp_lines, as_pdb_lines, read_text_files
 from pqrforge.sources.writers import read_groups, replace_groups, upsert_newer, write_parquet
 
 #: Point in time used when ``structures_as_of`` is run without one.
 DEFAULT_AS_OF = "2026-04-01 00:00:00"
+#: Point in time that ``solver_rerun_list`` compares with when run without one.
+DEFAULT_RERUN_SINCE = "2026-03-14 00:00:00"
 #: Literal removed from run labels when ``remove_literal`` is run without one.
 DEFAULT_LITERAL = "(draft)"
 
@@ -531,6 +534,54 @@ def verify_pqr_export(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out}/export_check")
 
 
+def pqr_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Convert and export, then parse the written PQR files back into typed atom rows."""
+    _, out = convert_corpus(spark, tables_dir, out_dir)
+    written = read_text_files(spark, f"{out}/pqr_files", key_column="structure_id")
+    return export.parse_pqr(written.withColumnRenamed("source_id", "structure_id"))
+
+
+def residue_alias_rules(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Convert after renaming residues and atoms by the table ``alias_rules``."""
+    c = Corpus(spark, tables_dir, aliases=spark.read.parquet(table_path(tables_dir, "alias_rules")))
+    convert_inputs(spark, c, _out(spark, out_dir, "renamed"), export_files=False)
+    return c.pqr
+
+
+def solver_rerun_list(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_RERUN_SINCE) -> DataFrame:
+    """Which structures' PQR files differ from those of the time ``as_of`` (UTC)."""
+    now = Corpus(spark, tables_dir)
+    then = Corpus.of_frames(
+        spark, ff_lines=now.ff_lines, manifest=now.manifest.filter(F.col("submitted_at") <= tx.utc_timestamp(as_of)),
+        **{name: getattr(now, name).filter(F.col("received_at") <= tx.utc_timestamp(as_of)) for name in ("pdb_lines", "itp_lines")})
+    for name, c in (("then", then), ("now", now)):
+        convert_inputs(spark, c, work_dir(spark, f"rerun-{name}"), export_files=False)
+    return export.changed_files(export.pqr_text(then.pqr), export.pqr_text(now.pqr))
+
+
+def convert_files(spark: SparkSession, pdb_files: str, itp_files: str, radius_files: str, requests: DataFrame,
+                  layout: str = "standard", widths: tuple[int, ...] = st.ATOM_LINE_WIDTHS,
+                  out_dir: str | None = None) -> DataFrame:
+    """Convert files on disk into PQR files in one call; return their lines.
+
+    A file's id is its name without the extension; ``requests`` says which structure
+    goes with which topology and radius table.  ``layout`` names the column layout of
+    the coordinate files (see ``operators.structure.LAYOUTS``), ``widths`` the lengths
+    that an ATOM line may have, without its line end.
+    """
+    now = "2000-01-01 00:00:00"  # files on disk have one version each
+
+    def lines(paths: str) -> DataFrame:
+        return read_text_files(spark, paths, line_end=None)
+
+    c = Corpus(spark, None, {"pdb_lines": as_pdb_lines(lines(pdb_files), now), "itp_lines": as_itp_lines(lines(itp_files), now),
+                             "ff_lines": as_ff_lines(lines(radius_files)), "manifest": requests}, layout, widths)
+    out = _out(spark, out_dir, "converted-files")
+    c.materialize(f"{out}/lines", "pdb_lines", "itp_lines", "ff_lines")
+    convert_inputs(spark, c, out)
+    return export.pqr_text(c.pqr)
+
+
 def _converted(spark: SparkSession, tables_dir: str) -> Corpus:
     """The corpus with its PQR table converted and stored (no text export)."""
     c, _ = convert_corpus(spark, tables_dir, export_files=False)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,29 +33,17 @@ def build_session(master: str | None = None, app_name: str = "pqrforge",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the session's ``spark.checkpoint.dir``.  When that is unset and Spark
-    runs in local mode, a fresh folder is created and registered; on a cluster
-    an unset setting is an error, because a machine-local folder is not
-    visible to the executors.
+    It is the session's ``spark.checkpoint.dir`` or, where that is unset, a folder
+    in the session's warehouse, which all executors reach as well.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
-        return sc.getCheckpointDir() or root
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="pqrforge-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    if not sc.getCheckpointDir():
+        unset = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or unset)
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one job's tables."""
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/pqrforge-{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/pqrforge-{name}-{uuid.uuid4().hex[:12]}"

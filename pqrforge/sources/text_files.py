@@ -1,35 +1,43 @@
-"""Read raw text files (PDB, ITP, radius tables) into line tables.
+"""Read raw text files (PDB, ITP, PQR, radius tables) into line tables.
 
 Each file becomes rows (source_id, line_no, line) with 1-based line numbers,
 so files on disk enter the same jobs as the stored line tables.  Files are
-read whole, one file per task, which suits the many small files these
-formats come in.
+read line by line and large ones in several blocks; no row or task holds a
+whole file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_text_files(spark: SparkSession, paths: str | list[str],
-                    key_column: str | None = None) -> DataFrame:
+def _decoded(path: Column) -> Column:
+    """A path as its folders are named, without the escapes of special characters."""
+    return F.url_decode(F.url_decode(F.replace(path, F.lit("+"), F.lit("%252B"))))
+
+
+def read_text_files(spark: SparkSession, paths: str | list[str], key_column: str | None = None,
+                    line_end: str | None = "\n") -> DataFrame:
     """(source_id, line_no, line) of every line of every file.
 
     The file key is the file name without its extension, or, with
-    ``key_column``, the value of that partition column of a folder written
-    as ``<key_column>=<value>/`` (such as the PQR export).  Lines end at a
-    line feed; a carriage return before it stays part of the line, as in the
-    stored tables, and the empty piece after a final line feed is not a line.
+    ``key_column``, the text after ``<key_column>=`` in the name of the folder
+    that a job wrote the file to.  Lines end at a line feed; a carriage return
+    before it stays part of the line, as in the stored tables.  With
+    ``line_end=None`` they end at either or both together.
     """
-    read = spark.read.text(paths, wholetext=True)
-    key = (F.col(key_column).cast("string") if key_column
-           else F.regexp_replace(F.col("_metadata.file_name"), r"\.[^.]*$", ""))
-    parts = F.split(F.col("value"), "\n", -1)
-    pieces = read.select(key.alias("source_id"), F.posexplode(parts).alias("_pos", "line"),
-                         F.size(parts).alias("_n"), F.col("value").endswith("\n").alias("_nl"))
-    kept = pieces.filter(~(F.col("_nl") & (F.col("_pos") == F.col("_n") - 1)))
-    return kept.select("source_id", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+    reader = spark.read if line_end is None else spark.read.option("lineSep", line_end)
+    path = F.col("_metadata.file_path")
+    key = _decoded(F.regexp_extract(path, f"/{key_column}=([^/]*)/", 1) if key_column
+                   else F.regexp_extract(path, r"([^/]*?)(?:\.[^./]*)?$", 1))
+    rows = reader.text(paths).select(key.alias("source_id"), path.alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
+                                     F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
+    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = rows.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n")) \
+        .select("_path", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_path", "_block").orderBy("_row"))
+    return rows.join(carry, ["_path", "_block"]).select("source_id", (F.col("_before") + within).alias("line_no"), "line")
 
 
 def as_pdb_lines(lines: DataFrame, received_at: str) -> DataFrame:
