@@ -15,6 +15,7 @@ from html import unescape
 
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -219,17 +220,24 @@ def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> Data
     Repeated rows are kept.
     """
 
+    def compressed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        packer = zstandard.ZstdCompressor()
+        for batch in batches:
+            yield batch.assign(html=[packer.compress((h or "").encode()) for h in batch["html"]])
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
             texts = []
-            for html, templates in zip(batch.pop("html"), batch.pop("templates"), strict=True):
-                root = parse(html)
+            for packed, templates in zip(batch.pop("html"), batch.pop("templates"), strict=True):
+                root = parse(unpacker.decompress(packed).decode())
                 if templates is not None:
                     digest(root)
                 texts.append(main_text(root, set() if templates is None else set(templates)))
             yield batch.assign(text=texts)
 
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    return pages.join(recurring_subtrees(pages, template_pages), "page_id", "left") \
-        .select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), "templates") \
-        .mapInPandas(run, "page_id long, url string, text string")
+    # The pages meet their templates in a shuffle: compressed, that moves half as much.
+    return pages.mapInPandas(compressed, "page_id long, url string, html binary") \
+        .join(recurring_subtrees(pages, template_pages), "page_id", "left") \
+        .select("page_id", "url", "html", "templates").mapInPandas(run, "page_id long, url string, text string")
