@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place the texts' tokens into training sequences."""
-    return packing.pack(packing.token_pieces(docs))
+    """Place the texts' tokens into training sequences; each piece carries its token ids."""
+    return packing.pack(packing.token_pieces(docs, with_ids=True))
 
 
 STAGES = [

@@ -16,4 +16,5 @@ def test_stages_keep_the_columns_and_do_their_work(spark):
             assert secrets.secret_spans(docs).filter("size(spans) > 0").count() == 0
             assert docs.count() == before.count()
     packed = corpus_pipeline.pack_sequences(spark, docs, data)
+    assert packed.filter("size(ids) != length").count() == 0
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count() > 50
