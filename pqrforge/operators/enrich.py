@@ -1,7 +1,8 @@
 """Charges, radii and chains for the atoms of requested structures.
 
-Every lookup is an equi-join keyed by the file key plus an atom key, so rows
-of one big or popular file spread over many join partitions:
+Atoms get the keys of their request once, and every lookup is an equi-join by
+the file key plus an atom key.  A topology that many structures share is salted,
+so that its atoms spread over many join partitions:
 
 * core charge: topology atom with ``atomnr = atom_id``;
 * core atom type: topology core atom at the same ``atom_idx``;
@@ -14,7 +15,7 @@ Unmatched atoms keep a NULL; repeated lookup keys repeat the atom.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pqrforge.operators import structure as st
@@ -29,6 +30,52 @@ def requests_with(current: DataFrame, topology: bool = False, ff: bool = False)
     return rows.select("structure_id", "topology_id", "ff_id")
 
 
+#: Structures per salt: a topology shared by more structures is split over
+#: proportionally many tasks.
+STRUCTURES_PER_SALT = 2000
+
+
+def topology_salts(req: DataFrame, structures_per_salt: int) -> DataFrame:
+    """(topology_id, _salts): how many parts the structures of each topology form."""
+    return req.filter(F.col("topology_id").isNotNull()).groupBy("topology_id").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(structures_per_salt)).cast("int").alias("_salts"))
+
+
+def _salt() -> Column:
+    return F.coalesce(F.pmod(F.xxhash64("structure_id"), F.col("_salts")).cast("int"), F.lit(0))
+
+
+def _once_per_salt(per_topology: DataFrame, salts: DataFrame) -> DataFrame:
+    return per_topology.join(salts, "topology_id").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+
+
+def with_request(atoms: DataFrame, current: DataFrame) -> DataFrame:
+    """Atoms of requested structures with topology_id, ff_id and the salt of their structure.
+
+    Atoms that carry them already pass through, so a chain of lookups joins the requests once.
+    """
+    if "_salt" in atoms.columns:
+        return atoms
+    req = requests_with(current)
+    req = req.join(topology_salts(req, STRUCTURES_PER_SALT), "topology_id", "left")
+    return atoms.join(req.select("structure_id", "topology_id", "ff_id", _salt().alias("_salt")), "structure_id")
+
+
+def look_up(atoms: DataFrame, per_topology: DataFrame, current: DataFrame, keys: dict[str, str]) -> DataFrame:
+    """Atoms with the matching rows of their topology, or NULLs.
+
+    ``keys`` maps columns of ``atoms`` to those of ``per_topology``, which has
+    topology_id and otherwise no column that ``atoms`` has.
+    """
+    salts = topology_salts(requests_with(current), STRUCTURES_PER_SALT)
+    table = _once_per_salt(per_topology, salts).withColumnsRenamed({"topology_id": "_t", "_salt": "_part"})
+    same = (F.col("topology_id") == F.col("_t")) & (F.col("_salt") == F.col("_part"))
+    for mine, theirs in keys.items():
+        same = same & (F.col(mine) == F.col(theirs))
+    return atoms.join(table, same, "left").drop("_t", "_part")
+
+
 def _core_atoms(atoms: DataFrame) -> DataFrame:
     return atoms.filter(F.col("residue_name") == st.CORE)
 
@@ -45,11 +92,8 @@ def charge_by_serial(top_atoms: DataFrame) -> DataFrame:
 
 def core_charges(atoms: DataFrame, top_atoms: DataFrame, current: DataFrame) -> DataFrame:
     """Core atoms with the charge their topology lists for their serial number."""
-    req = requests_with(current, topology=True).select("structure_id", "topology_id")
-    core = _core_atoms(atoms).join(req, "structure_id")
-    lookup = charge_by_serial(top_atoms).withColumnRenamed("topology_id", "_t")
-    joined = core.join(lookup, (core["topology_id"] == lookup["_t"])
-                       & (core["atom_id"] == lookup["atomnr"]), "left")
+    core = with_request(_core_atoms(atoms), current).filter(F.col("topology_id").isNotNull())
+    joined = look_up(core, charge_by_serial(top_atoms), current, {"atom_id": "atomnr"})
     return joined.select(*core.columns, F.col("_charge").alias("charge"))
 
 
@@ -73,13 +117,10 @@ def charge_templates(top_atoms: DataFrame, ligand: str = st.LIGAND,
 
 def ligand_charges(atoms: DataFrame, templates: DataFrame, current: DataFrame) -> DataFrame:
     """Kept ligand atoms with the charge of the same-named template atom."""
-    req = requests_with(current, topology=True).select("structure_id", "topology_id")
-    lig = st.kept_ligand_atoms(atoms).join(req, "structure_id")
-    t = templates.select(F.col("topology_id").alias("_t"), F.col("state").alias("_s"),
-                         F.col("atomname").alias("_name"), F.col("atom_idx").alias("tpl_idx"),
-                         "charge")
-    joined = lig.join(t, (lig["topology_id"] == t["_t"]) & (lig["state"] == t["_s"])
-                      & (lig["atom_name"] == t["_name"]), "left")
+    lig = with_request(st.kept_ligand_atoms(atoms), current).filter(F.col("topology_id").isNotNull())
+    t = templates.select("topology_id", F.col("state").alias("_state"), F.col("atomname").alias("_name"),
+                         F.col("atom_idx").alias("tpl_idx"), "charge")
+    joined = look_up(lig, t, current, {"state": "_state", "atom_name": "_name"})
     return joined.select(*lig.columns, "tpl_idx", "charge")
 
 
@@ -97,12 +138,10 @@ def assign_charges(core: DataFrame, ligand: DataFrame) -> DataFrame:
 
 def core_atom_types(atoms: DataFrame, top_atoms: DataFrame, current: DataFrame) -> DataFrame:
     """Core atoms with the atom type of the topology core atom at the same row."""
-    req = requests_with(current, topology=True).select("structure_id", "topology_id")
-    core = _core_atoms(atoms).join(req, "structure_id")
+    core = with_request(_core_atoms(atoms), current).filter(F.col("topology_id").isNotNull())
     types = top_atoms.filter(F.col("resname") == st.CORE).select(
-        F.col("topology_id").alias("_t"), F.col("atom_idx").alias("_i"), "atomtype")
-    joined = core.join(types, (core["topology_id"] == types["_t"])
-                       & (core["atom_idx"] == types["_i"]), "left")
+        "topology_id", F.col("atom_idx").alias("_i"), "atomtype")
+    joined = look_up(core, types, current, {"atom_idx": "_i"})
     return joined.select(*core.columns, "atomtype")
 
 
@@ -118,8 +157,7 @@ def core_radii(typed_core: DataFrame, force_field: DataFrame, current: DataFrame
     ``typed_core`` comes from ``core_atom_types``; the result keeps its
     columns and adds ff_id, lookup_key, radius and ff_line_no.
     """
-    req = requests_with(current, ff=True).select("structure_id", "ff_id")
-    core = typed_core.drop("ff_id").join(req, "structure_id")
+    core = with_request(typed_core, current).filter(F.col("ff_id").isNotNull())
     entries = _radius_entries(force_field, st.CORE)
     joined = core.join(entries, (core["ff_id"] == entries["_f"])
                        & (core["atomtype"] == entries["_key"]), "left")
@@ -129,8 +167,7 @@ def core_radii(typed_core: DataFrame, force_field: DataFrame, current: DataFrame
 
 def ligand_radii(ligand_atoms: DataFrame, force_field: DataFrame, current: DataFrame) -> DataFrame:
     """Kept ligand atoms with the radius listed for their atom name."""
-    req = requests_with(current, ff=True).select("structure_id", "ff_id")
-    lig = ligand_atoms.drop("ff_id").join(req, "structure_id")
+    lig = with_request(ligand_atoms, current).filter(F.col("ff_id").isNotNull())
     entries = _radius_entries(force_field, st.LIGAND)
     joined = lig.join(entries, (lig["ff_id"] == entries["_f"])
                       & (lig["atom_name"] == entries["_key"]), "left")
@@ -138,13 +175,13 @@ def ligand_radii(ligand_atoms: DataFrame, force_field: DataFrame, current: DataF
                          "ff_line_no")
 
 
-def assign_radii(core: DataFrame, ligand: DataFrame, current: DataFrame) -> DataFrame:
-    both = requests_with(current, topology=True, ff=True).select("structure_id")
+def assign_radii(core: DataFrame, ligand: DataFrame) -> DataFrame:
+    ligand = ligand.filter(F.col("topology_id").isNotNull())
     c = core.select("structure_id", "atom_idx", F.lit("core").alias("kind"), "radius", "ff_line_no",
                     "ff_id", F.lit(st.CORE).alias("resname"), "lookup_key")
     lg = ligand.select("structure_id", "atom_idx", F.lit("ligand").alias("kind"), "radius",
                        "ff_line_no", "ff_id", F.lit(st.LIGAND).alias("resname"), "lookup_key")
-    return c.unionByName(lg).join(both, "structure_id", "left_semi")
+    return c.unionByName(lg)
 
 
 def force_field_coverage(radii: DataFrame) -> DataFrame:
@@ -158,12 +195,6 @@ def force_field_coverage(radii: DataFrame) -> DataFrame:
 # Checks and the assembled conversion
 # --------------------------------------------------------------------------
 
-#: Structures per salt when a topology's rows are expanded to every structure
-#: that uses it: a topology shared by more structures is split over
-#: proportionally many tasks.
-STRUCTURES_PER_SALT = 2000
-
-
 def expand_per_structure(req: DataFrame, per_topology: DataFrame,
                          structures_per_salt: int = STRUCTURES_PER_SALT) -> DataFrame:
     """Pair every request (structure_id, topology_id) with its topology's rows.
@@ -174,13 +205,9 @@ def expand_per_structure(req: DataFrame, per_topology: DataFrame,
     over them by a hash of structure_id and only its own rows are replicated
     once per salt, so the work of a hot topology is split evenly.
     """
-    usage = req.groupBy("topology_id").agg(F.count(F.lit(1)).alias("_users"))
-    salts = usage.select("topology_id", F.greatest(
-        F.lit(1), F.ceil(F.col("_users") / F.lit(structures_per_salt))).cast("int").alias("_salts"))
-    salted_req = req.join(salts, "topology_id").withColumn(
-        "_salt", F.pmod(F.xxhash64("structure_id"), F.col("_salts")).cast("int")).drop("_salts")
-    salted_rows = per_topology.join(salts, "topology_id").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+    salts = topology_salts(req, structures_per_salt)
+    salted_req = req.join(salts, "topology_id").withColumn("_salt", _salt()).drop("_salts")
+    salted_rows = _once_per_salt(per_topology, salts)
     return salted_req.join(salted_rows, ["topology_id", "_salt"]).drop("_salt")
 
 
@@ -220,10 +247,10 @@ def convert(atoms: DataFrame, top_atoms: DataFrame, force_field: DataFrame, curr
     req = requests_with(current, topology=True, ff=True)
     if excluded is not None:
         req = req.join(excluded.select("structure_id"), "structure_id", "left_anti")
-    mine = atoms.join(req.select("structure_id"), "structure_id", "left_semi")
+    mine = with_request(atoms, req)
 
     charged_core = core_charges(mine, top_atoms, req)
-    typed = core_atom_types(charged_core.drop("topology_id"), top_atoms, req)
+    typed = core_atom_types(charged_core, top_atoms, req)
     core = core_radii(typed, force_field, req).withColumn("tpl_idx", F.lit(None).cast("bigint"))
 
     templates = charge_templates(top_atoms)

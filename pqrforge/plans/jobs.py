@@ -438,7 +438,7 @@ def assign_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _assign_radii(c: Corpus) -> DataFrame:
-    return enrich.assign_radii(_core_radii(c), _ligand_radii(c), c.current)
+    return enrich.assign_radii(_core_radii(c), _ligand_radii(c))
 
 
 def assign_radii(spark: SparkSession, tables_dir: str) -> DataFrame:
