@@ -1,15 +1,14 @@
 """Find licence notices in texts by comparing word bigrams with licence templates.
 
 Passages and templates are normalised to lower-case words.  They match when the
-Dice coefficient of their bigram sets reaches a threshold.  The coefficient can
-only reach it if both sets are of similar size, so each passage is compared with
-the few templates whose size allows a match.
+Dice coefficient of their bigram sets reaches a threshold.  Passages are lines,
+paragraphs and windows of a template's size that slide over the whole text.  A
+text can only hold a match if it has most of the template's bigrams, so windows
+are laid over the few texts that do.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,45 +63,86 @@ def _normal(text: Column) -> Column:
 
 
 def _one_line(text: Column) -> Column:
-    return F.trim(F.replace(text, F.lit("\n"), F.lit(" ")))
+    return F.trim(F.regexp_replace(text, r"\s*\n\s*", " "))
 
 
 def _bigrams(text: Column) -> Column:
-    """The distinct pairs of neighbouring words, as hashes."""
-    return let(F.split(text, " "), lambda words: F.array_distinct(F.transform(
-        F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda word, i: F.xxhash64(F.get(words, i), word))))
+    """The pairs of neighbouring words, as hashes, in their order."""
+    return let(F.split(text, " "), lambda words: F.transform(
+        F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda word, i: F.xxhash64(F.get(words, i), word)))
 
 
 def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+def _dice(common: Column, one: Column, other: Column) -> Column:
+    return 2 * common / (one + other)
+
+
+def _best_window(bigrams: Column, wanted: Column, length: Column, step: Column, threshold: float) -> Column:
+    """(-score, start) of the best window of ``length`` bigrams; the first of equal ones.
+
+    Windows ``step`` apart come first.  A shift by one bigram brings at most one new
+    common bigram, which bounds the scores in between: only where these could be the
+    best are all windows compared.
+    """
+    def compared(start: Column) -> Column:
+        return let(F.array_distinct(F.slice(bigrams, start + 1, length)), lambda own: let(
+            F.size(F.array_intersect(own, wanted)), lambda common: F.struct(
+                _dice(common, F.size(own), F.size(wanted)).alias("score"),
+                _dice(common + step - 1, F.greatest(F.size(own) - step + 1, F.lit(0)), F.size(wanted)).alias("bound"),
+                start.alias("start"))))
+
+    last = F.size(bigrams) - 1
+    # A best window can start with a common bigram: where every start is tried, others need no look.
+    starts = F.filter(F.sequence(F.lit(0), last, step),
+                      lambda at: (step > 1) | F.array_contains(wanted, F.get(bigrams, at)))
+    return let(F.transform(starts, compared), lambda coarse: let(
+        F.greatest(F.array_max(F.transform(coarse, lambda c: c["score"])), F.lit(threshold)), lambda least: F.array_min(F.transform(
+            F.flatten(F.transform(F.filter(coarse, lambda c: c["bound"] >= least - 1e-9), lambda c: F.when(
+                step == 1, F.array(c)).otherwise(F.transform(
+                    F.sequence(c["start"], F.least(c["start"] + step - 1, last)), compared)))),
+            lambda c: F.struct((-c["score"]).alias("cost"), c["start"].alias("start"))))))
+
+
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None,
                   threshold: float = THRESHOLD) -> DataFrame:
-    """The licences named in each text: its lines, its paragraphs and the text as a whole.
+    """The licences named anywhere in each text, whatever its lines and paragraphs.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one
     row per document and licence with the best ``score`` (Dice coefficient) and the
-    ``passage`` that has it, in normalised words; among equal ones the first in
-    alphabetical order.  Texts without a licence, null and empty ones have no rows.
+    ``passage`` that has it, in normalised words; of equal ones that start at different
+    places, the same one in every run.  Texts without a licence, null and empty ones
+    have no rows.
     """
     spark = docs.sparkSession
-    grow = (2 - threshold) / threshold
-    known = spark.createDataFrame(templates or TEMPLATES, "license string, template string").select(
-        "license", _bigrams(_one_line(_normal(F.col("template")))).alias("wanted")).filter("size(wanted) > 0")
-    # One row per size that a matching passage may have: the join compares no others.
-    known = known.withColumn("n", F.explode(F.sequence(
-        F.ceil(F.size("wanted") / grow - 1e-9).cast("int"), F.floor(F.size("wanted") * grow + 1e-9).cast("int"))))
-    most = max(math.ceil(len(t.split()) * 2 * grow) for _, t in templates or TEMPLATES)
-
-    parts = let(_normal(F.col("text")), lambda t: F.concat(F.split(t, "\n"), F.split(t, r"\n\s*\n"), F.array(t)))
-    # Passage and bigrams leave the explosion together, so each is computed once.
-    passages = F.transform(F.array_distinct(F.transform(F.filter(
-        parts, lambda p: _spaces(p).between(1, most)), _one_line)),
-        lambda p: F.struct(p.alias("passage"), _bigrams(p).alias("bigrams")))
-    found = docs.select(F.col("doc_id").cast("long"), F.explode(passages).alias("one")) \
-        .select("doc_id", "one.*").withColumn("n", F.size("bigrams")).join(F.broadcast(known), "n")
-    score = 2 * F.size(F.array_intersect("bigrams", "wanted")) / (F.col("n") + F.size("wanted"))
-    best = found.withColumn("score", score).filter(F.col("score") >= threshold) \
-        .groupBy("doc_id", "license").agg(F.min(F.struct(-F.col("score"), "passage")).alias("best"))
-    return best.select("doc_id", "license", (-F.col("best.col1")).alias("score"), F.col("best.passage").alias("passage"))
+    known = spark.createDataFrame(templates or TEMPLATES, "license string, template string") \
+        .select("license", _bigrams(_one_line(_normal(F.col("template")))).alias("all")) \
+        .select("license", F.size("all").alias("length"), F.array_distinct("all").alias("wanted")).filter("length > 0")
+    known = spark.createDataFrame(known.collect(), known.schema)
+    hashes = ",".join(f"{h}L" if h > -(1 << 63) else "-9223372036854775807L - 1L"
+                      for h in sorted({h for row in known.collect() for h in row.wanted}))
+    # A match has i common bigrams of n wanted and at least i own: 2i / (n + i) reaches the threshold.
+    known = known.withColumn("least", F.ceil(threshold / (2 - threshold) * F.size("wanted") - 1e-9).cast("int")) \
+        .withColumn("step", F.greatest(F.lit(1), F.floor(F.col("length") / 64)).cast("int"))
+
+    # Text and bigrams leave the explosion together, so each is computed once.
+    texts = docs.filter("text is not null").select(F.col("doc_id").cast("long"), F.explode(F.array(_normal(F.col("text")))).alias("text")) \
+        .select("doc_id", "text", F.explode(F.array(_bigrams(_one_line(F.col("text"))))).alias("bigrams")) \
+        .select("*", F.explode(F.array(F.array_distinct(F.expr(f"filter(bigrams, b -> b in ({hashes}))")))).alias("seen"))
+    near = texts.join(F.broadcast(known), (F.size("seen") >= F.col("least"))
+                      & (F.size(F.array_intersect("seen", "wanted")) >= F.col("least")))
+
+    def scored(passage: Column) -> Column:
+        return let(F.array_distinct(_bigrams(passage)), lambda own: F.struct((-_dice(
+            F.size(F.array_intersect(own, F.col("wanted"))), F.size(own), F.size("wanted"))).alias("cost"), passage.alias("passage")))
+
+    parts = F.filter(F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n"), F.array("text")),
+                     lambda p: _spaces(p).between(F.col("least"), F.ceil(F.col("length") * 2 * (2 - threshold) / threshold)))
+    window = let(_best_window(F.col("bigrams"), F.col("wanted"), F.col("length"), F.col("step"), threshold), lambda w: F.struct(
+        w["cost"].alias("cost"), F.array_join(F.slice(F.split(_one_line(F.col("text")), " "), w["start"] + 1, F.col("length") + 1), " ").alias("passage")))
+    best = F.array_min(F.concat(F.array(window), F.transform(F.transform(parts, _one_line), scored)))
+    return near.select("doc_id", "license", best.alias("best")).filter(F.col("best.cost") <= -threshold) \
+        .groupBy("doc_id", "license").agg(F.min("best").alias("best")) \
+        .select("doc_id", "license", (-F.col("best.cost")).alias("score"), F.col("best.passage").alias("passage"))

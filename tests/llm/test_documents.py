@@ -93,6 +93,15 @@ def test_licences_are_found_despite_small_changes(spark):
     assert found[2, "MIT"] == 1 and 0.8 <= found[4, "MIT"] < 1
 
 
+def test_licences_are_found_within_larger_texts(spark):
+    words = "import os\nvalue = compute(value, other)\n" * 60  # made up
+    cut = licenses.MIT_TEXT.replace(" The above\n", "\n\nThe above\n").replace("THE SOFTWARE IS PROVIDED", "\nTHE SOFTWARE IS PROVIDED")
+    texts = [f"{cut}\n\n{words}", f"{words}{cut}{words}", "We like cats. Licensed under CC BY 4.0. They like us.", words]
+    found = {(r.doc_id, r.license): (r.score, r.passage) for r in licenses.scan_licenses(frame(spark, texts)).collect()}
+    assert set(found) == {(0, "MIT"), (1, "MIT"), (2, "CC-BY-4.0")}
+    assert found[2, "CC-BY-4.0"] == (1.0, "licensed under cc by 4 0") and found[0, "MIT"][0] == found[1, "MIT"][0] == 1.0
+
+
 def test_sources_meet_their_targets(spark):
     rng = np.random.default_rng(5)
     sources = [[None, "", "a", "b"][k] for k in rng.integers(0, 4, 900)]
