@@ -102,6 +102,17 @@ def test_licences_are_found_within_larger_texts(spark):
     assert found[2, "CC-BY-4.0"] == (1.0, "licensed under cc by 4 0") and found[0, "MIT"][0] == found[1, "MIT"][0] == 1.0
 
 
+def test_full_licence_texts_are_found(spark):
+    bsd = licenses.BSD_CONDITIONS + licenses.BSD_NAMES.replace("copyright holder", "University") + licenses.BSD_DISCLAIMER
+    full = {name: text for name, text in licenses.TEMPLATES if name in licenses.FULL_TEXTS}  # the full texts come last
+    texts = ["x = 1\n" * 99 + text + "y = 2\n" * 99 for text in [bsd, *full.values()]]
+    best = {}
+    for r in licenses.scan_licenses(frame(spark, texts)).collect():
+        best[r.doc_id] = max(best.get(r.doc_id, (0, "")), (r.score, r.license))
+    assert [best[i][1] for i in range(len(texts))] == ["BSD-3-Clause", *full]
+    assert all(len(text.split()) > 1000 for text in full.values())
+
+
 def test_sources_meet_their_targets(spark):
     rng = np.random.default_rng(5)
     sources = [[None, "", "a", "b"][k] for k in rng.integers(0, 4, 900)]
