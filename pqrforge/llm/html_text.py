@@ -40,8 +40,10 @@ CLOSED_BY_BLOCK = "p"
 CLOSED_BY_SAME = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "option": {"select"},
                   "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
 
-#: Tags and roles of page furniture, and words in a class or id that name it.
-FURNITURE_TAGS = set("head nav header footer aside form button select dialog menu object embed".split()) | RAW
+#: Elements that are never content, and the other tags, the roles and the words in
+#: a class or id that name page furniture.
+NEVER_CONTENT = set("head nav header footer aside button select dialog menu object embed".split()) | RAW
+FURNITURE_TAGS = {"form"}
 FURNITURE_ROLES = set("navigation banner contentinfo complementary search form dialog alert menu menubar toolbar".split())
 FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation "
@@ -57,6 +59,8 @@ CONTENT_TAGS = set("html body main article".split())
 TEXT_TAGS = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd table caption thead tbody tfoot tr td th "
                 "figure figcaption".split())
 
+#: Their ids name a place in the text, such as "related-work".
+ANCHORED = set("p h1 h2 h3 h4 h5 h6".split())
 
 #: Elements whose subtrees are not worth counting: too small, or never shown.
 NOT_COUNTED = INLINE | {"head"} | RAW
@@ -68,7 +72,8 @@ class Element:
     attributes: str = ""
     parts: list[Element | str] = field(default_factory=list)
     digest: int = 0
-    size: int = 0
+    size: int = 0  #: length of the text, without elements that are never content
+    in_articles: int = 0  #: length of the text within articles and main elements
 
 
 def parse(page: str) -> Element:
@@ -105,35 +110,62 @@ def parse(page: str) -> Element:
             stack.append(element)
     if at < len(page):
         stack[-1].parts.append(page[at:])
+    for e in children_first(root):
+        for p in e.parts:
+            if isinstance(p, str):
+                e.size += len(p.strip())
+            else:
+                e.size += 0 if p.tag in NEVER_CONTENT else p.size
+                e.in_articles += p.in_articles
+        if e.tag in ("article", "main"):
+            e.in_articles = max(e.size, 1)
     return root
 
 
-def digest(element: Element) -> None:
-    """Set the hash and the text length of each subtree, children first."""
+def children_first(element: Element) -> Iterator[Element]:
     order = [element]
     for e in order:
         order.extend(p for p in e.parts if isinstance(p, Element))
-    for e in reversed(order):
+    return reversed(order)
+
+
+def digest(element: Element) -> None:
+    """Set the hash of each subtree."""
+    for e in children_first(element):
         h = xxhash.xxh64(f"{e.tag} {e.attributes}")
         for p in e.parts:
             h.update(p.digest.to_bytes(8, "little", signed=True) if isinstance(p, Element) else " ".join(p.split()))
-            e.size += p.size if isinstance(p, Element) else len(p.strip())
         e.digest = h.intdigest() - (1 << 63)
 
 
-def furniture(element: Element) -> bool:
-    """Whether tag, role, class or id name the element as page furniture."""
+def holds_most(element: Element, root: Element) -> bool:
+    """Whether most of the page's text is in the element; if it has articles, most of theirs."""
+    return 2 * element.size > (root.in_articles or root.size)
+
+
+def furniture(element: Element, root: Element, in_article: bool) -> bool:
+    """Whether tag, role, class or id name the element as page furniture.
+
+    Names are no proof: what holds an article or most of the page's text stays.
+    """
+    if element.tag in NEVER_CONTENT:
+        return element.tag in RAW or 2 * element.in_articles <= root.in_articles
+    if element.tag in CONTENT_TAGS or not (element.attributes or element.tag in FURNITURE_TAGS):
+        return False
+    return named_furniture(element, in_article) and not element.in_articles and not holds_most(element, root)
+
+
+def named_furniture(element: Element, in_article: bool) -> bool:
     if element.tag in FURNITURE_TAGS:
         return True
-    if not element.attributes or element.tag in CONTENT_TAGS:
-        return False
     found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in ATTRIBUTE.finditer(element.attributes)}
     if found.get("role") in FURNITURE_ROLES or found.get("aria-hidden") == "true" \
             or re.search(r"display\s*:\s*none", found.get("style", "")) \
             or re.search(r"(^|\s)hidden(\s|$)", re.sub(ATTRIBUTE, " ", element.attributes)):
         return True
+    text = element.tag in ANCHORED or in_article and (element.tag in TEXT_TAGS or element.tag == "section")
     return any(name in FURNITURE_WORDS or any(w in FURNITURE_WORDS for w in re.split(r"[-_]+", name))
-               for key in ("class", "id") for name in found.get(key, "").split())
+               for key in (("class",) if text else ("class", "id")) for name in found.get(key, "").split())
 
 
 def removable(root: Element) -> Iterator[Element]:
@@ -146,7 +178,7 @@ def removable(root: Element) -> Iterator[Element]:
         for p in e.parts:
             if isinstance(p, Element) and p.tag not in NOT_COUNTED:
                 inside = in_article or p.tag in ("article", "main")
-                if p.tag not in CONTENT_TAGS and not (inside and p.tag in TEXT_TAGS) and 2 * p.size < root.size:
+                if p.tag not in CONTENT_TAGS and not (inside and p.tag in TEXT_TAGS) and not holds_most(p, root):
                     yield p
                 open_.append((p, inside))
 
@@ -161,9 +193,10 @@ def main_text(root: Element, templates: set[int]) -> str:
     anchors: list[Element] = []
     queue = [root]
     for e in queue:
-        inner = [p for p in e.parts if isinstance(p, Element) and id(p) not in doomed and not furniture(p)]
+        inner = [p for p in e.parts if isinstance(p, Element) and id(p) not in doomed and not furniture(p, root, False)]
         anchors += [p for p in inner if p.tag in ("article", "main")]
         queue += [p for p in inner if p.tag not in ("article", "main")]
+    in_article = bool(anchors)
     anchors = anchors or [root]
     stack: list[Element | str | None] = list(reversed(anchors))
     while stack:
@@ -172,7 +205,7 @@ def main_text(root: Element, templates: set[int]) -> str:
             blocks.append([])
         elif isinstance(part, str):
             blocks[-1].append(part)
-        elif id(part) in doomed or furniture(part):
+        elif id(part) in doomed or furniture(part, root, in_article):
             if part.tag not in INLINE:
                 blocks.append([])
         elif part.tag in ("br", "img", "wbr"):

@@ -34,6 +34,17 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert [r.text for r in found] == ["One story\nthat many pages copy word for word"] * 9
 
 
+def test_names_of_furniture_do_not_delete_the_page(spark):
+    story = "<p>The story of this page is told here</p>"
+    bodies = [f"<div class='layout has-sidebar'><article>{story}</article><div class='sidebar'>more</div></div>",
+              f"<form action=/x><nav>a long list of links to all the other pages of this site</nav><div>{story}</div></form>",
+              f"<article>{story}<h2 id='related-work'>Others</h2><section id='search-methods'>How</section><div class=share>no</div></article>",
+              f"<main>{story}</main><aside><article>Teaser</article></aside>"]
+    found = {r.page_id: r.text for r in html_text.extract_text(pages(spark, [("http://h.example/", b) for b in bodies])).collect()}
+    story = "The story of this page is told here"
+    assert found == {0: story, 1: story, 2: f"{story}\nOthers\nHow", 3: story}
+
+
 HEX = "0123456789abcdef" * 3
 TEXTS = [None, "", f'é Token = "{HEX}" and api_key: short', "AKIA" + "Z" * 12 + " AKIASHORT", "token=secret:abcdefghij token=12345678",
          "PASSWORD:\t12345678 password: 12345678", "ghp_" + "a1" * 20, "https://me:hidden@host.example/", HEX + "\n" + HEX]
