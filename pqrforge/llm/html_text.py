@@ -21,8 +21,13 @@ from pyspark.sql import functions as F
 
 from pqrforge.llm.tables import stored
 
-#: A subtree is a template if it occurs on this many different pages of a host.
+#: A subtree is a template if it occurs on this many different pages of a host, and on
+#: this share of them: on a large host, ordinary content recurs now and then as well.
 TEMPLATE_PAGES = 5
+TEMPLATE_SHARE = 0.2
+
+#: Stands for the page itself among its subtrees, to count the different pages of a host.
+WHOLE_PAGE = 0
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)", re.S)
 ATTRIBUTE = re.compile(r"([^\s=/>\"']+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
@@ -168,19 +173,28 @@ def named_furniture(element: Element, in_article: bool) -> bool:
                for key in (("class",) if text else ("class", "id")) for name in found.get(key, "").split())
 
 
-def removable(root: Element) -> Iterator[Element]:
-    """The subtrees that count as a template if other pages of the host have them.
+def removable(root: Element) -> Iterator[tuple[int, Element]]:
+    """(hash, subtree) of what counts as a template if other pages of the host have it.
 
-    Not those with most of the page's text: copies of a page repeat it.
+    Not those with most of the page's text: copies of a page repeat it.  A heading, a
+    paragraph, a list or a table counts together with its neighbours, and their parts
+    don't count alone: "Introduction" and "Yes" stand on many pages that share nothing else.
     """
     open_ = [(root, False)]
     for e, in_article in open_:
-        for p in e.parts:
-            if isinstance(p, Element) and p.tag not in NOT_COUNTED:
-                inside = in_article or p.tag in ("article", "main")
-                if p.tag not in CONTENT_TAGS and not (inside and p.tag in TEXT_TAGS) and not holds_most(p, root):
-                    yield p
-                open_.append((p, inside))
+        inner = [p for p in e.parts if isinstance(p, Element)]
+        for i, p in enumerate(inner):
+            if p.tag in NOT_COUNTED:
+                continue
+            inside = in_article or p.tag in ("article", "main")
+            open_.append((p, inside))
+            if p.tag in CONTENT_TAGS or holds_most(p, root):
+                continue
+            if p.tag not in TEXT_TAGS:
+                yield p.digest, p
+            elif not inside and e.tag not in TEXT_TAGS and len(inner) > 1:
+                around = "".join(f"{n.digest} " for n in inner[max(i - 1, 0):i + 2])
+                yield xxhash.xxh64_intdigest(f"{i == 0} {around}") - (1 << 63), p
 
 
 def main_text(root: Element, templates: set[int]) -> str:
@@ -188,7 +202,7 @@ def main_text(root: Element, templates: set[int]) -> str:
 
     If the page has articles or a main element, only what stands in them.
     """
-    doomed = {id(e) for e in removable(root) if e.digest in templates} if templates else set()
+    doomed = {id(e) for key, e in removable(root) if key in templates} if templates else set()
     blocks: list[list[str]] = [[]]
     anchors: list[Element] = []
     queue = [root]
@@ -234,13 +248,15 @@ def recurring_subtrees(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -
             for page_id, name, html in batch.itertuples(index=False):
                 digest(root := parse(html))
                 text = xxhash.xxh64_intdigest(main_text(root, set())) - (1 << 63)
-                rows += [(page_id, name, d, text) for d in {e.digest for e in removable(root)}]
+                rows += [(page_id, name, d, text) for d in {WHOLE_PAGE, *(key for key, _ in removable(root))}]
             yield pd.DataFrame(rows, columns=["page_id", "host", "subtree", "content"])
 
     found = stored(pages.select("page_id", host().alias("host"), F.coalesce("html", F.lit("")).alias("html"))
                    .mapInPandas(run, "page_id long, host string, subtree long, content long"), "subtrees")
-    templates = found.select("host", "subtree", "content").distinct().groupBy("host", "subtree").count() \
-        .filter(F.col("count") >= template_pages)
+    counts = found.select("host", "subtree", "content").distinct().groupBy("host", "subtree").count()
+    hosts = counts.filter(F.col("subtree") == WHOLE_PAGE).select("host", F.col("count").alias("pages"))
+    templates = counts.filter((F.col("subtree") != WHOLE_PAGE) & (F.col("count") >= template_pages)) \
+        .join(hosts, "host").filter(F.col("count") >= TEMPLATE_SHARE * F.col("pages")).select("host", "subtree")
     return found.join(templates, ["host", "subtree"]).groupBy("page_id") \
         .agg(F.collect_set("subtree").alias("templates"))
 

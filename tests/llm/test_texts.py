@@ -45,6 +45,16 @@ def test_names_of_furniture_do_not_delete_the_page(spark):
     assert found == {0: story, 1: story, 2: f"{story}\nOthers\nHow", 3: story}
 
 
+def test_ordinary_content_of_a_large_host_stays(spark):
+    page = ("<body><div class=q7>Our letters, weekly</div><h2>{head}</h2><p>Story {n} is long enough to be the main part of this page</p>"
+            "<ul><li>{item}</li><li>{n} eggs</li></ul><div>{line}</div></body>")
+    rows = [("http://h.example/", page.format(n=n, head="Introduction" if n % 2 else f"Part {n}", item="Salt" if n % 3 else f"Herb {n}",
+                                              line="Serve warm" if n % 10 == 0 else f"Serve {n}")) for n in range(60)]
+    found = {r.page_id: r.text.split("\n") for r in html_text.extract_text(pages(spark, rows)).collect()}
+    assert found[1] == ["Introduction", "Story 1 is long enough to be the main part of this page", "Salt", "1 eggs", "Serve 1"]
+    assert found[10][-1] == "Serve warm" and all(len(lines) == 5 for lines in found.values())
+
+
 HEX = "0123456789abcdef" * 3
 TEXTS = [None, "", f'é Token = "{HEX}" and api_key: short', "AKIA" + "Z" * 12 + " AKIASHORT", "token=secret:abcdefghij token=12345678",
          "PASSWORD:\t12345678 password: 12345678", "ghp_" + "a1" * 20, "https://me:hidden@host.example/", HEX + "\n" + HEX]
