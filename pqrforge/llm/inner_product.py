@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pqrforge.llm.vectors import BEST, best_table, in_blocks, matrix, ranked, usable
+from pqrforge.llm.vectors import BEST, best_of_each, best_table, in_blocks, matrix, ranked, usable
 
 ROWS_A_BLOCK = 1024
 QUERIES_A_BLOCK = 1024
@@ -84,9 +84,14 @@ def largest(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids
         rows = b.members[np.argsort(ids[b.members])]
         product = queries[a.members] @ vectors[rows].T
         product[query_ids[a.members, None] == ids[None, rows]] = -np.inf
-        order = np.argsort(-product, axis=1, kind="stable")[:, :k]
-        both = np.concatenate([score[a.members], np.take_along_axis(product, order, axis=1)], axis=1)
-        names = np.concatenate([best[a.members], ids[rows][order]], axis=1)
+        cost, own = best_of_each(-product, ids[rows])
+        order = np.argsort(cost, axis=1, kind="stable")[:, :k]
+        both = np.concatenate([score[a.members], -np.take_along_axis(cost, order, axis=1)], axis=1)
+        names = np.concatenate([best[a.members], own[order]], axis=1)
+        # An id with several vectors may be in the list already: its best score counts.
+        order = np.lexsort((-both, names), axis=1)
+        both, names = np.take_along_axis(both, order, axis=1), np.take_along_axis(names, order, axis=1)
+        both[:, 1:][names[:, 1:] == names[:, :-1]] = -np.inf
         keep = np.lexsort((names, -both), axis=1)[:, :k]
         score[a.members] = np.take_along_axis(both, keep, axis=1)
         best[a.members] = np.take_along_axis(names, keep, axis=1)
@@ -114,8 +119,9 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale:
     rounding errors.  ``vectors`` has ``vec_id`` and ``embedding``, ``queries`` has
     ``query_id`` and ``embedding``; a vector with the query's own id is no answer to it.
     Null and empty vectors and those with null or non-finite components take no part,
-    and only vectors of one length are compared.  Returns ``query_id``, ``rank``,
-    ``vec_id`` and ``score``; ties go to the smaller ``vec_id``.
+    and only vectors of one length are compared.  Repeated rows count once, and of an id
+    with several vectors the best one.  Returns ``query_id``, ``rank``, ``vec_id`` and
+    ``score``; ties go to the smaller ``vec_id``.
     """
     rows, asked = in_blocks(_whole_numbers(vectors, "vec_id", scale), _whole_numbers(queries, "query_id", scale),
                             ["dim"], ROWS_A_BLOCK, QUERIES_A_BLOCK)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pqrforge.llm.tables import stored
-from pqrforge.llm.vectors import BEST, best_table, in_blocks, matrix, ranked, usable
+from pqrforge.llm.vectors import BEST, best_of_each, best_table, in_blocks, matrix, ranked, usable
 
 TABLES = 6
 
@@ -83,7 +83,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, tables: int = T
     ``vectors`` has ``vec_id`` and ``embedding``, ``queries`` has ``query_id`` and
     ``embedding``; a vector with the query's own id is no answer to it.  Null, empty and
     zero vectors and those with null or non-finite components take no part, and only
-    vectors of one length are compared.  Returns ``query_id``, ``rank``, ``vec_id`` and
+    vectors of one length are compared.  Repeated rows count once, and of an id with
+    several vectors the nearest one.  Returns ``query_id``, ``rank``, ``vec_id`` and
     ``score``, the exact distance; ties go to the smaller ``vec_id``.
     """
     def clean(df: DataFrame, name: str) -> DataFrame:
@@ -105,9 +106,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, tables: int = T
         for at in range(0, len(q), 64):
             distance = np.sqrt(((q[at:at + 64, None] - x[None]) ** 2).sum(axis=2))
             distance[query_ids[at:at + 64, None] == ids[None]] = np.inf
+            distance, own = best_of_each(distance, ids)
             order = np.argsort(distance, axis=1, kind="stable")[:, :k]
             costs.append(np.take_along_axis(distance, order, axis=1))
-            best.append(ids[order])
+            best.append(own[order])
         return best_table(query_ids, np.concatenate(costs), np.concatenate(best))
 
     group = [*keys, "r", "q"]

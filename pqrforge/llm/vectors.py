@@ -44,6 +44,12 @@ def in_blocks(rows: DataFrame, queries: DataFrame, keys: list[str], rows_a_block
             queries.join(blocks, keys).withColumn("q", one("query_id", "qs")).withColumn("r", every("rs")).drop("rs", "qs"))
 
 
+def best_of_each(costs: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest cost of each id, from a column per vector in the order of its id."""
+    ids, first = np.unique(ids, return_index=True)
+    return np.minimum.reduceat(costs, first, axis=1), ids
+
+
 def best_table(query_ids: np.ndarray, costs: np.ndarray, ids: np.ndarray) -> pa.Table:
     """A row per query with its answers as an array; infinite costs are no answers."""
     valid = np.isfinite(costs)
@@ -53,8 +59,13 @@ def best_table(query_ids: np.ndarray, costs: np.ndarray, ids: np.ndarray) -> pa.
 
 
 def ranked(parts: DataFrame, k: int) -> DataFrame:
-    """(``query_id``, ``rank``, ``vec_id``, ``cost``): the k cheapest answers of all parts."""
+    """(``query_id``, ``rank``, ``vec_id``, ``cost``): the k cheapest answers of all parts.
+
+    An id that several parts found, or that has several vectors, is one answer.
+    """
     merged = parts.groupBy("query_id").agg(F.flatten(F.collect_list("best")).alias("best"))
-    best = F.slice(F.array_sort(F.array_distinct("best")), 1, k)
+    best = F.aggregate(F.array_sort("best"), F.array().cast(BEST), lambda kept, one: F.when(
+        (F.size(kept) < k) & ~F.exists(kept, lambda other: other["vec_id"] == one["vec_id"]),
+        F.concat(kept, F.array(one))).otherwise(kept))
     return merged.select("query_id", F.posexplode(best).alias("at", "one")) \
         .select("query_id", (F.col("at") + 1).alias("rank"), "one.vec_id", "one.cost")

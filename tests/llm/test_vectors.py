@@ -1,6 +1,7 @@
 """Both vector searches against comparing everything."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from pqrforge.llm.inner_product import cover_tree, largest_products
 from pqrforge.llm.neighbours import nearest
@@ -54,6 +55,15 @@ def test_largest_products(spark):
         assert own == [(int(ids[k]), int(score[k])) for k in np.lexsort((ids, -score))[:5]]
 
 
+def test_repeated_vectors_take_no_places(spark):
+    x, _ = data(4, n=200)
+    once = vectors(spark, x.tolist())
+    often = once.unionByName(once.filter("vec_id < 40").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(12)))).drop("copy"))
+    queries = once.filter("vec_id % 20 = 0").withColumnRenamed("vec_id", "query_id")
+    for search in (largest_products, nearest):
+        assert answers(search(often, queries, k=5)) == answers(search(once, queries, k=5))
+
+
 def test_cover_tree_covers():
     x, _ = data(3)
     nodes = [cover_tree(x.astype(float))]
