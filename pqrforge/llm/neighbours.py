@@ -3,7 +3,8 @@
 A pseudo-rotation (random signs and a fast Hadamard transform, three times)
 turns a unit vector; the signed axis nearest to it is its bucket.  Each table has
 its own rotation.  A query looks into the buckets of its nearest axes in every
-table, and all vectors found there are compared exactly.
+table, and all vectors found there are compared exactly.  Where that gives too few
+answers, the query is compared with all vectors.
 """
 
 from __future__ import annotations
@@ -80,6 +81,8 @@ def _in_buckets(vectors: DataFrame, name: str, tables: int, probed: float | None
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, tables: int = TABLES, probed: float = PROBED) -> DataFrame:
     """The ``k`` nearest vectors found for each query, by Euclidean distance.
 
+    A query has fewer answers only if there are fewer other vectors.
+
     ``vectors`` has ``vec_id`` and ``embedding``, ``queries`` has ``query_id`` and
     ``embedding``; a vector with the query's own id is no answer to it.  Null, empty and
     zero vectors and those with null or non-finite components take no part, and only
@@ -91,10 +94,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, tables: int = T
         return df.filter(usable("embedding", allow_zero=False)).select(
             F.col(name).cast("long").alias(name), F.size("embedding").alias("dim"), F.col("embedding").alias("vector"))
 
-    rows = stored(_in_buckets(clean(vectors, "vec_id"), "vec_id", tables, None), "vector-buckets")
-    asked = stored(_in_buckets(clean(queries, "query_id"), "query_id", tables, probed), "query-buckets")
-    keys = ["dim", "part", "bucket"]
-    rows, asked = in_blocks(rows, asked, keys, ROWS_A_BLOCK, QUERIES_A_BLOCK)
+    vectors, queries = clean(vectors, "vec_id"), clean(queries, "query_id")
 
     def compare(found: pa.Table, queries: pa.Table) -> pa.Table:
         if not len(found) or not len(queries):
@@ -112,6 +112,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, tables: int = T
             best.append(own[order])
         return best_table(query_ids, np.concatenate(costs), np.concatenate(best))
 
-    group = [*keys, "r", "q"]
-    parts = rows.groupBy(*group).cogroup(asked.groupBy(*group)).applyInArrow(compare, f"query_id long, best {BEST}")
-    return ranked(parts, k).withColumnRenamed("cost", "score")
+    def search(rows: DataFrame, asked: DataFrame, keys: list[str]) -> DataFrame:
+        rows, asked = in_blocks(rows, asked, keys, ROWS_A_BLOCK, QUERIES_A_BLOCK)
+        group = [*keys, "r", "q"]
+        parts = rows.groupBy(*group).cogroup(asked.groupBy(*group)).applyInArrow(compare, f"query_id long, best {BEST}")
+        return ranked(parts, k).withColumnRenamed("cost", "score")
+
+    found = stored(search(stored(_in_buckets(vectors, "vec_id", tables, None), "vector-buckets"),
+                          stored(_in_buckets(queries, "query_id", tables, probed), "query-buckets"),
+                          ["dim", "part", "bucket"]), "neighbours")
+    full = found.filter(F.col("rank") == k).select("query_id")
+    short = stored(queries.join(full, "query_id", "left_anti"), "short-queries")
+    if short.isEmpty():
+        return found
+    return found.join(full, "query_id", "left_semi").unionByName(search(vectors, short, ["dim"]))

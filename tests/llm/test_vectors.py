@@ -55,6 +55,16 @@ def test_largest_products(spark):
         assert own == [(int(ids[k]), int(score[k])) for k in np.lexsort((ids, -score))[:5]]
 
 
+def test_every_query_gets_its_neighbours(spark):
+    rng = np.random.default_rng(5)
+    cluster = 5 * np.eye(24)[0] + 0.01 * rng.normal(size=(60, 24))
+    far = rng.normal(size=(30, 24))
+    queries = vectors(spark, far.tolist()).select((F.col("vec_id") + 1000).alias("query_id"), "embedding")
+    for n in (60, 7):
+        found = answers(nearest(vectors(spark, cluster[:n].tolist()), queries, k=10))
+        assert len(found) == 30 and all(len(own) == min(n, 10) for own in found.values())
+
+
 def test_repeated_vectors_take_no_places(spark):
     x, _ = data(4, n=200)
     once = vectors(spark, x.tolist())
