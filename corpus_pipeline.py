@@ -15,6 +15,11 @@ from pqrforge.llm.queries import GOOD_SCORE, held_out
 from pqrforge.llm.tables import read, stored
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``_key`` that is never null and tells texts with one id apart."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = read(spark, tables_dir, "labels").filter(~held_out())
@@ -25,8 +30,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    kept = simhash.near_copies(docs, shingle_words=4, max_bits=4).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = keyed(docs)
+    groups = simhash.near_copies(rows.select(F.col("_key").alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    kept = groups.select(F.col("doc_id").alias("_key"), "component_id").join(rows.select("_key", "doc_id").distinct(), "_key") \
+        .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key")).alias("first")).select("first._key")
+    return rows.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def black_out_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,8 +44,10 @@ def black_out_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or drop documents so that each source has its share of the words."""
-    copies = mixing.mix(docs).filter("copies > 0").select("doc_id", F.expr("sequence(1, copies)").alias("_copy"))
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode("_copy")).select(*docs.columns)
+    rows = keyed(docs)
+    copies = mixing.mix(rows.withColumn("doc_id", F.col("_key"))).filter("copies > 0") \
+        .select(F.col("doc_id").alias("_key"), F.expr("sequence(1, copies)").alias("_copy"))
+    return rows.join(copies, "_key").withColumn("_copy", F.explode("_copy")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

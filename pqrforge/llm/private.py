@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pqrforge.llm.tables import let, stored
+from pqrforge.llm.tables import join_rows, let, stored
 
 MALE_TITLES = "Mr|Sir|Herr|Monsieur|Señor|Sr|Don|Господин|Г-н"
 FEMALE_TITLES = "Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Señora|Sra|Doña|Госпожа|Г-жа"
@@ -156,6 +156,6 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
     rebuilt = F.concat_ws("", F.flatten(F.zip_with(
         F.split("text", pattern, -1), "mentions",
         lambda gap, m: F.array(gap, F.coalesce(F.element_at("new", m), F.lit(""))))))
-    changed = affected.join(by_doc, ["doc_id", "row"]).select(
+    changed = join_rows(affected, by_doc, ["doc_id", "row"]).select(
         "doc_id", rebuilt.alias("text"), F.size("mentions").cast("long").alias("n_replaced"))
     return docs.filter(~has).withColumn("n_replaced", F.lit(0).cast("long")).unionByName(changed)

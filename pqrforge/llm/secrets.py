@@ -16,7 +16,7 @@ from re import _parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pqrforge.llm.tables import let, stored
+from pqrforge.llm.tables import join_rows, let, stored
 
 
 @dataclass(frozen=True)
@@ -155,12 +155,12 @@ def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     if indexed:
         trigrams = sorted({t for _, r in indexed for s in trigram_query(r.pattern) for t in s})
         index = stored(trigram_index(docs, trigrams), "trigram-index")
-        likely = docs.select(*_row_key(), "text").join(
-            stored(candidates(index, [r for _, r in indexed]), "candidates"), ["doc_id", "text_hash"])
+        likely = join_rows(docs.select(*_row_key(), "text"), stored(candidates(index, [r for _, r in indexed]), "candidates"),
+                           ["doc_id", "text_hash"])
         verified = likely.select("doc_id", "text_hash", F.concat(
             none, *[_found(r, i, F.array_contains("kinds", r.kind)) for i, r in indexed]).alias("verified")) \
             .filter("size(verified) > 0").dropDuplicates(["doc_id", "text_hash"])
-        out = out.join(verified, ["doc_id", "text_hash"], "left")
+        out = join_rows(out, verified, ["doc_id", "text_hash"], "left")
     else:
         out = out.withColumn("verified", none)
     return out.select("doc_id", "text_hash", F.array_sort(
@@ -183,7 +183,7 @@ def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str = "[remov
 
     clean = F.aggregate("_spans", begin, step, lambda acc: F.concat(
         acc["text"], F.substring("text", acc["at"] + 1, F.length("text"))))
-    joined = docs.withColumn("_text_hash", F.xxhash64("text")).join(found, ["doc_id", "_text_hash"], "left")
+    joined = join_rows(docs.withColumn("_text_hash", F.xxhash64("text")), found, ["doc_id", "_text_hash"], "left")
     out = joined.withColumn("text", F.when(F.col("_spans").isNotNull(), clean).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.length("text")).otherwise(F.col("n_chars")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_rows(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join by ``keys`` of which a null equals a null; the keys of ``left`` stay."""
+    right = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
+    same = [F.col(key).eqNullSafe(F.col(f"_right_{key}")) for key in keys]
+    return left.join(right, reduce(Column.__and__, same), how).drop(*[f"_right_{key}" for key in keys])
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once.
 

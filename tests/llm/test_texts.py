@@ -92,6 +92,14 @@ def test_redaction_leaves_everything_else(spark):
     assert rows[8].text == "[removed]\n[removed]" and rows[0].text is None and rows[2].spans == "a"
 
 
+def test_rows_without_an_id_or_with_a_repeated_one(spark):
+    rows = [(None, "Write to ann@mail.example.com"), (None, "AKIA" + "Z" * 12), (1, "AKIA" + "Y" * 12), (1, "Ask bo@mail.example.com"), (1, "no")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.n_replaced for r in private.replace_private(table, "k").collect()) == [0, 0, 0, 1, 1]
+    assert sorted(len(r.spans) for r in secrets.secret_spans(table).collect()) == [0, 0, 0, 1, 1]
+    assert sorted(r.text for r in secrets.redact(table).collect()) == sorted(["[removed]"] * 2 + [t for _, t in rows if "AKIA" not in t])
+
+
 PEOPLE = [None, "", "Write to Ann.Lee7@mail.example.com or ann.lee7@mail.example.com.", "Call +1 (017) 555-7713 or (017) 555-7713 now",
           "Mr. John Smith met Mrs. Jane Smith; Mr John Smith left", "Г-жа Анна Петрова и Господин Иванов", "From 10.1.2.3, card 4952935900253052",
           "version 1.2.3 of 2024", "Call (017) 555-7713"]
