@@ -17,12 +17,25 @@ from pqrforge.llm.tables import join_rows, let, stored
 MALE_TITLES = "Mr|Sir|Herr|Monsieur|Señor|Sr|Don|Господин|Г-н"
 FEMALE_TITLES = "Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Señora|Sra|Doña|Госпожа|Г-жа"
 
+#: Phone numbers: with a country code in any grouping; then as written within countries.
+PHONES = (
+    r"(?<!\+)\+[1-9](?:[ ./-]{0,2}\(?\d\)?){7,16}",
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3}[ .-]\d{4}",
+    r"0\d(?:[ .-]\d{2}){4}",  # France: 06 12 34 56 78
+    r"(?:\(0\d{1,4}\)|0\d{1,4})(?: ?[/-] ?| )(?:\d{6,8}|\d{3,4}[ -]\d{3,5})",  # Germany, Britain: 030 12345678, 020 7946 0958
+    r"[6-9]\d{2} (?:\d{3} (?!000)\d{3}|\d{2} \d{2} \d{2})",  # Spain: 612 345 678
+    r"8 ?\(?\d{3}\)?[ -]\d{3}[ -]\d{2}[ -]\d{2}",  # Russia: 8 (912) 345-67-89
+)
+
+#: The country code of an international number.
+COUNTRY = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 #: Each kind of personal data and the expression that finds it; earlier kinds win.
 KINDS = (
     ("email", r"[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"),
     ("ip", r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)"),
     ("card", r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"),
-    ("phone", r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3}[ .-]\d{4}(?![\w-])"),
+    ("phone", rf"(?<![\w.])(?:{'|'.join(PHONES)})(?![\w-])"),
     ("national_id", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
     ("name", rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+){{0,2}}"),
 )
@@ -53,7 +66,7 @@ def _identity(entity: Column, kind: Column) -> Column:
     """What mentions of one entity have in common: lower case, or bare digits without a country code."""
     return F.when(kind == "email", F.lower(entity)).when(kind == "ip", entity) \
         .when(kind == "name", F.regexp_replace(entity, r"^([^ .]+)\.", "$1")) \
-        .otherwise(F.regexp_replace(entity, r"^\+\d+|\D", ""))
+        .otherwise(F.regexp_replace(entity, rf"{COUNTRY}|\D", ""))
 
 
 def _numbers(identity: Column, kind: Column, attempt: int, key: str) -> Column:
@@ -124,8 +137,8 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 def _in_format(mention: Column, kind: Column, surrogate: Column) -> Column:
     """The surrogate written as the mention is: its signs, its upper case."""
-    country = F.regexp_extract(mention, r"^(?:\+\d+)?", 0)
-    filled = F.aggregate(_chars(F.regexp_replace(mention, r"^\+\d+", "")), F.struct(F.lit(1).alias("i"), F.lit("").alias("out")), lambda acc, c: F.when(
+    country = F.regexp_extract(mention, COUNTRY, 0)
+    filled = F.aggregate(_chars(F.regexp_replace(mention, COUNTRY, "")), F.struct(F.lit(1).alias("i"), F.lit("").alias("out")), lambda acc, c: F.when(
         c.rlike("[0-9]"), F.struct((acc["i"] + 1).alias("i"), F.concat(acc["out"], F.substring(surrogate, acc["i"], F.lit(1))).alias("out")))
         .otherwise(F.struct(acc["i"].alias("i"), F.concat(acc["out"], c).alias("out"))), lambda acc: F.concat(country, acc["out"]))
     cased = F.concat_ws("", F.zip_with(_chars(mention), _chars(surrogate),

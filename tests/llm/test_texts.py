@@ -118,6 +118,18 @@ def test_surrogates_keep_format_and_identity(spark):
     assert re.fullmatch(r"From \d+\.\d+\.\d+\.\d+, card \d{16}", rows[6].text) and rows[7].text == PEOPLE[7]
 
 
+def test_phone_numbers_of_many_countries(spark):
+    numbers = ["+33 6 12 34 56 78", "+49 30 12345678", "+34 612 345 678", "+44 20 7946 0958", "+44 (0)20 7946 0958", "+4930123456", "+7 912 345-67-89",
+               "06 12 34 56 78", "030 12345678", "0171/1234567", "612 345 678", "020 7946 0958", "8 (912) 345-67-89", "(017) 555-7713"]
+    found = {r.doc_id: r for r in private.replace_private(docs(spark, [f"Call {n}, please" for n in numbers]), "k").collect()}
+    for i, number in enumerate(numbers):
+        new = found[i].text.removeprefix("Call ").removesuffix(", please")
+        assert found[i].n_replaced == 1 and new != number and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", number), number
+        assert not number.startswith("+") or new[:2] == number[:2]
+    plain = ["In 2024 we sold 700 000 000 of 1,234,567", "on 2024-01-02 at 10 20 30", "+5 to 10"]
+    assert [r.n_replaced for r in private.replace_private(docs(spark, plain), "k").collect()] == [0, 0, 0]
+
+
 def test_surrogates_are_distinct(spark):
     people = spark.range(3000).selectExpr("'national_id' kind", "lpad(id * 3, 5, '0') identity")
     rows = private.surrogates(people, "key").collect()
