@@ -5,10 +5,13 @@ Each function takes the session and the folder and covers the whole table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pqrforge.llm import html_text, inner_product, licenses, mixing, neighbours, packing, private, quality, secrets, simhash
+from pqrforge.llm import (filter_audit, html_text, inner_product, licenses, mixing, neighbours, packing, private, quality, secrets,
+                          sharding, simhash, vector_codes)
 from pqrforge.llm.tables import read
 
 #: A text counts as good from this score on.
@@ -88,3 +91,23 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of all sources takes from each document."""
     mixed = mixing.mix(read(spark, tables_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def audit_filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each filter removes in each language, in every order of the filters."""
+    return filter_audit.audit_filters(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of each document in eight shards of nearly equal bytes."""
+    return sharding.shard(read(spark, tables_dir, "documents"), shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's code of four bytes with its error, and a checksum of the codebooks."""
+    coded, books = vector_codes.compress(read(spark, tables_dir, "embeddings"))
+    digits = F.array_join(F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "")
+    return vector_codes.group_errors(coded).select(
+        "vec_id", digits.alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()).alias("codebooks_sha256"))
