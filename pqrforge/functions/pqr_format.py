@@ -34,8 +34,8 @@ def round_half_even_exact(x: Column, digits: int) -> Column:
     return F.rint(nudged) / F.lit(m)
 
 
-def _missing(width: int, left: bool = False) -> Column:
-    return F.lit(("nan".ljust(width) if left else "nan".rjust(width)))
+def _missing(width: int) -> Column:
+    return F.lit("nan".rjust(width))
 
 
 def fixed(x: Column, width: int, digits: int) -> Column:
@@ -49,8 +49,8 @@ def integer(x: Column, width: int) -> Column:
 
 
 def text(x: Column, width: int, left: bool) -> Column:
-    fmt = f"%-{width}s" if left else f"%{width}s"
-    return F.when(x.isNull(), _missing(width, left)).otherwise(F.format_string(fmt, x))
+    """``x`` padded to ``width``; NULL prints as blanks, like an empty text."""
+    return F.format_string(f"%-{width}s" if left else f"%{width}s", F.coalesce(x, F.lit("")))
 
 
 def pqr_line(atom_id: Column, atom_name: Column, residue_name: Column, chain_id: Column,

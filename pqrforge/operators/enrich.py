@@ -27,7 +27,7 @@ def requests_with(current: DataFrame, topology: bool = False, ff: bool = False)
         rows = rows.filter(F.col("topology_id").isNotNull())
     if ff:
         rows = rows.filter(F.col("ff_id").isNotNull())
-    return rows.select("structure_id", "topology_id", "ff_id")
+    return rows.select("structure_id", "topology_id", "ff_id", *[c for c in ("_salts",) if c in rows.columns])
 
 
 #: Structures per salt: a topology shared by more structures is split over
@@ -37,6 +37,8 @@ STRUCTURES_PER_SALT = 2000
 
 def topology_salts(req: DataFrame, structures_per_salt: int) -> DataFrame:
     """(topology_id, _salts): how many parts the structures of each topology form."""
+    if "_salts" in req.columns:
+        return req.select("topology_id", "_salts").distinct()
     return req.filter(F.col("topology_id").isNotNull()).groupBy("topology_id").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(structures_per_salt)).cast("int").alias("_salts"))
 
@@ -58,7 +60,8 @@ def with_request(atoms: DataFrame, current: DataFrame) -> DataFrame:
     if "_salt" in atoms.columns:
         return atoms
     req = requests_with(current)
-    req = req.join(topology_salts(req, STRUCTURES_PER_SALT), "topology_id", "left")
+    if "_salts" not in req.columns:
+        req = req.join(topology_salts(req, STRUCTURES_PER_SALT), "topology_id", "left")
     return atoms.join(req.select("structure_id", "topology_id", "ff_id", _salt().alias("_salt")), "structure_id")
 
 
@@ -235,31 +238,44 @@ PQR_COLUMNS = ["structure_id", "out_idx", "records", "atom_id", "atom_name", "re
                "chain_id", "residue_number", "x", "y", "z", "charge", "radius"]
 
 
-def convert(atoms: DataFrame, top_atoms: DataFrame, force_field: DataFrame, current: DataFrame,
-            excluded: DataFrame | None = None) -> DataFrame:
-    """The PQR table: every kept atom of every convertible structure.
+def convertible_requests(current: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
+    """Requests with a topology and a radius table, but for the structures in ``excluded``.
 
-    ``excluded`` lists structure_id values to leave out (structures with
-    input issues).  Core and ligand rows get charge, radius and chain, and
-    ``out_idx`` fixes the output order: core first, ligands by residue
-    number as text, then atom_idx, then the matched radius-table line.
+    They carry the number of salts of their topology, so that the lookups need not count again.
     """
     req = requests_with(current, topology=True, ff=True)
     if excluded is not None:
         req = req.join(excluded.select("structure_id"), "structure_id", "left_anti")
-    mine = with_request(atoms, req)
+    return req.join(topology_salts(req, STRUCTURES_PER_SALT), "topology_id")
+
 
+def charged_rows(atoms: DataFrame, top_atoms: DataFrame, force_field: DataFrame, req: DataFrame,
+                 templates: DataFrame) -> DataFrame:
+    """Every kept atom of the structures in ``req`` with charge and radius, in no order."""
+    mine = with_request(atoms, req)
     charged_core = core_charges(mine, top_atoms, req)
     typed = core_atom_types(charged_core, top_atoms, req)
     core = core_radii(typed, force_field, req).withColumn("tpl_idx", F.lit(None).cast("bigint"))
 
-    templates = charge_templates(top_atoms)
     lig_charged = ligand_charges(mine, templates, req)
     lig = ligand_radii(lig_charged, force_field, req)
 
     cols = ["structure_id", "atom_idx", "records", "atom_id", "atom_name", "residue_name",
             "residue_number", "x", "y", "z", "charge", "radius", "ff_line_no", "tpl_idx"]
-    rows = core.select(*cols).unionByName(lig.select(*cols))
-    rows = rows.withColumn("chain_id", st.chain_of(F.col("residue_name")))
-    ordered = st.output_order(rows, tie_cols=("ff_line_no", "tpl_idx"))
-    return ordered.select(*PQR_COLUMNS)
+    return core.select(*cols).unionByName(lig.select(*cols))
+
+
+def in_output_order(rows: DataFrame) -> DataFrame:
+    """The PQR table from ``charged_rows``.
+
+    ``out_idx`` fixes the output order: core first, ligands by residue number as
+    text, then atom_idx, then the matched radius-table line.  The rows are read
+    twice, once to count and once to number them: store them before.
+    """
+    chained = rows.withColumn("chain_id", st.chain_of(F.col("residue_name")))
+    return st.output_order(chained, tie_cols=("ff_line_no", "tpl_idx")).select(*PQR_COLUMNS)
+
+
+def convert(atoms: DataFrame, top_atoms: DataFrame, force_field: DataFrame, current: DataFrame) -> DataFrame:
+    """The PQR table: every kept atom of every requested structure."""
+    return in_output_order(charged_rows(atoms, top_atoms, force_field, convertible_requests(current), charge_templates(top_atoms)))

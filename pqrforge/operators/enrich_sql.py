@@ -182,10 +182,10 @@ def _num(expr: str, fmt: str, width: int) -> str:
 _LINE = " || ".join([
     "'ATOM  '",
     f"CASE WHEN atom_id IS NULL THEN '{'nan'.rjust(5)}' ELSE printf('%5d', atom_id) END", "' '",
-    "printf('%-4s', coalesce(atom_name, 'nan'))", "' '",
-    "printf('%-3s', coalesce(residue_name, 'nan'))", "' '",
-    "printf('%1s', coalesce(chain_id, 'nan'))", "' '",
-    "printf('%5s', coalesce(residue_number, 'nan'))", "' '",
+    "printf('%-4s', coalesce(atom_name, ''))", "' '",
+    "printf('%-3s', coalesce(residue_name, ''))", "' '",
+    "printf('%1s', coalesce(chain_id, ''))", "' '",
+    "printf('%5s', coalesce(residue_number, ''))", "' '",
     _num("x", "%8.3f", 8), _num("y", "%8.3f", 8), _num("z", "%8.3f", 8), "' '",
     _num("charge", "%7.4f", 7), "' '", _num("radius", "%6.4f", 6)])
 

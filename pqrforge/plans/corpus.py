@@ -8,6 +8,8 @@ folder and swaps in the stored copies, cutting lineage for multi-step jobs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pqrforge.operators import enrich, forcefield, manifest, quality, structure, topology
@@ -48,7 +50,16 @@ class Corpus:
             df = getattr(self, name)
             target = f"{path.rstrip('/')}/{name}"
             write_parquet(df, target)
-            self._stored[name] = self.spark.read.parquet(target)
+            self._stored[name] = self.spark.read.schema(df.schema).parquet(target)
+
+    def materialize_together(self, path: str, *chains: tuple[str, ...]) -> None:
+        """``materialize`` several chains of tables side by side.
+
+        The tables of a chain build on each other, the chains don't; small jobs then
+        run while a large one has cores to spare.
+        """
+        with ThreadPoolExecutor(len(chains)) as pool:
+            list(pool.map(lambda names: self.materialize(path, *names), chains))
 
     # raw inputs ------------------------------------------------------------
     @property
@@ -153,13 +164,21 @@ class Corpus:
         return self._get("issues", lambda: quality.input_issue_report(
             self.pdb_issues, self.topology_issues, self.alignment_issues, self.request_issues))
 
+    @property
+    def convertible(self) -> DataFrame:
+        """The current requests without issues."""
+        return self._get("convertible", lambda: enrich.convertible_requests(
+            self.current, quality.blocked_structures(self.issues, self.current)))
+
+    @property
+    def charged(self) -> DataFrame:
+        """The atoms of convertible structures with charge and radius."""
+        return self._get("charged", lambda: enrich.charged_rows(
+            self.atoms, self.top_atoms, self.force_field, self.convertible, self.templates))
+
     @property
     def pqr(self) -> DataFrame:
-        def build():
-            blocked = quality.blocked_structures(self.issues, self.current)
-            return enrich.convert(self.atoms, self.top_atoms, self.force_field, self.current,
-                                  excluded=blocked)
-        return self._get("pqr", build)
+        return self._get("pqr", lambda: enrich.in_output_order(self.charged))
 
     def atom_rows(self) -> DataFrame:
         """The atoms table in its published shape (no line_no or received_at)."""
@@ -169,6 +188,3 @@ class Corpus:
 def first_issue(issues: DataFrame) -> bool:
     """True when at least one issue row exists (reads one row at most)."""
     return len(issues.limit(1).collect()) > 0
-
-
-

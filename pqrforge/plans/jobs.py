@@ -30,14 +30,11 @@ DEFAULT_RERUN_SINCE = "2026-03-14 00:00:00"
 #: Literal removed from run labels when ``remove_literal`` is run without one.
 DEFAULT_LITERAL = "(draft)"
 
-#: The current-request table: the current request per structure.
-CURRENT_REQUESTS = T.StructType([
+#: The request table: every request that was merged, each once.
+SEEN_REQUESTS = T.StructType([
     T.StructField("structure_id", T.StringType()), T.StructField("request_id", T.LongType()),
     T.StructField("topology_id", T.StringType()), T.StructField("ff_id", T.StringType()),
-    T.StructField("submitted_at", T.TimestampType()),
-    T.StructField("n_requests", T.LongType())])
-#: The requests that the current ones were chosen from, each once.
-SEEN_REQUESTS = T.StructType(CURRENT_REQUESTS.fields[:-1])
+    T.StructField("submitted_at", T.TimestampType())])
 #: The request history: every request with the span in which it was current.
 REQUEST_HISTORY = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("structure_id", T.StringType()),
@@ -183,23 +180,19 @@ def delivery_line_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_manifest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert every request into the current-request table and return it."""
     c = Corpus(spark, tables_dir)
-    path = f"{_out(spark, out_dir, 'requests')}/current_requests"
+    path = f"{_out(spark, out_dir, 'requests')}/requests"
     merge_requests(spark, path, c.manifest)
-    return read_groups(spark, path, "structure_id", CURRENT_REQUESTS).select(
-        "structure_id", "request_id", "topology_id", "ff_id", "submitted_at", "n_requests")
+    return read_current_requests(spark, path)
 
 
 def merge_requests(spark: SparkSession, path: str, new_requests: DataFrame) -> None:
-    """Fold new request rows into the current-request table at ``path``.
+    """Add new requests to the request table at ``path``, which holds each distinct one once."""
+    _add_rows(spark, path, new_requests, SEEN_REQUESTS)
 
-    The distinct requests seen so far are kept beside it, so a structure's current
-    request and its number of requests stay exact across merges.
-    """
-    seen = f"{path}_seen"
-    _add_rows(spark, seen, new_requests, SEEN_REQUESTS)
-    touched = read_groups(spark, seen, "structure_id", SEEN_REQUESTS) \
-        .join(new_requests.select("structure_id").distinct(), "structure_id", "left_semi")
-    replace_groups(spark, path, manifest.current_manifest(touched), "structure_id")
+
+def read_current_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Each structure's current request and number of requests, exact across merges."""
+    return manifest.current_manifest(read_groups(spark, path, "structure_id", SEEN_REQUESTS))
 
 
 def _add_rows(spark: SparkSession, path: str, rows: DataFrame, schema: T.StructType) -> None:
@@ -465,8 +458,7 @@ def input_issue_report(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def store_shared_inputs(c: Corpus, out: str) -> None:
     """Write the tables that checks and conversion both read, and use the copies."""
-    c.materialize(f"{out}/tables", "atoms", "sections", "top_atoms", "force_field", "current",
-                  "templates")
+    c.materialize_together(f"{out}/tables", ("atoms",), ("sections", "top_atoms", "templates"), ("force_field",), ("current",))
 
 
 # ----------------------------------------------------------------------------
@@ -497,8 +489,8 @@ def convert_inputs(spark: SparkSession, c: Corpus, out: str, on_error: str = "dr
     c.materialize(out, "issues")
     if on_error == "fail" and first_issue(c.issues):
         raise ValueError(f"input issues found; see {out}/issues")
-    write_parquet(c.pqr, f"{out}/pqr")
-    c._stored["pqr"] = spark.read.schema(schemas.PQR).parquet(f"{out}/pqr")
+    c.materialize(f"{out}/tables", "convertible", "charged")
+    c.materialize(out, "pqr")
     if export_files:
         export.write_text_files(export.pqr_text(c.pqr), f"{out}/pqr_files")
 

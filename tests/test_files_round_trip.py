@@ -3,6 +3,7 @@
 import os
 
 import frames
+from pqrforge import schemas
 from pqrforge.operators import export
 from pqrforge.plans import jobs
 from pqrforge.session import work_dir
@@ -37,3 +38,11 @@ def test_shifted_layout(spark):
     f = atom_fields(F.col("line"), "shifted")
     r = df.select(f["x"].alias("x"), f["y"].alias("y")).first()
     assert (r.x, r.y) == (1.5001, 2.25)
+
+
+def test_missing_texts_come_back_as_null(spark):
+    row = ("s", 1, "ATOM", 7, None, "COR", "A", None, 1.0, 2.0, 3.0, None, 1.5)
+    pqr = spark.createDataFrame([row, ("s", 2, "ATOM", None, "nan", "APT", "B", "12A", -1.0, 0.5, 0.0, 0.25, None)], schemas.PQR)
+    lines = export.pqr_text(pqr)
+    assert lines.orderBy("line_no").first().line == "ATOM      7      COR A          1.000   2.000   3.000     nan 1.5000"
+    assert sorted(export.parse_pqr(lines).collect()) == sorted(pqr.collect())

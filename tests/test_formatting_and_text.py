@@ -44,7 +44,7 @@ def test_pqr_line_layout(spark):
     got = df.select(pqr_format.pqr_line(*[F.col(c) for c in df.columns]).alias("l")).collect()
     want = pqr_format.PQR_LINE_FORMAT % row
     assert got[0].l == want and len(want) == 68
-    assert got[1].l == "ATOM  123456 nan  APT B    10    1.000   2.000   3.000     nan    nan"
+    assert got[1].l == "ATOM  123456      APT B    10    1.000   2.000   3.000     nan    nan"
 
 
 TIDY = {"--a b__c!!": "a_b_c", "run 7": "run_7", "é1é2é": "1_2", "!?": "", "": "", "Keep-Case": "Keep_Case", None: None,

@@ -43,7 +43,7 @@ def test_request_tables_merge_in_batches(spark):
     jobs.merge_requests(spark, cur, part2)
     jobs.merge_requests(spark, cur, part1)
     jobs.merge_requests(spark, cur, part1)
-    got = sorted((r.structure_id, r.request_id, r.n_requests) for r in read_groups(spark, cur, "structure_id", jobs.CURRENT_REQUESTS).collect())
+    got = sorted((r.structure_id, r.request_id, r.n_requests) for r in jobs.read_current_requests(spark, cur).collect())
     assert got == [("s1", 2, 3), ("s2", 3, 1)]
 
     hist_batches = f"{work_dir(spark, 'test-hist')}/history"
