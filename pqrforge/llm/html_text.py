@@ -9,8 +9,10 @@ names them as page furniture go as well, which covers hosts with few pages.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from html import unescape
 
 import pandas as pd
@@ -19,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pqrforge.llm.tables import stored
+from pqrforge.llm.tables import join_rows, stored
 
 #: A subtree is a template if it occurs on this many different pages of a host, and on
 #: this share of them: on a large host, ordinary content recurs now and then as well.
@@ -29,7 +31,8 @@ TEMPLATE_SHARE = 0.2
 #: Stands for the page itself among its subtrees, to count the different pages of a host.
 WHOLE_PAGE = 0
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)", re.S)
+#: As browsers read tags, a quote opens a value only after an equals sign.
+TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*)(?:>|$)", re.S)
 ATTRIBUTE = re.compile(r"([^\s=/>\"']+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
 
 #: Elements without content, and elements whose content is not markup.
@@ -44,6 +47,7 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 CLOSED_BY_BLOCK = "p"
 CLOSED_BY_SAME = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "option": {"select"},
                   "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
+CLOSES = {"td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 
 #: Elements that are never content, and the other tags, the roles and the words in
 #: a class or id that name page furniture.
@@ -53,11 +57,20 @@ FURNITURE_ROLES = set("navigation banner contentinfo complementary search form d
 FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation "
     "menu breadcrumb breadcrumbs sidebar footer masthead cookie cookies consent notice notices alert popup modal "
-    "newsletter subscribe subscription signup login search share sharing social related recommended comment comments "
-    "disqus respond replies widget toolbar pagination pager hidden".split())
+    "newsletter subscribe subscription signup login search share sharing social related recommended "
+    "widget toolbar pagination pager hidden".split())
+
+#: Classes and ids of reader comments, whatever element holds them and however long they are.
+COMMENTS = re.compile(r"(comments?|commentlist|disqus|respond|repl(y|ies))"
+                      r"([-_](list|body|area|section|thread|form|wrap(per)?|container|content|text|meta|author|item|box|block|\d+))*")
+
+#: Articles and main elements are the page's own content if they hold this share of its text.
+#: A teaser beside a story that stands in other elements is not.
+ARTICLE_SHARE = 0.3
 
 #: Elements that hold a page's own content; furniture words don't condemn them.
 CONTENT_TAGS = set("html body main article".split())
+WHOLE_PAGE_TAGS = set("html body main".split())
 
 #: Paragraphs, lists and tables: inside an article, a text that other pages share
 #: is still a part of the article.
@@ -79,52 +92,95 @@ class Element:
     digest: int = 0
     size: int = 0  #: length of the text, without elements that are never content
     in_articles: int = 0  #: length of the text within articles and main elements
+    plain: int = 0  #: length of the text that no name marks as page furniture
+    comments: bool = False  #: whether it holds reader comments
+
+    @cached_property
+    def named(self) -> dict[str, str]:
+        """The attributes by name, in lower case."""
+        return {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in ATTRIBUTE.finditer(self.attributes)}
+
+    def names(self, with_id: bool) -> list[str]:
+        """The classes and, if wanted, the ids."""
+        return [name for key in (("class", "id") if with_id else ("class",)) for name in self.named.get(key, "").split()]
+
+
+class OpenElements:
+    """The elements that are still open, and at which depths each tag stands."""
+
+    def __init__(self, root: Element):
+        self.stack, self.depths = [root], defaultdict(list)
+
+    def push(self, element: Element) -> None:
+        self.depths[element.tag].append(len(self.stack))
+        self.stack.append(element)
+
+    def innermost(self, tags: Iterable[str]) -> int:
+        """The greatest depth at which one of the tags stands; 0 if none does."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=0)
+
+    def close(self, depth: int) -> None:
+        """Close the element at ``depth`` and all within it."""
+        while len(self.stack) > depth:
+            self.depths[self.stack.pop().tag].pop()
 
 
 def parse(page: str) -> Element:
     """The element tree of a page; forgives unclosed and misplaced tags."""
     root = Element("#root")
-    stack, at = [root], 0
+    open_, at = OpenElements(root), 0
     for m in iter(lambda: TOKEN.search(page, at), None):
         if m.start() > at:
-            stack[-1].parts.append(page[at:m.start()])
+            open_.stack[-1].parts.append(page[at:m.start()])
         at, tag = m.end(), (m[2] or "").lower()
         if not tag:
             continue
-        names = [e.tag for e in stack]
         if m[1]:
-            if tag in names:
-                del stack[len(names) - 1 - names[::-1].index(tag):]
+            if depth := open_.innermost([tag]):
+                open_.close(depth)
             continue
-        if tag not in INLINE and tag not in VOID and CLOSED_BY_BLOCK in names:
-            del stack[names.index(CLOSED_BY_BLOCK):]
+        if tag not in INLINE and tag not in VOID and open_.depths.get(CLOSED_BY_BLOCK):
+            open_.close(open_.depths[CLOSED_BY_BLOCK][0])
         elif tag in CLOSED_BY_SAME:
-            for k in range(len(names) - 1, 0, -1):
-                if names[k] in CLOSED_BY_SAME[tag]:
-                    break
-                if names[k] == tag or {names[k], tag} <= {"td", "th"} or {names[k], tag} <= {"dt", "dd"}:
-                    del stack[k:]
-                    break
+            depth = open_.innermost(CLOSES.get(tag, {tag}))
+            if depth > open_.innermost(CLOSED_BY_SAME[tag]):
+                open_.close(depth)
         element = Element(tag, m[3].strip())
-        stack[-1].parts.append(element)
+        open_.stack[-1].parts.append(element)
         if tag in RAW and not m[3].endswith("/"):
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             element.parts.append(page[at:end.start() if end else len(page)])
             at = end.end() if end else len(page)
         elif tag not in VOID and not m[3].endswith("/"):
-            stack.append(element)
+            open_.push(element)
     if at < len(page):
-        stack[-1].parts.append(page[at:])
+        open_.stack[-1].parts.append(page[at:])
+    measure(root)
+    return root
+
+
+def measure(root: Element) -> None:
+    """Find the reader comments, and how much text each element and its articles hold without them."""
     for e in children_first(root):
         for p in e.parts:
             if isinstance(p, str):
                 e.size += len(p.strip())
-            else:
-                e.size += 0 if p.tag in NEVER_CONTENT else p.size
+                e.plain += len(p.strip())
+            elif not p.comments and p.tag not in NEVER_CONTENT:
+                e.size += p.size
+                e.plain += p.plain
+                e.in_articles += p.in_articles
+            elif not p.comments:
                 e.in_articles += p.in_articles
+        if e.attributes and e.tag not in WHOLE_PAGE_TAGS and not e.in_articles:
+            e.comments = any(COMMENTS.fullmatch(name) for name in e.names(e.tag not in ANCHORED))
+            if e.tag not in CONTENT_TAGS and named_furniture(e, False):
+                e.plain = 0
         if e.tag in ("article", "main"):
             e.in_articles = max(e.size, 1)
-    return root
+    if root.in_articles < ARTICLE_SHARE * root.plain:
+        for e in children_first(root):
+            e.in_articles = 0
 
 
 def children_first(element: Element) -> Iterator[Element]:
@@ -153,6 +209,8 @@ def furniture(element: Element, root: Element, in_article: bool) -> bool:
 
     Names are no proof: what holds an article or most of the page's text stays.
     """
+    if element.comments:
+        return True
     if element.tag in NEVER_CONTENT:
         return element.tag in RAW or 2 * element.in_articles <= root.in_articles
     if element.tag in CONTENT_TAGS or not (element.attributes or element.tag in FURNITURE_TAGS):
@@ -163,14 +221,14 @@ def furniture(element: Element, root: Element, in_article: bool) -> bool:
 def named_furniture(element: Element, in_article: bool) -> bool:
     if element.tag in FURNITURE_TAGS:
         return True
-    found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in ATTRIBUTE.finditer(element.attributes)}
+    found = element.named
     if found.get("role") in FURNITURE_ROLES or found.get("aria-hidden") == "true" \
             or re.search(r"display\s*:\s*none", found.get("style", "")) \
             or re.search(r"(^|\s)hidden(\s|$)", re.sub(ATTRIBUTE, " ", element.attributes)):
         return True
     text = element.tag in ANCHORED or in_article and (element.tag in TEXT_TAGS or element.tag == "section")
     return any(name in FURNITURE_WORDS or any(w in FURNITURE_WORDS for w in re.split(r"[-_]+", name))
-               for key in (("class",) if text else ("class", "id")) for name in found.get(key, "").split())
+               for name in element.names(not text))
 
 
 def removable(root: Element) -> Iterator[tuple[int, Element]]:
@@ -200,7 +258,8 @@ def removable(root: Element) -> Iterator[tuple[int, Element]]:
 def main_text(root: Element, templates: set[int]) -> str:
     """The blocks of the page without furniture and templates, one a line.
 
-    If the page has articles or a main element, only what stands in them.
+    If articles or a main element hold a good part of the page's text, only what stands in
+    them.  An article's own header goes like the page's: it holds bylines, dates and tags.
     """
     doomed = {id(e) for key, e in removable(root) if key in templates} if templates else set()
     blocks: list[list[str]] = [[]]
@@ -208,7 +267,7 @@ def main_text(root: Element, templates: set[int]) -> str:
     queue = [root]
     for e in queue:
         inner = [p for p in e.parts if isinstance(p, Element) and id(p) not in doomed and not furniture(p, root, False)]
-        anchors += [p for p in inner if p.tag in ("article", "main")]
+        anchors += [p for p in inner if p.tag in ("article", "main") and p.in_articles]
         queue += [p for p in inner if p.tag not in ("article", "main")]
     in_article = bool(anchors)
     anchors = anchors or [root]
@@ -236,7 +295,7 @@ def host() -> F.Column:
 
 
 def recurring_subtrees(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
-    """(``page_id``, ``templates``): the hashes of a page's subtrees that its host repeats.
+    """(``page_id``, ``host``, ``templates``): the hashes of a page's subtrees that its host repeats.
 
     Pages with the same article text count once, so copies of an article do not
     make its parts look like a template.
@@ -257,7 +316,7 @@ def recurring_subtrees(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -
     hosts = counts.filter(F.col("subtree") == WHOLE_PAGE).select("host", F.col("count").alias("pages"))
     templates = counts.filter((F.col("subtree") != WHOLE_PAGE) & (F.col("count") >= template_pages)) \
         .join(hosts, "host").filter(F.col("count") >= TEMPLATE_SHARE * F.col("pages")).select("host", "subtree")
-    return found.join(templates, ["host", "subtree"]).groupBy("page_id") \
+    return found.join(templates, ["host", "subtree"]).groupBy("page_id", "host") \
         .agg(F.collect_set("subtree").alias("templates"))
 
 
@@ -287,6 +346,6 @@ def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> Data
 
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
     # The pages meet their templates in a shuffle: compressed, that moves half as much.
-    return pages.mapInPandas(compressed, "page_id long, url string, html binary") \
-        .join(recurring_subtrees(pages, template_pages), "page_id", "left") \
+    packed = pages.mapInPandas(compressed, "page_id long, url string, html binary").withColumn("host", host())
+    return join_rows(packed, recurring_subtrees(pages, template_pages), ["page_id", "host"], "left") \
         .select("page_id", "url", "html", "templates").mapInPandas(run, "page_id long, url string, text string")

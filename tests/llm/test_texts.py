@@ -1,6 +1,7 @@
 """Page text, credentials and personal data.  All pages, credentials and people are made up for the tests."""
 
 import re
+import time
 
 from pqrforge.llm import html_text, private, secrets
 
@@ -141,3 +142,46 @@ def test_empty_tables(spark):
     none = docs(spark, ["x"]).filter("doc_id < 0")
     assert secrets.secret_spans(none).count() == secrets.redact(none).count() == private.replace_private(none, "k").count() == 0
     assert html_text.extract_text(pages(spark, [("a", "b")]).filter("page_id < 0")).count() == 0
+
+
+def main_text(page):
+    return html_text.main_text(html_text.parse(page), set())
+
+
+def test_stray_quotes_in_tags():
+    assert main_text('<p>One <a href="x"">link text</a> and more</p><p class="b">Two</p>') == "One link text and more\nTwo"
+    assert main_text("<p title=don't>One</p><p title='a > b'>It's two</p>") == "One\nIt's two"
+
+
+def test_a_teaser_is_not_the_main_text():
+    story = "".join(f"<p>Paragraph {k} of a long story.</p>" for k in range(20))
+    text = main_text(f'<div class="sidebar"><p>Elsewhere</p></div><article>Read this too</article><div class="story">{story}</div>')
+    assert "Paragraph 19 of a long story." in text and "Elsewhere" not in text
+    assert main_text(f"<article>{story}</article><div>Latest news</div>").startswith("Paragraph 0") and "Latest" not in main_text(f"<article>{story}</article><div>Latest news</div>")
+
+
+def test_reader_comments_go_whatever_holds_them():
+    said = "<p>I think otherwise.</p>" * 40  # longer than the story
+    story = "<p>The story is here.</p>"
+    for comments in (f'<article class="comment-body">{said}</article>', f'<section id="comments">{said}</section>', f'<ol class="commentlist"><li id="comment-12">{said}</li></ol>'):
+        assert main_text(f"<article>{story}{comments}</article>") == main_text(f"<div>{story}</div>{comments}") == "The story is here."
+    assert main_text('<body class="comments-open"><div class="post has-comments"><h2 id="comments">Comments on law</h2><p>Text</p></div>') == "Comments on law\nText"
+
+
+def test_an_articles_own_header_goes():
+    assert main_text("<article><header><p>By A. Writer</p></header><h1>Headline</h1><p>Text</p></article>") == "Headline\nText"
+
+
+def test_deep_nesting_takes_linear_time():
+    def seconds(depth):
+        start = time.perf_counter()
+        assert main_text("<div>" * depth + "deep" + "</div>" * depth) == "deep"
+        return time.perf_counter() - start
+
+    assert min(seconds(40000) for _ in range(3)) < 40 * min(seconds(4000) for _ in range(3))
+
+
+def test_pages_without_an_id_lose_their_templates_too(spark):
+    rows = [(None, "http://n.example/", f"<div><div>Menu of the site</div></div><p>{'Own words. ' * k}</p>") for k in range(3, 12)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert not [r for r in html_text.extract_text(frame).collect() if "Menu" in r.text]
