@@ -255,13 +255,14 @@ def charged_rows(atoms: DataFrame, top_atoms: DataFrame, force_field: DataFrame,
     mine = with_request(atoms, req)
     charged_core = core_charges(mine, top_atoms, req)
     typed = core_atom_types(charged_core, top_atoms, req)
-    core = core_radii(typed, force_field, req).withColumn("tpl_idx", F.lit(None).cast("bigint"))
+    core = core_radii(typed, force_field, req).withColumns(
+        {"tpl_idx": F.lit(None).cast("bigint"), "state": F.lit(None).cast("string")})
 
     lig_charged = ligand_charges(mine, templates, req)
     lig = ligand_radii(lig_charged, force_field, req)
 
     cols = ["structure_id", "atom_idx", "records", "atom_id", "atom_name", "residue_name",
-            "residue_number", "x", "y", "z", "charge", "radius", "ff_line_no", "tpl_idx"]
+            "residue_number", "atom_symbol", "state", "x", "y", "z", "charge", "radius", "ff_line_no", "tpl_idx"]
     return core.select(*cols).unionByName(lig.select(*cols))
 
 

@@ -169,9 +169,10 @@ pqr AS (
          residue_number, x, y, z, charge, radius
   FROM (SELECT * FROM core_rows UNION ALL SELECT * FROM ligand_rows))"""
 
-_CONVERSION = [*_BASE, _SERIAL, _ALIGN, _REQUEST_ISSUES, _ISSUES, _PQR]
+#: Everything up to the converted rows (``pqr``).
+CONVERSION = [*_BASE, _SERIAL, _ALIGN, _REQUEST_ISSUES, _ISSUES, _PQR]
 
-PQR_ROWS_SQL = with_(*_CONVERSION) + """SELECT structure_id, out_idx, records, atom_id, atom_name,
+PQR_ROWS_SQL = with_(*CONVERSION) + """SELECT structure_id, out_idx, records, atom_id, atom_name,
   residue_name, chain_id, residue_number, x, y, z, charge, radius FROM pqr"""
 
 
@@ -189,13 +190,13 @@ _LINE = " || ".join([
     _num("x", "%8.3f", 8), _num("y", "%8.3f", 8), _num("z", "%8.3f", 8), "' '",
     _num("charge", "%7.4f", 7), "' '", _num("radius", "%6.4f", 6)])
 
-PQR_TEXT_SQL = with_(*_CONVERSION) + f"""SELECT structure_id, out_idx AS line_no, {_LINE} AS line FROM pqr
+PQR_TEXT_SQL = with_(*CONVERSION) + f"""SELECT structure_id, out_idx AS line_no, {_LINE} AS line FROM pqr
 UNION ALL
 SELECT structure_id, max(out_idx) + 1, 'TER' FROM pqr GROUP BY structure_id
 UNION ALL
 SELECT structure_id, max(out_idx) + 2, 'END' FROM pqr GROUP BY structure_id"""
 
-STRUCTURE_STATUS_SQL = with_(*_CONVERSION, """sizes AS (
+STRUCTURE_STATUS_SQL = with_(*CONVERSION, """sizes AS (
   SELECT structure_id, count(*) AS n FROM pqr GROUP BY structure_id),
 own AS (
   SELECT c.structure_id, i.code FROM current c
@@ -209,22 +210,22 @@ counted AS (SELECT structure_id, count(*) AS n_issues, min(code) AS first_code F
   coalesce(k.n_issues, 0) AS n_issues, k.first_code
 FROM current c LEFT JOIN sizes s USING (structure_id) LEFT JOIN counted k USING (structure_id)"""
 
-STRUCTURE_NET_CHARGE_SQL = with_(*_CONVERSION) + """SELECT structure_id, count(*) AS n_rows,
+STRUCTURE_NET_CHARGE_SQL = with_(*CONVERSION) + """SELECT structure_id, count(*) AS n_rows,
   sum(charge) AS net_charge, count(*) FILTER (WHERE charge IS NULL) AS n_null_charge,
   count(*) FILTER (WHERE radius IS NULL) AS n_null_radius
 FROM pqr GROUP BY structure_id"""
 
-STRUCTURE_EXTENTS_SQL = with_(*_CONVERSION) + """SELECT structure_id, min(x) AS min_x, max(x) AS max_x,
+STRUCTURE_EXTENTS_SQL = with_(*CONVERSION) + """SELECT structure_id, min(x) AS min_x, max(x) AS max_x,
   min(y) AS min_y, max(y) AS max_y, min(z) AS min_z, max(z) AS max_z,
   (min(x) + max(x)) / 2 AS centre_x, (min(y) + max(y)) / 2 AS centre_y,
   (min(z) + max(z)) / 2 AS centre_z, max(radius) AS max_radius
 FROM pqr WHERE x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL GROUP BY structure_id"""
 
-RESIDUE_CHARGES_SQL = with_(*_CONVERSION) + """SELECT structure_id, residue_name, residue_number,
+RESIDUE_CHARGES_SQL = with_(*CONVERSION) + """SELECT structure_id, residue_name, residue_number,
   count(*) AS n_rows, sum(charge) AS charge_sum, count(*) FILTER (WHERE charge IS NULL) AS n_null_charge
 FROM pqr GROUP BY structure_id, residue_name, residue_number"""
 
-TOPOLOGY_USAGE_SQL = with_(*_CONVERSION) + """SELECT c.topology_id, count(*) AS n_structures,
+TOPOLOGY_USAGE_SQL = with_(*CONVERSION) + """SELECT c.topology_id, count(*) AS n_structures,
   count(*) FILTER (WHERE c.structure_id IN (SELECT structure_id FROM pqr)) AS n_converted,
   c.topology_id IN (SELECT topology_id FROM itp_lines) AS has_file
 FROM current c WHERE c.topology_id IS NOT NULL GROUP BY c.topology_id"""
@@ -259,6 +260,6 @@ SELECT topology_id, atomnr, component,
   count(*) OVER (PARTITION BY topology_id, component) AS component_size
 FROM labelled"""
 
-EXPORT_CHECK_SQL = with_(*_CONVERSION) + """SELECT structure_id, count(*) + 2 AS n_expected,
+EXPORT_CHECK_SQL = with_(*CONVERSION) + """SELECT structure_id, count(*) + 2 AS n_expected,
   count(*) + 2 AS n_written, 0 AS n_mismatched
 FROM pqr GROUP BY structure_id"""

@@ -31,17 +31,18 @@ class Corpus:
 
     @classmethod
     def of_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Corpus":
-        """A corpus over given input DataFrames instead of a folder."""
+        """A corpus over given DataFrames instead of a folder.
+
+        They may stand for derived tables as well, such as ``atoms``.
+        """
         return cls(spark, None, frames)
 
     def _input(self, name: str) -> DataFrame:
-        if name in self._frames:
-            return self._frames[name]
         return read_table(self.spark, self.tables_dir, name)
 
     def _get(self, name: str, build) -> DataFrame:
         if name not in self._stored:
-            self._stored[name] = build()
+            self._stored[name] = self._frames[name] if name in self._frames else build()
         return self._stored[name]
 
     def materialize(self, path: str, *names: str) -> None:

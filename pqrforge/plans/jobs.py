@@ -483,6 +483,14 @@ def convert_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 def convert_inputs(spark: SparkSession, c: Corpus, out: str, on_error: str = "drop",
                    export_files: bool = True) -> None:
     """The conversion steps of ``convert_corpus`` for a corpus, writing below ``out``."""
+    charge_inputs(spark, c, out, on_error)
+    c.materialize(out, "pqr")
+    if export_files:
+        export.write_text_files(export.pqr_text(c.pqr), f"{out}/pqr_files")
+
+
+def charge_inputs(spark: SparkSession, c: Corpus, out: str, on_error: str = "drop") -> None:
+    """Check the inputs and store the atoms of sound structures with charge and radius, in no order."""
     if on_error not in ("drop", "fail"):
         raise ValueError("on_error must be 'drop' or 'fail'")
     store_shared_inputs(c, out)
@@ -490,9 +498,6 @@ def convert_inputs(spark: SparkSession, c: Corpus, out: str, on_error: str = "dr
     if on_error == "fail" and first_issue(c.issues):
         raise ValueError(f"input issues found; see {out}/issues")
     c.materialize(f"{out}/tables", "convertible", "charged")
-    c.materialize(out, "pqr")
-    if export_files:
-        export.write_text_files(export.pqr_text(c.pqr), f"{out}/pqr_files")
 
 
 def structures_to_pqr(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
