@@ -26,7 +26,7 @@ def near_pairs(points: DataFrame, group: str, key: str, reach: float, keep: tupl
     its own and to half of the cells around, which covers every pair of cells once.  A
     large group spreads over as many tasks as it has cells.
     """
-    columns = [key, *AXES, *keep]
+    columns = list(dict.fromkeys([key, *AXES, *keep]))
     placed = points.filter(" AND ".join(f"{a} IS NOT NULL AND NOT isnan({a})" for a in AXES)).select(group, *columns, *cells(reach))
     steps = [s for s in product((-1, 0, 1), repeat=3) if s >= (0, 0, 0)]
     around = F.explode(F.array(*[F.struct(*[(F.col(f"_{a}") + F.lit(d)).alias(f"_{a}") for a, d in zip(AXES, step, strict=True)],

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pqrforge.operators import bonding
+from pqrforge.operators import bonding, surface
 from pqrforge.plans.corpus import Corpus
-from pqrforge.plans.jobs import charge_inputs
+from pqrforge.plans.jobs import charge_inputs, convert_corpus
 from pqrforge.session import work_dir
 
 
@@ -16,3 +16,9 @@ def check_bonds_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     charge_inputs(spark, c, work_dir(spark, "bonds"))
     atoms = c.charged.dropDuplicates(["structure_id", "atom_idx"])  # repeated radii repeat an atom
     return bonding.compare_bonds(atoms, c.top_atoms, c.bonds, c.templates, c.convertible)
+
+
+def exposed_surface(spark: SparkSession, tables_dir: str, probe: float = surface.PROBE) -> DataFrame:
+    """How much of each converted atom's surface a solvent molecule of radius ``probe`` can touch."""
+    c, _ = convert_corpus(spark, tables_dir, export_files=False)
+    return surface.exposed_surface(c.pqr, probe)

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import builders as B
 import frames
 
 from pqrforge.plans import as_submitted

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pqrforge.operators.bonding_sql import BOND_DIFFERENCES_SQL
 from pqrforge.operators.space import near_pairs
+from pqrforge.operators.surface import exposed_surface
 from pqrforge.plans import geometry
 
 
@@ -51,3 +52,36 @@ def test_bond_check_matches_sql(spark, scale):
     tables = frames.scale_dir(scale)
     ok, msg = frames.same(geometry.check_bonds_by_distance(spark, tables), tables, BOND_DIFFERENCES_SQL)
     assert ok, msg
+
+
+def areas(spark, spheres):
+    """(whole, exposed) area by number, for spheres (structure, x, radius) with a probe of 1."""
+    rows = [(s, k, float(x) if x is not None else None, 0.0, 0.0, r) for k, (s, x, r) in enumerate(spheres)]
+    frame = spark.createDataFrame(rows, "structure_id string, out_idx long, x double, y double, z double, radius double")
+    return {r.out_idx: (r.sphere_area, r.exposed_area) for r in exposed_surface(frame, probe=1.0).collect()}
+
+
+def test_exposed_surface_of_known_shapes(spark):
+    def whole(r):
+        return 4 * math.pi * (r + 1) ** 2
+
+    found = areas(spark, [("alone", 0, 2.0), ("two", 0, 2.0), ("two", 3, 1.0), ("apart", 0, 1.0), ("apart", 4, 1.0),
+                          ("inside", 0, 3.0), ("inside", 1, 0.5), ("same", 5, 1.0), ("same", 5, 1.0), ("odd", None, 1.0), ("odd", 0, None), ("odd", 0, -1.0), ("odd", 0, 0.0)])
+    # Of two spheres 3 apart with radii 3 and 2, each hides a cap of the other; the caps' heights follow from the plane where they meet.
+    plane = (3**2 - 2**2 + 3**2) / (2 * 3)
+    want = {0: whole(2), 1: whole(2) - 2 * math.pi * 3 * (3 - plane), 2: whole(1) - 2 * math.pi * 2 * (2 - (3 - plane)), 3: whole(1), 4: whole(1),
+            5: whole(3), 6: 0, 7: whole(1), 8: 0, 12: whole(0)}
+    for k, area in want.items():
+        assert abs(found[k][1] - area) <= 0.01 * found[k][0], k
+    assert all(found[k] == (None, None) for k in (9, 10, 11)) and found[6][1] == 0 and found[0] == (whole(2), whole(2))
+
+
+def test_turning_a_cluster_changes_little(spark):
+    rng = random.Random(4)
+    atoms = [([rng.uniform(0, 9) for _ in "xyz"], rng.uniform(1, 2)) for _ in range(60)]
+    c, s = math.cos(0.7), math.sin(0.7)
+    rows = [("a", k, *p, r) for k, (p, r) in enumerate(atoms)]
+    rows += [("b", k, c * p[0] - s * p[1] + 40, s * p[0] + c * p[1] - 7, p[2], r) for k, (p, r) in enumerate(atoms)]
+    frame = spark.createDataFrame(rows, "structure_id string, out_idx long, x double, y double, z double, radius double")
+    found = {(r.structure_id, r.out_idx): r for r in exposed_surface(frame).collect()}
+    assert all(abs(found["a", k].exposed_area - found["b", k].exposed_area) < 0.02 * found["a", k].sphere_area for k in range(60))
