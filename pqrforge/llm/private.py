@@ -40,6 +40,9 @@ KINDS = (
     ("name", rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+){{0,2}}"),
 )
 
+#: So many times a surrogate is tried in the length of the original before it may grow.
+SAME_LENGTH = 5
+
 #: Given names by gender, and syllables of family names, for each script.
 GIVEN = {
     ("latin", "f"): "Anna Clara Elena Emma Helena Irene Julia Laura Lena Maria Marta Nora Olivia Rosa Sara Sofia".split(),
@@ -80,21 +83,29 @@ def _pick(values: list[str], number: Column) -> Column:
     return F.get(F.array(*map(F.lit, values)), number % len(values))
 
 
-def _name(identity: Column, numbers: Column, attempt: int) -> Column:
-    """A title and words in the same number, with the gender of the title."""
+def _parts(identity: Column, kind: Column) -> Column:
+    """The entities that a mention is made of: for a name, its given names and its family name.
+
+    So people keep their family name whether or not a text gives their first name too.
+    """
     words = F.split(identity, " ")
-    male, cyrillic = words[0].rlike(f"^(?:{MALE_TITLES})$"), identity.rlike(r"\p{IsCyrillic}")
+    given = F.when(words[0].rlike(f"^(?:{MALE_TITLES})$"), "given_m").otherwise("given_f")
+    names = F.transform(F.slice(words, F.lit(2), F.size(words) - 1), lambda word, i: F.struct(
+        F.when(i == F.size(words) - 2, "family").otherwise(given).alias("kind"), word.alias("identity")))
+    return F.when(kind == "name", names).otherwise(F.array(F.struct(kind.alias("kind"), identity.alias("identity"))))
 
-    def choose(make) -> Column:
-        return F.when(cyrillic, make("cyrillic")).otherwise(make("latin"))
 
-    given = choose(lambda s: F.when(male, _pick(GIVEN[s, "m"], numbers[0])).otherwise(_pick(GIVEN[s, "f"], numbers[0])))
+def _name(identity: Column, kind: Column, numbers: Column, attempt: int) -> Column:
+    """A given name of the same gender, doubled if need be, or an invented family name; in the same script."""
+
+    def choose(make) -> Column:
+        return F.when(identity.rlike(r"\p{IsCyrillic}"), make("cyrillic")).otherwise(make("latin"))
 
-    def family(at: int) -> Column:
-        parts = [choose(lambda script, i=i: _pick(SYLLABLES[script], numbers[at + i])) for i in range(3 + attempt)]
-        return F.initcap(F.concat(*parts))
+    def given(gender: str) -> Column:
+        return F.concat_ws("-", *[choose(lambda s, i=i: _pick(GIVEN[s, gender], numbers[i])) for i in range(1 + attempt)])
 
-    return F.concat_ws(" ", words[0], F.when(F.size(words) > 2, given), family(1), F.when(F.size(words) > 3, family(40)))
+    family = F.initcap(F.concat(*[choose(lambda s, i=i: _pick(SYLLABLES[s], numbers[i])) for i in range(3 + attempt)]))
+    return F.when(kind == "given_m", given("m")).when(kind == "given_f", given("f")).otherwise(family)
 
 
 def _surrogate(identity: Column, kind: Column, attempt: int, n: Column) -> Column:
@@ -108,8 +119,11 @@ def _surrogate(identity: Column, kind: Column, attempt: int, n: Column) -> Colum
     digits = F.concat_ws("", F.transform(_chars(identity), lambda c, i: F.when((i == 0) & (c != "0"), n[i] % 9 + 1)
                                          .otherwise(n[i % 128] % 10).cast("string")))
     octets = F.concat_ws(".", *[(n[i] % 254 + 1).cast("string") for i in range(4)])
-    return F.when(kind == "email", alike).when(kind == "ip", octets) \
-        .when(kind == "name", _name(identity, n, attempt)).otherwise(digits)
+    # Where few texts of a shape are free, later attempts are longer by a letter or digit each.
+    more = range(100, 100 + max(attempt - SAME_LENGTH, 0))
+    letters, figures = [_pick(others, n[i]) for i in more], [(n[i] % 10).cast("string") for i in more]
+    return F.when(kind == "email", F.concat(*letters, alike)).when(kind == "ip", octets) \
+        .when(kind.isin("given_m", "given_f", "family"), _name(identity, kind, n, attempt)).otherwise(F.concat(digits, *figures))
 
 
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -135,16 +149,17 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
         attempt += 1
 
 
-def _in_format(mention: Column, kind: Column, surrogate: Column) -> Column:
-    """The surrogate written as the mention is: its signs, its upper case."""
+def _in_format(mention: Column, kind: Column, parts: Column) -> Column:
+    """The surrogates of the mention's parts written as the mention is: its title, its signs, its upper case."""
+    surrogate = parts[0]
     country = F.regexp_extract(mention, COUNTRY, 0)
     filled = F.aggregate(_chars(F.regexp_replace(mention, COUNTRY, "")), F.struct(F.lit(1).alias("i"), F.lit("").alias("out")), lambda acc, c: F.when(
         c.rlike("[0-9]"), F.struct((acc["i"] + 1).alias("i"), F.concat(acc["out"], F.substring(surrogate, acc["i"], F.lit(1))).alias("out")))
-        .otherwise(F.struct(acc["i"].alias("i"), F.concat(acc["out"], c).alias("out"))), lambda acc: F.concat(country, acc["out"]))
+        .otherwise(F.struct(acc["i"].alias("i"), F.concat(acc["out"], c).alias("out"))), lambda acc: F.concat(country, acc["out"], F.substring(surrogate, acc["i"], F.length(surrogate))))
     cased = F.concat_ws("", F.zip_with(_chars(mention), _chars(surrogate),
                                        lambda m, s: F.when(m.rlike("[A-Z]"), F.upper(s)).otherwise(s)))
-    dotted = F.when(mention.rlike(r"^[^ .]+\."), F.regexp_replace(surrogate, "^([^ ]+) ", "$1. ")).otherwise(surrogate)
-    return F.when(kind == "email", cased).when(kind == "ip", surrogate).when(kind == "name", dotted).otherwise(filled)
+    titled = F.concat_ws(" ", F.split(mention, " ")[0], F.array_join(parts, " "))
+    return F.when(kind == "email", cased).when(kind == "ip", surrogate).when(kind == "name", titled).otherwise(filled)
 
 
 def replace_private(docs: DataFrame, key: str) -> DataFrame:
@@ -152,23 +167,24 @@ def replace_private(docs: DataFrame, key: str) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one
     row per input row: ``doc_id``, ``text`` and ``n_replaced``, the mentions replaced.
-    Null texts stay null.  Only documents with personal data are shuffled.
+    Null texts stay null.  The texts are searched once; only those with personal data are shuffled.
     """
     pattern = "|".join(f"(?:{p})" for _, p in KINDS)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    has = F.coalesce(F.col("text").rlike(pattern), F.lit(False))
-    affected = stored(docs.filter(has).withColumn("row", F.xxhash64("text"))
-                      .withColumn("mentions", F.regexp_extract_all("text", F.lit(pattern), F.lit(0))), "private")
+    searched = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(
+        F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), F.array().cast("array<string>")).alias("mentions")), "private")
+    affected = searched.filter("size(mentions) > 0").withColumn("row", F.xxhash64("text"))
     mentions = affected.select("doc_id", "row", F.explode(F.array_distinct("mentions")).alias("mention")).distinct() \
         .withColumn("kind", _kind(F.col("mention"))).withColumn("identity", _identity(F.col("mention"), F.col("kind")))
-    mentions = stored(mentions, "mentions")
-    new = surrogates(mentions.select("kind", "identity").distinct(), key)
-    written = mentions.join(new, ["kind", "identity"]).select("doc_id", "row", F.struct(
-        "mention", _in_format(F.col("mention"), F.col("kind"), F.col("surrogate")).alias("new")).alias("pair"))
+    parts = stored(mentions.select("doc_id", "row", "mention", F.col("kind").alias("type"), F.posexplode(_parts(F.col("identity"), F.col("kind"))).alias("at", "part"))
+                   .select("doc_id", "row", "mention", "type", "at", "part.*"), "mentions")
+    new = surrogates(parts.select("kind", "identity").distinct(), key)
+    whole = parts.join(new, ["kind", "identity"]).groupBy("doc_id", "row", "mention", "type") \
+        .agg(F.array_sort(F.collect_list(F.struct("at", "surrogate")))["surrogate"].alias("parts"))
+    written = whole.select("doc_id", "row", F.struct("mention", _in_format(F.col("mention"), F.col("type"), F.col("parts")).alias("new")).alias("pair"))
     by_doc = written.groupBy("doc_id", "row").agg(F.map_from_entries(F.collect_list("pair")).alias("new"))
     rebuilt = F.concat_ws("", F.flatten(F.zip_with(
         F.split("text", pattern, -1), "mentions",
         lambda gap, m: F.array(gap, F.coalesce(F.element_at("new", m), F.lit(""))))))
     changed = join_rows(affected, by_doc, ["doc_id", "row"]).select(
         "doc_id", rebuilt.alias("text"), F.size("mentions").cast("long").alias("n_replaced"))
-    return docs.filter(~has).withColumn("n_replaced", F.lit(0).cast("long")).unionByName(changed)
+    return searched.filter("size(mentions) = 0").select("doc_id", "text", F.lit(0).cast("long").alias("n_replaced")).unionByName(changed)

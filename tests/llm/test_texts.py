@@ -138,6 +138,21 @@ def test_surrogates_are_distinct(spark):
     assert not {r.surrogate for r in rows} & {r.identity for r in rows}
 
 
+def test_surrogates_of_short_addresses_run_out_and_grow(spark):
+    short = [f"{a}@{b}.com" for a in "aeiou" for b in "aeiou"]
+    rows = private.surrogates(spark.createDataFrame([("email", s) for s in short], "kind string, identity string"), "key").collect()
+    assert len({r.surrogate for r in rows}) == 25 and not {r.surrogate for r in rows} & set(short)
+    text = private.replace_private(docs(spark, [" ".join(short).replace("a@", "A@")]), "key").first().text
+    assert len(set(text.split())) == 25 and all(re.fullmatch(r"[A-Za-z]+@[a-z]+\.com", s) for s in text.split())
+
+
+def test_people_keep_their_family_name(spark):
+    found = private.replace_private(docs(spark, ["Mr. John Smith came. Mr Smith left, Mrs Ann Smith stayed, so did Mr John Brown."]), "k").first()
+    full, alone, wife, other = re.findall(r"Mrs?\.? ((?:[A-Z][\w-]+ ?)+)(?= |,|\.)", found.text)
+    assert full.split()[-1] == alone.strip() == wife.split()[-1] != other.split()[-1]
+    assert full.split()[0] == other.split()[0] != wife.split()[0] and found.n_replaced == 4
+
+
 def test_empty_tables(spark):
     none = docs(spark, ["x"]).filter("doc_id < 0")
     assert secrets.secret_spans(none).count() == secrets.redact(none).count() == private.replace_private(none, "k").count() == 0
