@@ -22,10 +22,10 @@ WIDTH = 8
 STRIDE = 2
 CHUNK = 256  # places of the filters in a chunk, half of them shared with the next
 
-#: The labelled texts that are learned from, at most.  Of longer texts, as many
-#: chunks as below are used for learning; scores always use all.
+#: The labelled texts that are learned from, at most; each is used whole.
 TRAINING_TEXTS = 3000
-TRAINING_CHUNKS = 24
+#: Chunks of a text that are worked on at a time, so that long texts take no more memory.
+CHUNKS_AT_ONCE = 256
 
 
 @dataclass
@@ -39,15 +39,7 @@ class Network:
 
     def answers(self, text: str | None) -> np.ndarray:
         """The strongest answer of each filter (columns) in each chunk (rows)."""
-        places = byte_places(text)
-        out = np.empty((len(places), self.table.shape[2]), dtype=np.float32)
-        for at in range(0, len(places), 256):  # long texts take no more memory
-            part = places[at:at + 256]
-            total = self.table[0].take(part[:, :, 0], axis=0)
-            for w in range(1, part.shape[2]):
-                total += self.table[w].take(part[:, :, w], axis=0)
-            out[at:at + 256] = total.max(axis=1)
-        return np.maximum(out + self.bias, 0)
+        return np.maximum(np.concatenate([total.max(axis=1) for total in filtered(byte_places(text), self.table)]) + self.bias, 0)
 
     def score(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-(features(self.answers(text)) @ self.weights + self.offset))))
@@ -65,6 +57,16 @@ def byte_places(text: str | None) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(places, CHUNK, axis=0)[starts].transpose(0, 2, 1)
 
 
+def filtered(places: np.ndarray, table: np.ndarray) -> Iterator[np.ndarray]:
+    """What the filters add up to at each place of some chunks at a time: (chunks, places, filters)."""
+    for at in range(0, len(places), CHUNKS_AT_ONCE):
+        part = places[at:at + CHUNKS_AT_ONCE]
+        total = table[0].take(part[:, :, 0], axis=0)
+        for w in range(1, part.shape[2]):
+            total += table[w].take(part[:, :, w], axis=0)
+        yield total
+
+
 def features(answers: np.ndarray) -> np.ndarray:
     return np.concatenate([answers.mean(axis=0), answers.max(axis=0)])
 
@@ -78,8 +80,7 @@ def train(texts: list[str | None], labels: list[int], epochs: int = 12, rate: fl
     if len(set(labels)) < 2:  # nothing to tell apart: every text gets the share of good ones
         share = np.clip(y.mean() if len(y) else 0.5, 0.01, 0.99)
         return Network(params[0], params[1], np.zeros(2 * FILTERS, np.float32), float(np.log(share / (1 - share))))
-    places = [p if len(p := byte_places(t)) <= TRAINING_CHUNKS else p[np.linspace(0, len(p) - 1, TRAINING_CHUNKS).astype(int)]
-              for t in texts]
+    places = [byte_places(t) for t in texts]
     moments, step = [(np.zeros_like(p), np.zeros_like(p)) for p in params], 0
     for epoch in range(epochs):
         order = rng.permutation(len(texts))
@@ -100,11 +101,9 @@ def train(texts: list[str | None], labels: list[int], epochs: int = 12, rate: fl
 def _add_gradient(places: np.ndarray, label: float, params: list, grads: list) -> None:
     """Add the gradient of the log loss of one text; only the strongest places have a share."""
     table, bias, weights, offset = params
-    total = table[0].take(places[:, :, 0], axis=0)
-    for w in range(1, WIDTH):
-        total += table[w].take(places[:, :, w], axis=0)
-    best = total.argmax(axis=1)  # (chunks, filters)
-    strongest = np.take_along_axis(total, best[:, None], axis=1)[:, 0] + bias
+    found = [(best := total.argmax(axis=1), np.take_along_axis(total, best[:, None], axis=1)[:, 0]) for total in filtered(places, table)]
+    best, strongest = (np.concatenate(f) for f in zip(*found, strict=True))  # (chunks, filters)
+    strongest = strongest + bias
     answers = np.maximum(strongest, 0)
     x = features(answers)
     error = 1 / (1 + np.exp(-(x @ weights + offset[0]))) - label

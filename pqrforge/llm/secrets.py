@@ -39,7 +39,7 @@ RULES = (
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("slack", r"xox[abps]-[A-Za-z0-9-]{10,}"),
-    Rule("url_login", r"://[^\s/:@]{1,64}:[^\s/:@]{1,64}@"),
+    Rule("url_login", r"://[^\s/:@]+:[^\s/:@]+@"),
 )
 BASE_KINDS = ("assign", "access", "hex")
 

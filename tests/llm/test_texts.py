@@ -138,6 +138,12 @@ def test_surrogates_are_distinct(spark):
     assert not {r.surrogate for r in rows} & {r.identity for r in rows}
 
 
+def test_long_passwords_in_addresses(spark):
+    login = "https://user:" + "Aa-b" * 40 + "@host.example/"  # made up for the test
+    found = secrets.secret_spans(docs(spark, [f"see {login} or https://host.example:80/a@b"])).first().spans
+    assert [(s.kind, s.start, s.end) for s in found] == [("url_login", 9, 4 + len(login) - len("host.example/"))]
+
+
 def test_surrogates_of_short_addresses_run_out_and_grow(spark):
     short = [f"{a}@{b}.com" for a in "aeiou" for b in "aeiou"]
     rows = private.surrogates(spark.createDataFrame([("email", s) for s in short], "kind string, identity string"), "key").collect()
