@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pqrforge.functions.pqr_format import pqr_line
@@ -35,6 +35,15 @@ def write_text_files(lines: DataFrame, path: str, key: str = "structure_id") ->
     return path
 
 
+def written_files(spark: SparkSession, path: str, key: str = "structure_id") -> DataFrame:
+    """(``key``, ``path``) of each file that ``write_text_files`` wrote below ``path``."""
+    ends = spark.read.text(path).filter(F.col("value") == TRAILER[-1])
+    # Paths come with special characters escaped, and folder names escape them once more.
+    real = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    name = F.regexp_extract(real, f"/{key}=([^/]*)/", 1)
+    return ends.select(F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias(key), F.regexp_replace(real, "^file:(//)?", "").alias("path"))
+
+
 def compare_written(expected: DataFrame, written: DataFrame) -> DataFrame:
     """Per structure: expected lines, lines read back, and lines that differ.
 

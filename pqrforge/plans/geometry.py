@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pqrforge.operators import bonding, surface
+from pqrforge.operators import bonding, export, solver_inputs, surface
 from pqrforge.plans.corpus import Corpus
 from pqrforge.plans.jobs import charge_inputs, convert_corpus
 from pqrforge.session import work_dir
+from pqrforge.sources.writers import write_parquet
 
 
 def check_bonds_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,3 +23,17 @@ def exposed_surface(spark: SparkSession, tables_dir: str, probe: float = surface
     """How much of each converted atom's surface a solvent molecule of radius ``probe`` can touch."""
     c, _ = convert_corpus(spark, tables_dir, export_files=False)
     return surface.exposed_surface(c.pqr, probe)
+
+
+def write_solver_inputs(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        rules: solver_inputs.GridRules = solver_inputs.GridRules()) -> DataFrame:
+    """Convert, then write one solver input file per structure; returns the grids and their memory.
+
+    The inputs land in ``<out_dir>/solver_inputs/structure_id=<id>/`` and name the PQR file
+    that the same run wrote.
+    """
+    c, out = convert_corpus(spark, tables_dir, out_dir)
+    write_parquet(solver_inputs.solver_grids(c.pqr, rules), f"{out}/solver_grids")
+    grids = spark.read.parquet(f"{out}/solver_grids")
+    export.write_text_files(solver_inputs.input_lines(grids, export.written_files(spark, f"{out}/pqr_files")), f"{out}/solver_inputs")
+    return grids

@@ -9,9 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pqrforge.operators.bonding_sql import BOND_DIFFERENCES_SQL
+from pqrforge.operators.solver_inputs import solver_grids
+from pqrforge.operators.solver_inputs_sql import SOLVER_GRIDS_SQL
 from pqrforge.operators.space import near_pairs
 from pqrforge.operators.surface import exposed_surface
 from pqrforge.plans import geometry
+from pqrforge.session import work_dir
+from pqrforge.sources.text_files import read_text_files
 
 
 def test_near_pairs_equal_all_pairs(spark):
@@ -85,3 +89,26 @@ def test_turning_a_cluster_changes_little(spark):
     frame = spark.createDataFrame(rows, "structure_id string, out_idx long, x double, y double, z double, radius double")
     found = {(r.structure_id, r.out_idx): r for r in exposed_surface(frame).collect()}
     assert all(abs(found["a", k].exposed_area - found["b", k].exposed_area) < 0.02 * found["a", k].sphere_area for k in range(60))
+
+
+def test_solver_grids_by_hand(spark):
+    rows = [("a", 1.0, 0.0, 0.0, 2.0), ("a", 11.0, 0.0, 0.0, None), ("b", 0.0, 0.0, 0.0, None), ("c", 0.0, 0.0, 0.0, 8.0), ("c", 4.0, 0.0, 0.0, 8.0)]
+    found = {r.structure_id: r for r in solver_grids(spark.createDataFrame(rows, "structure_id string, x double, y double, z double, radius double")).collect()}
+    a, b, c = (found[s] for s in "abc")
+    assert (a.centre_x, a.coarse_x, a.fine_x, a.n_x) == (5.0, pytest.approx(20.4), pytest.approx(20.4), 65)
+    assert (b.coarse_x, b.fine_x, b.n_x, b.memory_mb) == (pytest.approx(0.17), pytest.approx(0.17), 33, pytest.approx(33**3 * 200 / 2**20))
+    assert (c.fine_x, c.fine_y, c.n_x) == (pytest.approx(34.0), pytest.approx(27.2), 97)
+
+
+def test_solver_inputs_name_their_pqr_files(spark):
+    tables, out = frames.scale_dir("sf0.001"), work_dir(spark, "test-solver")
+    ok, msg = frames.same(geometry.write_solver_inputs(spark, tables, out_dir=out), tables, SOLVER_GRIDS_SQL)
+    assert ok, msg
+    lines = read_text_files(spark, f"{out}/solver_inputs", key_column="structure_id").collect()
+    named = {r.source_id: r.line.split(None, 2)[2] for r in lines if r.line.startswith("    mol pqr")}
+    assert len(named) == spark.read.parquet(f"{out}/solver_grids").count() > 0
+    for structure, path in named.items():
+        with open(path) as pqr:
+            assert f"structure_id={structure}/" in path and pqr.readline().startswith("ATOM")
+    first = [r.line for r in sorted(lines) if r.source_id == min(named)]
+    assert first[0] == "read" and first[-1] == "quit" and first[5].startswith("    dime ")
