@@ -19,6 +19,7 @@ from pqrforge.operators import structure as st
 from pqrforge.operators import topology as tp
 from pqrforge.plans.corpus import Corpus, first_issue
 from pqrforge.session import work_dir
+from pqrforge.sources.folders import sync_folder
 from pqrforge.sources.tables import table_path
 from pqrforge.sources.text_files import as_ff_lines, as_itp_lines, as_pdb_lines, read_text_files
 from pqrforge.sources.writers import read_groups, replace_groups, upsert_newer, write_parquet
@@ -545,12 +546,26 @@ def residue_alias_rules(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return c.pqr
 
 
+def corpus_as_of(spark: SparkSession, now: Corpus, as_of: str) -> Corpus:
+    """The corpus as it was at ``as_of`` (UTC): only the files and requests that had come.  Radius tables have no times."""
+    return Corpus.of_frames(
+        spark, ff_lines=now.ff_lines, manifest=now.manifest.filter(F.col("submitted_at") <= tx.utc_timestamp(as_of)),
+        **{name: getattr(now, name).filter(F.col("received_at") <= tx.utc_timestamp(as_of)) for name in ("pdb_lines", "itp_lines")})
+
+
+def sync_pqr_folder(spark: SparkSession, c: Corpus, folder: str) -> DataFrame:
+    """Convert the corpus and bring ``folder`` up to date, with a file ``<structure_id>.pqr`` for each structure.
+
+    Unchanged files stay untouched and replaced ones are kept under a number; returns what was done to each.
+    """
+    convert_inputs(spark, c, work_dir(spark, "synced"), export_files=False)
+    return sync_folder(export.pqr_text(c.pqr), folder)
+
+
 def solver_rerun_list(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_RERUN_SINCE) -> DataFrame:
     """Which structures' PQR files differ from those of the time ``as_of`` (UTC)."""
     now = Corpus(spark, tables_dir)
-    then = Corpus.of_frames(
-        spark, ff_lines=now.ff_lines, manifest=now.manifest.filter(F.col("submitted_at") <= tx.utc_timestamp(as_of)),
-        **{name: getattr(now, name).filter(F.col("received_at") <= tx.utc_timestamp(as_of)) for name in ("pdb_lines", "itp_lines")})
+    then = corpus_as_of(spark, now, as_of)
     for name, c in (("then", then), ("now", now)):
         convert_inputs(spark, c, work_dir(spark, f"rerun-{name}"), export_files=False)
     return export.changed_files(export.pqr_text(then.pqr), export.pqr_text(now.pqr))
