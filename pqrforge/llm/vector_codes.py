@@ -25,7 +25,9 @@ ROUNDS = 4
 #: Components are counted in this fraction of one.  Distances are exact up to components of 8192.
 SCALE = 1024
 LARGEST = 2**31 - 1
-BLOCK_ROWS = 128
+#: Smaller blocks leave fewer entries to compare, but each costs some overhead.
+BLOCK_ROWS = 32
+BOXES_AT_ONCE = 64
 
 
 def finite(vector: str) -> Column:
@@ -63,6 +65,12 @@ def hilbert_key(cells: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
+def stretches(part: np.ndarray, size: int) -> list[int]:
+    """Where to cut rows into stretches of one part and at most ``size`` rows, the end included."""
+    new_part = np.flatnonzero(np.diff(part, prepend=-1))
+    return [at for a, b in zip(new_part, [*new_part[1:], len(part)], strict=True) for at in range(a, b, size)] + [len(part)]
+
+
 def blocks_of(vectors: DataFrame, seeds: np.ndarray) -> DataFrame:
     """The quarters of all vectors in blocks of near ones, each of one position.
 
@@ -88,9 +96,8 @@ def blocks_of(vectors: DataFrame, seeds: np.ndarray) -> DataFrame:
             if not len(batch):
                 continue
             part, values = batch["part"].to_numpy(), batch["values"].flatten().to_numpy().reshape(-1, width)
-            new_part = np.flatnonzero(np.diff(part, prepend=-1))
-            starts = np.concatenate([np.arange(a, b, BLOCK_ROWS) for a, b in zip(new_part, [*new_part[1:], len(part)], strict=True)])
-            ends = pa.array(np.append(starts, len(part)).astype(np.int32))
+            cuts = np.array(stretches(part, BLOCK_ROWS), dtype=np.int32)
+            starts, ends = cuts[:-1], pa.array(cuts)
 
             def lists(flat: np.ndarray) -> pa.Array:
                 return pa.FixedSizeListArray.from_arrays(pa.array(flat.ravel()), width).cast(pa.list_(pa.from_numpy_dtype(flat.dtype)))
@@ -128,9 +135,11 @@ def members(batch: pa.RecordBatch, books: np.ndarray) -> Iterator[tuple[int, int
     width = books.shape[2]
     low, high = (batch[name].flatten().to_numpy().reshape(-1, width).astype(float) for name in ("low", "high"))
     values, ends = batch["values"].flatten().to_numpy().reshape(-1, width), np.cumsum([0, *np.diff(batch["values"].offsets.to_numpy()) // width])
-    for k, part in enumerate(batch["part"].to_pylist()):
-        short = np.flatnonzero(shortlists(low[k:k + 1], high[k:k + 1], books[part])[0])
-        yield k, part, values[ends[k]:ends[k + 1]].astype(float), short
+    parts = batch["part"].to_numpy()
+    cuts = stretches(parts, BOXES_AT_ONCE)
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        for k, near in enumerate(shortlists(low[a:b], high[a:b], books[parts[a]]), start=a):
+            yield k, parts[k], values[ends[k]:ends[k + 1]].astype(float), np.flatnonzero(near)
 
 
 def improved(blocks: DataFrame, books: np.ndarray) -> np.ndarray:
