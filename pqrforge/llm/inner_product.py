@@ -107,7 +107,7 @@ def _whole_numbers(df: DataFrame, name: str, scale: float) -> DataFrame:
             yield pa.record_batch([batch.column(0), batch.column(1), pa.ListArray.from_arrays(offsets, flat)],
                                   [name, "dim", "vector"])
 
-    return df.filter(usable("embedding")).select(
+    return df.filter(usable("embedding") & F.col(name).isNotNull()).select(
         F.col(name).cast("long").alias(name), F.size("embedding").alias("dim"), "embedding") \
         .mapInArrow(run, f"{name} long, dim int, vector array<double>")
 
@@ -120,7 +120,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale:
     ``query_id`` and ``embedding``; a vector with the query's own id is no answer to it.
     Null and empty vectors and those with null or non-finite components take no part,
     and only vectors of one length are compared.  Repeated rows count once, and of an id
-    with several vectors the best one.  Returns ``query_id``, ``rank``, ``vec_id`` and
+    with several vectors the best one; rows without an id take no part.  Returns ``query_id``, ``rank``, ``vec_id`` and
     ``score``; ties go to the smaller ``vec_id``.
     """
     rows, asked = in_blocks(_whole_numbers(vectors, "vec_id", scale), _whole_numbers(queries, "query_id", scale),

@@ -87,11 +87,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, tables: int = T
     ``embedding``; a vector with the query's own id is no answer to it.  Null, empty and
     zero vectors and those with null or non-finite components take no part, and only
     vectors of one length are compared.  Repeated rows count once, and of an id with
-    several vectors the nearest one.  Returns ``query_id``, ``rank``, ``vec_id`` and
+    several vectors the nearest one; rows without an id take no part.  Returns ``query_id``, ``rank``, ``vec_id`` and
     ``score``, the exact distance; ties go to the smaller ``vec_id``.
     """
     def clean(df: DataFrame, name: str) -> DataFrame:
-        return df.filter(usable("embedding", allow_zero=False)).select(
+        return df.filter(usable("embedding", allow_zero=False) & F.col(name).isNotNull()).select(
             F.col(name).cast("long").alias(name), F.size("embedding").alias("dim"), F.col("embedding").alias("vector"))
 
     vectors, queries = clean(vectors, "vec_id"), clean(queries, "query_id")

@@ -89,3 +89,13 @@ def test_no_vectors(spark):
     none = vectors(spark, [[1.0]]).filter("vec_id < 0")
     queries = none.withColumnRenamed("vec_id", "query_id")
     assert nearest(none, queries).count() == largest_products(none, queries).count() == 0
+
+
+def test_rows_without_an_id_change_nothing(spark):
+    x, _ = data(6, n=150)
+    named = vectors(spark, x.tolist())
+    nameless = named.withColumn("vec_id", F.when(F.col("vec_id") % 3 > 0, F.col("vec_id")))
+    for search in (largest_products, nearest):
+        found = answers(search(nameless, nameless.filter("vec_id is null or vec_id % 10 = 0").withColumnRenamed("vec_id", "query_id"), k=4))
+        kept = named.filter("vec_id % 3 > 0")
+        assert found == answers(search(kept, kept.filter("vec_id % 10 = 0").withColumnRenamed("vec_id", "query_id"), k=4)) and len(found) == 10
