@@ -4,7 +4,8 @@ Passages and templates are normalised to lower-case words.  They match when the
 Dice coefficient of their bigram sets reaches a threshold.  Passages are lines,
 paragraphs and windows of a template's size that slide over the whole text.  A
 text can only hold a match if it has most of the template's bigrams, so windows
-are laid over the few texts that do.
+are laid over the few texts that do.  Licences that share most of their words are
+told apart passage by passage: one counts only where no other fits better.
 """
 
 from __future__ import annotations
@@ -69,6 +70,11 @@ def _gnu_notice(kind: str, version: str, work: str = "program") -> str:
 #: Licences whose full texts are in the folder license_texts.
 FULL_TEXTS = ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0")
 
+#: Identifiers that files name after "SPDX-License-Identifier:".
+SPDX_NAMES = {name: [name] for name in ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-SA-4.0",
+                                        "ISC", "MIT", "MPL-2.0")} | {
+    name: [name, f"{name}-only", f"{name}-or-later"] for name in ("AGPL-3.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0")}
+
 #: (licence, template): texts of licences and the notices that stand for them.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -96,6 +102,7 @@ TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", MIT_TEXT),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    *((name, f"SPDX-License-Identifier: {identifier}") for name, identifiers in SPDX_NAMES.items() for identifier in identifiers),
     *((name, files(__package__).joinpath("license_texts", f"{name}.txt").read_text()) for name in FULL_TEXTS),
 ]
 
@@ -123,7 +130,23 @@ def _dice(common: Column, one: Column, other: Column) -> Column:
     return 2 * common / (one + other)
 
 
-def _best_window(bigrams: Column, wanted: Column, length: Column, step: Column, threshold: float) -> Column:
+def _own_score(own: Column, score: Column, rivals: Column, threshold: float) -> Column:
+    """``score`` of a passage, or zero if a template of another licence fits the passage better."""
+    return F.when((score >= threshold) & F.exists(rivals, lambda other: _dice(
+        F.size(F.array_intersect(own, other)), F.size(own), F.size(other)) > score + 1e-9), 0.0).otherwise(score)
+
+
+def _rivals(template: set[int], other: set[int], threshold: float) -> bool:
+    """Whether one passage can reach the threshold with both templates.
+
+    It has at least threshold / 2 * (n + size) bigrams of each, n being its own number, and
+    n is at most (2 / threshold - 1) times the smaller size: the two must share the rest.
+    """
+    sizes = len(template) + len(other), min(len(template), len(other))
+    return len(template & other) >= threshold / 2 * sizes[0] - (1 - threshold) * (2 / threshold - 1) * sizes[1] - 1e-9
+
+
+def _best_window(bigrams: Column, wanted: Column, rivals: Column, length: Column, step: Column, threshold: float) -> Column:
     """(-score, start) of the best window of ``length`` bigrams; the first of equal ones.
 
     Windows ``step`` apart come first.  A shift by one bigram brings at most one new
@@ -133,7 +156,7 @@ def _best_window(bigrams: Column, wanted: Column, length: Column, step: Column,
     def compared(start: Column) -> Column:
         return let(F.array_distinct(F.slice(bigrams, start + 1, length)), lambda own: let(
             F.size(F.array_intersect(own, wanted)), lambda common: F.struct(
-                _dice(common, F.size(own), F.size(wanted)).alias("score"),
+                _own_score(own, _dice(common, F.size(own), F.size(wanted)), rivals, threshold).alias("score"),
                 _dice(common + step - 1, F.greatest(F.size(own) - step + 1, F.lit(0)), F.size(wanted)).alias("bound"),
                 start.alias("start"))))
 
@@ -156,16 +179,20 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one
     row per document and licence with the best ``score`` (Dice coefficient) and the
     ``passage`` that has it, in normalised words; of equal ones that start at different
-    places, the same one in every run.  Texts without a licence, null and empty ones
-    have no rows.
+    places, the same one in every run.  A passage that fits another licence better does
+    not count, so a notice gives its own licence only.  Texts without a licence, null and
+    empty ones have no rows.
     """
     spark = docs.sparkSession
     known = spark.createDataFrame(templates or TEMPLATES, "license string, template string") \
         .select("license", _bigrams(_one_line(_normal(F.col("template")))).alias("all")) \
         .select("license", F.size("all").alias("length"), F.array_distinct("all").alias("wanted")).filter("length > 0")
-    known = spark.createDataFrame(known.collect(), known.schema)
-    hashes = ",".join(f"{h}L" if h > -(1 << 63) else "-9223372036854775807L - 1L"
-                      for h in sorted({h for row in known.collect() for h in row.wanted}))
+    rows = known.collect()
+    sets = [set(row.wanted) for row in rows]
+    known = spark.createDataFrame([(*row, [other.wanted for other, theirs in zip(rows, sets) if other.license != row.license
+                                           and _rivals(mine, theirs, threshold)]) for row, mine in zip(rows, sets)],
+                                  "license string, length int, wanted array<long>, rivals array<array<long>>")
+    hashes = ",".join(f"{h}L" if h > -(1 << 63) else "-9223372036854775807L - 1L" for h in sorted(set().union(*sets)))
     # A match has i common bigrams of n wanted and at least i own: 2i / (n + i) reaches the threshold.
     known = known.withColumn("least", F.ceil(threshold / (2 - threshold) * F.size("wanted") - 1e-9).cast("int")) \
         .withColumn("step", F.greatest(F.lit(1), F.floor(F.col("length") / 64)).cast("int"))
@@ -178,12 +205,13 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
                       & (F.size(F.array_intersect("seen", "wanted")) >= F.col("least")))
 
     def scored(passage: Column) -> Column:
-        return let(F.array_distinct(_bigrams(passage)), lambda own: F.struct((-_dice(
-            F.size(F.array_intersect(own, F.col("wanted"))), F.size(own), F.size("wanted"))).alias("cost"), passage.alias("passage")))
+        return let(F.array_distinct(_bigrams(passage)), lambda own: F.struct((-_own_score(own, _dice(
+            F.size(F.array_intersect(own, F.col("wanted"))), F.size(own), F.size("wanted")), F.col("rivals"), threshold)).alias("cost"),
+            passage.alias("passage")))
 
     parts = F.filter(F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n"), F.array("text")),
                      lambda p: _spaces(p).between(F.col("least"), F.ceil(F.col("length") * 2 * (2 - threshold) / threshold)))
-    window = let(_best_window(F.col("bigrams"), F.col("wanted"), F.col("length"), F.col("step"), threshold), lambda w: F.struct(
+    window = let(_best_window(F.col("bigrams"), F.col("wanted"), F.col("rivals"), F.col("length"), F.col("step"), threshold), lambda w: F.struct(
         w["cost"].alias("cost"), F.array_join(F.slice(F.split(_one_line(F.col("text")), " "), w["start"] + 1, F.col("length") + 1), " ").alias("passage")))
     best = F.array_min(F.concat(F.array(window), F.transform(F.transform(parts, _one_line), scored)))
     return near.select("doc_id", "license", best.alias("best")).filter(F.col("best.cost") <= -threshold) \

@@ -113,6 +113,16 @@ def test_full_licence_texts_are_found(spark):
     assert all(len(text.split()) > 1000 for text in full.values())
 
 
+def test_each_notice_gives_its_own_licence_only(spark):
+    texts = [f"Some words before. {text} Some words after." for _, text in licenses.TEMPLATES]
+    both = "We took parts.\nLicensed under CC BY 4.0.\nOthers are licensed under CC BY-NC 4.0. They are marked."
+    found = {}
+    for r in licenses.scan_licenses(frame(spark, [*texts, both])).collect():
+        found.setdefault(r.doc_id, []).append(r.license)
+    assert {i: found.get(i) for i in range(len(texts))} == {i: [name] for i, (name, _) in enumerate(licenses.TEMPLATES)}
+    assert sorted(found[len(texts)]) == ["CC-BY-4.0", "CC-BY-NC-4.0"]
+
+
 def test_sources_meet_their_targets(spark):
     rng = np.random.default_rng(5)
     sources = [[None, "", "a", "b"][k] for k in rng.integers(0, 4, 900)]
