@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from pqrforge.llm import inner_product
 from pqrforge.llm.inner_product import cover_tree, largest_products
 from pqrforge.llm.neighbours import nearest
 
@@ -55,6 +56,20 @@ def test_largest_products(spark):
         assert own == [(int(ids[k]), int(score[k])) for k in np.lexsort((ids, -score))[:5]]
 
 
+def test_cells_that_cannot_improve_an_answer_are_left_out(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    x = np.repeat(4 * np.eye(16), 60, axis=0) + 0.02 * rng.normal(size=(960, 16))
+    all_ = vectors(spark, x.tolist())
+    queries = all_.filter("vec_id % 10 = 0").withColumnRenamed("vec_id", "query_id")
+    want = answers(largest_products(all_, queries))
+    met, search = [], inner_product._search
+    monkeypatch.setattr(inner_product, "ROWS_A_BLOCK", 16)
+    monkeypatch.setattr(inner_product, "QUERIES_A_BLOCK", 2)
+    monkeypatch.setattr(inner_product, "_search", lambda rows, asked, pairs, k: met.extend(pairs) or search(rows, asked, pairs, k))
+    assert answers(largest_products(all_, queries)) == want and len(want) == 96
+    assert sum(a.size * b.size for a, b in met) < 0.25 * 96 * 960
+
+
 def test_every_query_gets_its_neighbours(spark):
     rng = np.random.default_rng(5)
     cluster = 5 * np.eye(24)[0] + 0.01 * rng.normal(size=(60, 24))
