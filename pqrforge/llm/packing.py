@@ -80,6 +80,32 @@ def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first), *((s, capacity) for s in range(first, n_tokens, capacity))]
 
 
+def cut_batches(batches: Iterator[pa.RecordBatch], tokenizer: TextTokenizer, capacity: int, end_id: int,
+                with_ids: bool) -> Iterator[pa.RecordBatch]:
+    """The pieces of (``doc_id``, ``text``) batches; see ``token_pieces``."""
+    names, types = ("doc_id", "piece", "start", "length"), (pa.int64(), pa.int32(), pa.int64(), pa.int64())
+    last, ids, places, sums = None, None, [], []
+    for batch in batches:
+        rows, parts, crcs = [], [], []
+        for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            text = value.as_py()
+            # Mixed corpora repeat a document in successive rows; its tokens are found once.
+            if ids is None or text != last:
+                last, ids = text, np.array([*tokenizer.ids(text or ""), end_id], dtype="<u4")
+                places = cut(len(ids), capacity)
+                sums = [zlib.crc32(ids[start:start + length]) for start, length in places]
+            rows += [(doc_id, piece, *place) for piece, place in enumerate(places)]
+            crcs += sums
+            parts.append(ids)
+        if rows:
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+            found = dict(zip(names, columns, strict=True)) | {"ids_crc32": pa.array(crcs, pa.int64())}
+            if with_ids:  # a document's pieces follow each other, so all ids in a row are the lists' values
+                ends = np.cumsum([0, *(length for *_, length in rows)], dtype=np.int32)
+                found["ids"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts).view(np.int32)))
+            yield pa.record_batch(found)
+
+
 def token_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int = SEQUENCE_TOKENS,
                  end_id: int = END_ID, with_ids: bool = False) -> DataFrame:
     """Tokenize whole documents and cut those that exceed one sequence.
@@ -90,21 +116,9 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int =
     of its ids (little-endian, unsigned 32-bit) and, if ``with_ids``, the ids.
     """
     path = vocabulary_path(vocabulary)
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(path)
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.array([*tokenizer.ids(text.as_py() or ""), end_id], dtype="<u4")
-                for piece, (start, length) in enumerate(cut(len(ids), capacity)):
-                    part = ids[start:start + length]
-                    row = (doc_id, piece, start, length, zlib.crc32(part))
-                    rows.append((*row, part) if with_ids else row)
-            if rows:
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types)], names)
+        return cut_batches(batches, _tokenizer(path), capacity, end_id, with_ids)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, PIECE_SCHEMA + (", ids array<int>" if with_ids else ""))

@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -38,6 +39,24 @@ def test_pieces_hold_all_tokens_and_sequences_have_no_gaps(spark):
         assert sum(n for _, n in own) <= 1024
 
 
+def test_a_repeated_document_is_tokenized_once():
+    """A mixed corpus has its repeats in successive rows, in one batch or across two."""
+    asked = []
+
+    class Letters:
+        def ids(self, text):
+            asked.append(text)
+            return [ord(c) for c in text]
+
+    rows = [(1, "abcde"), (1, "abcde"), (2, None), (3, "abcde"), (3, "abcde")]
+    batches = [pa.record_batch([pa.array(c) for c in zip(*part, strict=True)], ["doc_id", "text"]) for part in (rows[:4], rows[4:])]
+    found = pa.Table.from_batches(packing.cut_batches(iter(batches), Letters(), 4, 2, True)).to_pylist()
+    assert asked == ["abcde", "", "abcde"]
+    assert [(r["doc_id"], r["piece"], r["start"], r["ids"]) for r in found] == [
+        row for k, text in rows for row in ([(k, 0, 0, [97, 98]), (k, 1, 2, [99, 100, 101, 2])] if text else [(k, 0, 0, [2])])]
+    assert all(r["length"] == len(r["ids"]) and r["ids_crc32"] == zlib.crc32(np.array(r["ids"], dtype="<u4")) for r in found)
+
+
 def test_sum_of_squares_packs_nearly_as_tight_as_possible():
     lengths = sorted(np.random.default_rng(1).integers(50, 700, 3000).tolist(), reverse=True)
     sequences = packing.OpenSequences(1024)
