@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pqrforge.operators.space import AXES, near_pairs
+from pqrforge.operators.space import AXES, BLOCK, in_blocks, partners
 
 #: Radius of a water molecule, in angstrom.
 PROBE = 1.4
 #: Test points on each sphere: the area is then right to within about half a percent of the sphere.
-WORDS = 16
-POINTS = 64 * WORDS
+POINTS = 1024
+#: Pairs of spheres whose test points are compared at once.
+MASKS_AT_ONCE = 4096
 
 
 def sphere_points(n: int) -> np.ndarray:
@@ -27,29 +27,23 @@ def sphere_points(n: int) -> np.ndarray:
     return np.column_stack([across * np.cos(turn), across * np.sin(turn), height])
 
 
-def hidden_points(spheres: DataFrame, reach: float) -> DataFrame:
-    """(``structure_id``, ``out_idx``, ``hidden``): on how many of its test points each sphere is inside another.
+def hidden_points(at: np.ndarray, size: np.ndarray, own: np.ndarray, reach: float) -> np.ndarray:
+    """On how many of its test points each own sphere is inside another (0 for the others).
 
-    Each pair of overlapping spheres gives both a mask of points, one bit each, and the masks
-    of a sphere are combined as they are shuffled: no task needs all neighbours of an atom.
+    A sphere that overlaps another gets a mask of the hidden points, one bit each, and its masks are combined.
     """
-    points = sphere_points(POINTS)
-
-    def masks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = [np.column_stack([batch[f"{a}_{n}"].to_numpy() for a in AXES]) for n in (1, 2)]
-            size = [batch[f"size_{n}"].to_numpy() for n in (1, 2)]
-            for mine, other in ((0, 1), (1, 0)):
-                apart = at[mine] - at[other]
-                limit = (size[other] ** 2 - size[mine] ** 2 - (apart**2).sum(axis=1)) / (2 * size[mine])
-                bits = np.packbits(apart @ points.T < limit[:, None], axis=1).view(np.int64)
-                yield pa.record_batch({"structure_id": batch["structure_id"], "out_idx": batch[f"out_idx_{mine + 1}"],
-                                       "mask": pa.FixedSizeListArray.from_arrays(pa.array(bits.ravel()), WORDS).cast(pa.list_(pa.int64()))})
-
-    pairs = near_pairs(spheres, "structure_id", "out_idx", reach, (*AXES, "size")).filter("distance < size_1 + size_2")
-    found = pairs.drop("distance").mapInArrow(masks, "structure_id string, out_idx long, mask array<long>")
-    words = [F.bit_count(F.bit_or(F.col("mask")[k])) for k in range(WORDS)]
-    return found.groupBy("structure_id", "out_idx").agg(sum(words[1:], words[0]).alias("hidden"))
+    points, hidden = sphere_points(POINTS), np.zeros((len(at), POINTS // 8), dtype=np.uint8)
+    for i, j in partners(at, own, reach):
+        apart = at[i] - at[j]
+        overlap = np.flatnonzero(np.sqrt((apart**2).sum(axis=1)) < size[i] + size[j])
+        for k in range(0, len(overlap), MASKS_AT_ONCE):
+            part = overlap[k:k + MASKS_AT_ONCE]
+            mine, other, way = i[part], j[part], apart[part]
+            limit = (size[other] ** 2 - size[mine] ** 2 - (way**2).sum(axis=1)) / (2 * size[mine])
+            masks = np.packbits(way @ points.T < limit[:, None], axis=1)
+            first = np.flatnonzero(np.diff(mine, prepend=-1))  # the pairs of a sphere follow each other
+            hidden[mine[first]] |= np.bitwise_or.reduceat(masks, first, axis=0)
+    return np.bitwise_count(hidden).sum(axis=1, dtype=np.int64)
 
 
 def exposed_surface(pqr: DataFrame, probe: float = PROBE) -> DataFrame:
@@ -57,14 +51,27 @@ def exposed_surface(pqr: DataFrame, probe: float = PROBE) -> DataFrame:
 
     An atom's sphere has its radius plus that of the probe.  What lies inside another sphere
     is hidden.  Rows without coordinates or with no radius of 0 or more have no areas and hide
-    nothing; of equal spheres, only the first one counts.
+    nothing; of equal spheres, only the first one counts.  A sphere meets all others that can hide
+    it in its block of space, so only the spheres are shuffled, most of them once.
     """
     usable = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c}) AND abs({c}) < double('infinity')" for c in (*AXES, "radius"))
     rows = pqr.select("structure_id", "out_idx", *AXES, F.when(F.expr(f"{usable} AND radius >= 0"), F.col("radius") + probe).alias("size"))
-    spheres = rows.filter("size > 0").groupBy("structure_id", *AXES, "size").agg(F.min("out_idx").alias("out_idx"))
-    largest = rows.agg(F.max("size")).first()[0] or 1.0
-    seen = spheres.select("structure_id", "out_idx").join(hidden_points(spheres, 2 * largest), ["structure_id", "out_idx"], "left") \
-        .withColumn("share", 1 - F.coalesce("hidden", F.lit(0)) / POINTS)
+    reach = 2 * (rows.agg(F.max("size")).first()[0] or 1.0)
+
+    def shares(block: pa.Table) -> pa.Table:
+        at = np.column_stack([block[a].to_numpy() for a in AXES])
+        size, out_idx, own = (block[c].to_numpy() for c in ("size", "out_idx", "_own"))
+        order = np.lexsort((out_idx, size, *at.T))
+        spheres = np.column_stack([at, size])[order]
+        single = order[np.append(True, (spheres[1:] != spheres[:-1]).any(axis=1))]
+        share = np.zeros(len(at))
+        counts = hidden_points(at[single], size[single], np.flatnonzero(own[single]), reach)
+        share[single] = 1 - counts / POINTS
+        found = block.select(["structure_id", "out_idx", "size"]).append_column("share", pa.array(share))
+        return found.filter(pa.array(own))
+
+    seen = in_blocks(rows.filter("size > 0"), reach).groupBy("structure_id", *BLOCK).applyInArrow(
+        shares, "structure_id string, out_idx long, size double, share double")
+    alone = rows.filter("size IS NULL OR size <= 0").select("structure_id", "out_idx", "size", F.lit(0.0).alias("share"))
     area = 4 * math.pi * F.col("size") * F.col("size")
-    return rows.join(seen, ["structure_id", "out_idx"], "left").select(
-        "structure_id", "out_idx", area.alias("sphere_area"), F.when(F.col("size").isNotNull(), area * F.coalesce("share", F.lit(0.0))).alias("exposed_area"))
+    return seen.unionByName(alone).select("structure_id", "out_idx", area.alias("sphere_area"), (area * F.col("share")).alias("exposed_area"))

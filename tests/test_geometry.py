@@ -5,13 +5,15 @@ import random
 
 import builders as B
 import frames
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pqrforge.operators import space
 from pqrforge.operators.bonding_sql import BOND_DIFFERENCES_SQL
 from pqrforge.operators.solver_inputs import solver_grids
 from pqrforge.operators.solver_inputs_sql import SOLVER_GRIDS_SQL
-from pqrforge.operators.space import near_pairs
+from pqrforge.operators.space import AXES, in_blocks, near_pairs
 from pqrforge.operators.surface import exposed_surface
 from pqrforge.plans import geometry
 from pqrforge.session import work_dir
@@ -112,3 +114,19 @@ def test_solver_inputs_name_their_pqr_files(spark):
             assert f"structure_id={structure}/" in path and pqr.readline().startswith("ATOM")
     first = [r.line for r in sorted(lines) if r.source_id == min(named)]
     assert first[0] == "read" and first[-1] == "quit" and first[5].startswith("    dime ")
+
+
+def test_most_points_are_sent_to_one_block(spark):
+    """A point goes only to the blocks that it is within reach of, not to all cells around it."""
+    rng = random.Random(8)
+    frame = spark.createDataFrame([tuple(rng.uniform(-40, 40) for _ in AXES) for _ in range(2000)], "x double, y double, z double")
+    sent = in_blocks(frame, 2.0).groupBy("_own").count().collect()
+    assert {r._own: r["count"] for r in sent}[True] == 2000 and sum(r["count"] for r in sent) < 2.2 * 2000
+
+
+def test_partners_found_some_at_a_time(monkeypatch):
+    monkeypatch.setattr(space, "AT_ONCE", 50)
+    at, own = np.random.default_rng(3).uniform(0, 9, (200, 3)), np.arange(0, 200, 3)
+    parts = list(space.partners(at, own, 1.5))
+    found = [(int(a), int(b)) for i, j in parts for a, b in zip(i, j, strict=True) if math.dist(at[a], at[b]) <= 1.5]
+    assert len(parts) > 5 and sorted(found) == [(a, b) for a in own for b in range(200) if a != b and math.dist(at[a], at[b]) <= 1.5]
