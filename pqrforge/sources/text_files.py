@@ -28,14 +28,15 @@ def read_text_files(spark: SparkSession, paths: str | list[str], key_column: str
     ``line_end=None`` they end at either or both together.
     """
     reader = spark.read if line_end is None else spark.read.option("lineSep", line_end)
-    path = F.col("_metadata.file_path")
+    path = F.col("_path")
     key = _decoded(F.regexp_extract(path, f"/{key_column}=([^/]*)/", 1) if key_column
                    else F.regexp_extract(path, r"([^/]*?)(?:\.[^./]*)?$", 1))
-    rows = reader.text(paths).select(key.alias("source_id"), path.alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
+    rows = reader.text(paths).select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
                                      F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # A file's key is found once per block, not for each line.
     carry = rows.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n")) \
-        .select("_path", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+        .select("_path", "_block", key.alias("source_id"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     within = F.row_number().over(Window.partitionBy("_path", "_block").orderBy("_row"))
     return rows.join(carry, ["_path", "_block"]).select("source_id", (F.col("_before") + within).alias("line_no"), "line")
 
