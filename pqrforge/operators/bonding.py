@@ -23,15 +23,15 @@ def covalent_radius(element: Column) -> Column:
 
 
 def bonds_by_distance(atoms: DataFrame) -> DataFrame:
-    """(``structure_id``, ``atom_idx_1``, ``atom_idx_2``): atoms near enough to be bonded.
+    """(``structure_id``, ``atom_idx_1``, ``atom_idx_2``, ``distance``): atoms near enough to be bonded.
 
-    Distances count to three decimals.
+    Distances count to three decimals, but are returned unrounded.
     """
     known = atoms.withColumn("_r", covalent_radius(F.col("atom_symbol"))).filter("_r IS NOT NULL")
     reach = (2 * max(COVALENT_RADII.values()) + TOLERANCE) / 100 + 0.001  # rounding may bring a pair nearer
     thousandths = F.rint(F.round("distance", 3) * 1000).cast("bigint")
     return near_pairs(known, "structure_id", "atom_idx", reach, ("_r",)) \
-        .filter(thousandths <= 10 * (F.col("_r_1") + F.col("_r_2") + TOLERANCE)).select("structure_id", "atom_idx_1", "atom_idx_2")
+        .filter(thousandths <= 10 * (F.col("_r_1") + F.col("_r_2") + TOLERANCE)).select("structure_id", "atom_idx_1", "atom_idx_2", "distance")
 
 
 def bonds_by_name(top_atoms: DataFrame, bonds: DataFrame, templates: DataFrame) -> DataFrame:
@@ -52,17 +52,18 @@ def bonds_by_name(top_atoms: DataFrame, bonds: DataFrame, templates: DataFrame)
 
 
 def listed_bonds(atoms: DataFrame, named: DataFrame, requests: DataFrame) -> DataFrame:
-    """(``structure_id``, ``atom_idx_1``, ``atom_idx_2``): the atoms of each structure that its topology joins."""
+    """(``structure_id``, ``atom_idx_1``, ``atom_idx_2``, ``apart``): the atoms of each structure that its topology joins, with their distance."""
     core = F.col("residue_name") == st.CORE
     mine = enrich.with_request(atoms, requests).select(
         "structure_id", "topology_id", "_salt", "atom_idx", F.when(core, CORE_STATE).otherwise(F.col("state")).alias("state"),
         F.when(core, F.lit("")).otherwise(F.coalesce("residue_number", F.lit(""))).alias("residue"),
-        F.when(core, F.col("atom_id").cast("string")).otherwise(F.col("atom_name")).alias("name"))
+        F.when(core, F.col("atom_id").cast("string")).otherwise(F.col("atom_name")).alias("name"), *AXES)
     partners = enrich.look_up(mine, named, requests, {"state": "_state", "name": "_from"}).filter("_to IS NOT NULL") \
-        .select("structure_id", "state", "residue", F.col("_to").alias("name"), F.col("atom_idx").alias("atom_idx_1"))
-    others = mine.select("structure_id", "state", "residue", "name", F.col("atom_idx").alias("atom_idx_2"))
+        .select("structure_id", "state", "residue", F.col("_to").alias("name"), F.col("atom_idx").alias("atom_idx_1"), *[F.col(a).alias(f"_{a}") for a in AXES])
+    others = mine.select("structure_id", "state", "residue", "name", F.col("atom_idx").alias("atom_idx_2"), *AXES)
+    squares = [(F.col(f"_{a}") - F.col(a)) * (F.col(f"_{a}") - F.col(a)) for a in AXES]
     return partners.join(others, ["structure_id", "state", "residue", "name"]).filter("atom_idx_1 < atom_idx_2") \
-        .select("structure_id", "atom_idx_1", "atom_idx_2").distinct()
+        .select("structure_id", "atom_idx_1", "atom_idx_2", F.sqrt(sum(squares, F.lit(0.0))).alias("apart")).distinct()
 
 
 def compare_bonds(atoms: DataFrame, top_atoms: DataFrame, bonds: DataFrame, templates: DataFrame, requests: DataFrame) -> DataFrame:
@@ -73,10 +74,6 @@ def compare_bonds(atoms: DataFrame, top_atoms: DataFrame, bonds: DataFrame, temp
     pair = ["structure_id", "atom_idx_1", "atom_idx_2"]
     near = bonds_by_distance(atoms).withColumn("_near", F.lit(True))
     listed = listed_bonds(atoms, bonds_by_name(top_atoms, bonds, templates), requests).withColumn("_listed", F.lit(True))
-    differ = near.join(listed, pair, "full_outer").filter("_near IS NULL OR _listed IS NULL") \
-        .select(*pair, F.when(F.col("_near"), "extra").otherwise("missing").alias("kind"))
-    for n in (1, 2):
-        place = atoms.select("structure_id", F.col("atom_idx").alias(f"atom_idx_{n}"), F.struct(*AXES).alias(f"_at_{n}"))
-        differ = differ.join(place, ["structure_id", f"atom_idx_{n}"])
-    squares = [(F.col(f"_at_1.{a}") - F.col(f"_at_2.{a}")) * (F.col(f"_at_1.{a}") - F.col(f"_at_2.{a}")) for a in AXES]
-    return differ.select(*pair, "kind", F.sqrt(sum(squares, F.lit(0.0))).alias("distance"))
+    # Both sides bring the distance, so the atoms need not be looked up again for each pair.
+    return near.join(listed, pair, "full_outer").filter("_near IS NULL OR _listed IS NULL").select(
+        *pair, F.when(F.col("_near"), "extra").otherwise("missing").alias("kind"), F.when(F.col("_near"), F.col("distance")).otherwise(F.col("apart")).alias("distance"))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pqrforge.operators import space
+from pqrforge.operators.bonding import bonds_by_distance
 from pqrforge.operators.bonding_sql import BOND_DIFFERENCES_SQL
 from pqrforge.operators.solver_inputs import solver_grids
 from pqrforge.operators.solver_inputs_sql import SOLVER_GRIDS_SQL
@@ -130,3 +131,9 @@ def test_partners_found_some_at_a_time(monkeypatch):
     parts = list(space.partners(at, own, 1.5))
     found = [(int(a), int(b)) for i, j in parts for a, b in zip(i, j, strict=True) if math.dist(at[a], at[b]) <= 1.5]
     assert len(parts) > 5 and sorted(found) == [(a, b) for a in own for b in range(200) if a != b and math.dist(at[a], at[b]) <= 1.5]
+
+
+def test_near_atoms_bring_their_unrounded_distance(spark):
+    atoms = spark.createDataFrame([("s", k, "O", x, 0.0, 0.0) for k, x in enumerate((0.0, 1.23456, 9.0))],
+                                  "structure_id string, atom_idx long, atom_symbol string, x double, y double, z double")
+    assert [tuple(r) for r in bonds_by_distance(atoms).collect()] == [("s", 0, 1, 1.23456)]
