@@ -57,7 +57,15 @@ def pqr_line(atom_id: Column, atom_name: Column, residue_name: Column, chain_id:
              residue_number: Column, x: Column, y: Column, z: Column, charge: Column,
              radius: Column) -> Column:
     """One PQR atom line; wide values widen the line and nothing is cut."""
-    return F.concat(
+    numbers = [(x, 3), (y, 3), (z, 3), (charge, 4), (radius, 4)]
+    complete = atom_id.isNotNull()
+    for value, _ in numbers:
+        complete = complete & value.isNotNull() & ~F.isnan(value)
+    # Nearly all lines are complete, and those take a single call of the formatter.
+    at_once = F.format_string(
+        PQR_LINE_FORMAT, atom_id, *[F.coalesce(c, F.lit("")) for c in (atom_name, residue_name, chain_id, residue_number)],
+        *[round_half_even_exact(value, digits) for value, digits in numbers])
+    return F.when(complete, at_once).otherwise(F.concat(
         F.lit("ATOM  "), integer(atom_id, 5), F.lit(" "),
         text(atom_name, 4, True), F.lit(" "),
         text(residue_name, 3, True), F.lit(" "),
@@ -66,4 +74,4 @@ def pqr_line(atom_id: Column, atom_name: Column, residue_name: Column, chain_id:
         fixed(x, 8, 3), fixed(y, 8, 3), fixed(z, 8, 3), F.lit(" "),
         fixed(charge, 7, 4), F.lit(" "),
         fixed(radius, 6, 4),
-    )
+    ))

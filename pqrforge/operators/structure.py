@@ -79,11 +79,9 @@ def current_atom_lines(pdb_lines: DataFrame, as_of: str | None = None) -> DataFr
     joined = rows.filter("_atom").join(carry, (rows["structure_id"] == carry["_s"]) & (rows["_chunk"] == carry["_c"]))
     joined = joined.filter(F.col("received_at") >= F.col("_latest"))
     within = Window.partitionBy("structure_id", "_chunk").orderBy("line_no")
-    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = joined.withColumn("_first", _keep_first_copy(joined))
-    counted = flagged.withColumn(
-        "_seen", F.sum(F.when(F.col("_atom") & F.col("_first"), 1).otherwise(0)).over(upto))
-    return counted.filter(F.col("_atom") & F.col("_first")).select(
+    # Only atom lines are left and copies share a rank, so one pass over the text finds both.
+    counted = joined.withColumns({"_first": _keep_first_copy(joined), "_seen": F.dense_rank().over(within)})
+    return counted.filter("_first").select(
         "structure_id", "received_at", "line_no", "line",
         (F.col("_carry") + F.col("_seen") - 1).cast("bigint").alias("atom_idx"))
 

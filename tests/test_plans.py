@@ -3,7 +3,9 @@
 import pytest
 
 import frames
+from pqrforge.operators import structure
 from pqrforge.plans import jobs
+from pqrforge.sources.tables import read_table
 
 JOBS = ["ingest_structure_files", "topology_atoms", "core_charges", "ligand_charges", "check_pdb_lines",
         "label_dihedrals", "order_atoms", "check_core_alignment", "structure_composition"]
@@ -37,3 +39,8 @@ def test_no_unpartitioned_window(spark, name):
 def test_failing_on_issues_stops_the_run(spark):
     with pytest.raises(ValueError, match="input issues"):
         jobs.structures_to_pqr(spark, frames.scale_dir("odd"), on_error="fail")
+
+
+def test_the_text_of_atom_lines_passes_one_window(spark):
+    plan = plan_of(structure.current_atom_lines(read_table(spark, frames.scale_dir("sf0.001"), "pdb_lines")))
+    assert len([line for line in plan.split("\n") if "Window [" in line and "line_no" in line]) == 1
