@@ -36,19 +36,21 @@ def chunk_of(order: Column | str, size: int | None = None) -> Column:
     return F.floor(o / F.lit(size or chunk_rows())).cast("bigint")
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str], prefix: str):
-    return [left[c].eqNullSafe(right[prefix + c]) for c in cols]
+def _same(left: DataFrame, right: DataFrame, cols: Sequence[str], prefix: str, never_null: bool):
+    """After a join by plain equality, the rows are already dealt for windows over these columns."""
+    return [left[c] == right[prefix + c] if never_null else left[c].eqNullSafe(right[prefix + c]) for c in cols]
 
 
 def sequence_number(df: DataFrame, keys: Sequence[str], chunk_cols: Sequence[str],
                     order_cols: Sequence[Column | str], out: str, start: int = 1,
-                    distinct_on: str | None = None) -> DataFrame:
+                    distinct_on: str | None = None, never_null: bool = False) -> DataFrame:
     """Number the rows of each ``keys`` group in the order (chunk_cols, order_cols).
 
     ``chunk_cols`` must already exist in ``df`` and be ordered consistently
     with the full order, so the numbering equals
     ``row_number() over (partition by keys order by chunk_cols, order_cols)``
     plus ``start - 1``.  ``order_cols`` must break every tie within a chunk.
+    With ``never_null``, which promises that no key or chunk is NULL, rows are shuffled once.
 
     With ``distinct_on`` (a column that ``order_cols`` starts with), rows
     equal in it are copies: each value is numbered once and only its first
@@ -63,7 +65,7 @@ def sequence_number(df: DataFrame, keys: Sequence[str], chunk_cols: Sequence[str
     carry = counts.select(
         *[F.col(c).alias("_c_" + c) for c in group],
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry"))
-    joined = df.join(carry, _null_safe_on(df, carry, group, "_c_"), "inner")
+    joined = df.join(carry, _same(df, carry, group, "_c_", never_null), "inner")
     joined = joined.drop(*["_c_" + c for c in group])
     within = Window.partitionBy(*group).orderBy(*order_cols)
     if distinct_on:
@@ -85,11 +87,16 @@ def line_sequence(df: DataFrame, keys: Sequence[str], order: str, out: str,
 
 
 def running(df: DataFrame, keys: Sequence[str], order: str,
-            specs: dict[str, tuple[str, Column]], size: int | None = None) -> DataFrame:
+            specs: dict[str, tuple[str, Column]], size: int | None = None, rank: str | None = None,
+            never_null: bool = False) -> DataFrame:
     """Inclusive running aggregates over ``order`` within ``keys``.
 
     ``specs`` maps an output name to ``(kind, column)`` with kind ``sum``
     (NULLs count as nothing), ``max`` or ``last`` (the latest non-NULL value).
+    With ``never_null``, which promises that no key or ``order`` is NULL, rows are shuffled once.
+
+    With ``rank``, rows equal in ``order`` are copies: only one is kept, and the column
+    ``rank`` numbers the values of ``order`` within their chunk from 1.
     """
     keys = list(keys)
     group = keys + ["_chunk"]
@@ -120,7 +127,7 @@ def running(df: DataFrame, keys: Sequence[str], order: str,
         else:
             carried.append(F.max(k).over(before).getField("v").alias(f"_p_{name}"))
     carry = chunks.select(*[F.col(c).alias("_c_" + c) for c in group], *carried)
-    joined = staged.join(carry, _null_safe_on(staged, carry, group, "_c_"), "inner")
+    joined = staged.join(carry, _same(staged, carry, group, "_c_", never_null), "inner")
     joined = joined.drop(*["_c_" + c for c in group])
 
     upto = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
@@ -133,5 +140,10 @@ def running(df: DataFrame, keys: Sequence[str], order: str,
             outputs[name] = F.greatest(p, F.max(v).over(upto))
         else:
             outputs[name] = F.coalesce(F.last(v, ignorenulls=True).over(upto), p)
+    if rank:
+        ordered = Window.partitionBy(*group).orderBy(order)
+        outputs |= {rank: F.dense_rank().over(ordered), "_previous": F.lag(order).over(ordered)}
     result = joined.withColumns(outputs)
+    if rank:
+        result = result.filter(F.col("_previous").isNull() | (F.col("_previous") != F.col(order))).drop("_previous")
     return result.drop("_chunk", *[f"_v_{n}" for n in specs], *[f"_p_{n}" for n in specs])

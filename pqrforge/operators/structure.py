@@ -40,17 +40,26 @@ def _chunked_rows(pdb_lines: DataFrame, as_of: str | None) -> DataFrame:
                         is_atom_record(F.col("line")).alias("_atom"))
 
 
-def _chunk_stats(rows: DataFrame) -> DataFrame:
-    """Distinct atom lines per (structure, chunk, delivery), from ``_chunked_rows``."""
-    return rows.groupBy("structure_id", "_chunk", "received_at").agg(
-        F.countDistinct(F.when(F.col("_atom"), F.col("line_no"))).alias("_n"))
+def _latest_chunks(rows: DataFrame) -> DataFrame:
+    """(structure_id, _chunk, _latest): the chunks of each structure's latest delivery, from ``_chunked_rows``."""
+    whole = Window.partitionBy("structure_id")
+    return rows.select("structure_id", "_chunk", "received_at").distinct() \
+        .withColumn("_latest", F.max("received_at").over(whole)) \
+        .filter(F.col("received_at") == F.col("_latest")).drop("received_at")
 
 
-def _latest_chunks(stats: DataFrame) -> DataFrame:
-    """Per-(structure, chunk, delivery) rows reduced to each structure's latest delivery."""
-    whole = Window.partitionBy("structure_id")
-    return stats.withColumn("_latest", F.max("received_at").over(whole)) \
-        .filter(F.col("received_at") == F.col("_latest"))
+def _atoms_before(rows: DataFrame, latest: DataFrame) -> DataFrame:
+    """``latest`` with ``_carry``, the atom lines in the file's preceding chunks.
+
+    Only files of several chunks are counted.  They have a line number of at least a
+    chunk's size, so their list is short and the rows need not be shuffled to find them.
+    """
+    long = latest.filter("_chunk > 0").select("structure_id", "_latest").distinct()
+    counts = rows.filter("_atom").join(F.broadcast(long), "structure_id").filter(F.col("received_at") == F.col("_latest")) \
+        .groupBy("structure_id", "_chunk").agg(F.countDistinct("line_no").alias("_n"))
+    before = Window.partitionBy("structure_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    return latest.join(counts, ["structure_id", "_chunk"], "left") \
+        .withColumn("_carry", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
 
 
 def _keep_first_copy(df: DataFrame) -> Column:
@@ -63,19 +72,15 @@ def current_atom_lines(pdb_lines: DataFrame, as_of: str | None = None) -> DataFr
     """Atom-record lines of each structure's current file, numbered by ``atom_idx``.
 
     The text is shuffled once, by (structure_id, line chunk).  A pass without it
-    counts the distinct atom lines per (structure, chunk, delivery); a window over
-    that small table finds each structure's latest delivery and carries the
-    counts of its preceding chunks.  Joined to the rows, it keeps only the latest
+    lists the chunks of each delivery; a window over that small table finds each
+    structure's latest one, and files of several chunks get the counts of the
+    preceding ones.  Joined to the rows, it keeps only the latest
     delivery's, and a window per chunk, which needs no further shuffle, numbers
     them while dropping repeated rows.
     """
     rows = _chunked_rows(pdb_lines, as_of)
-    stats = _chunk_stats(rows)
-    before = Window.partitionBy("structure_id").orderBy("_chunk").rowsBetween(
-        Window.unboundedPreceding, -1)
-    latest = _latest_chunks(stats)
-    carry = latest.select(F.col("structure_id").alias("_s"), F.col("_chunk").alias("_c"), "_latest",
-                          F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry"))
+    carry = _atoms_before(rows, _latest_chunks(rows)).select(
+        F.col("structure_id").alias("_s"), F.col("_chunk").alias("_c"), "_latest", "_carry")
     joined = rows.filter("_atom").join(carry, (rows["structure_id"] == carry["_s"]) & (rows["_chunk"] == carry["_c"]))
     joined = joined.filter(F.col("received_at") >= F.col("_latest"))
     within = Window.partitionBy("structure_id", "_chunk").orderBy("line_no")
@@ -96,8 +101,7 @@ def delivery_lines(pdb_lines: DataFrame, as_of: str | None = None,
     many tasks.
     """
     rows = _chunked_rows(pdb_lines, as_of)
-    latest = _latest_chunks(_chunk_stats(rows)).select(F.col("structure_id").alias("_s"),
-                                          F.col("_chunk").alias("_c"), "_latest")
+    latest = _latest_chunks(rows).select(F.col("structure_id").alias("_s"), F.col("_chunk").alias("_c"), "_latest")
     joined = rows.join(latest, (rows["structure_id"] == latest["_s"]) & (rows["_chunk"] == latest["_c"]))
     current = joined.filter(F.col("received_at") >= F.col("_latest"))
     current = current.withColumn("_first", _keep_first_copy(current)).filter(F.col("_first"))
@@ -321,7 +325,7 @@ def output_order(rows: DataFrame, tie_cols: tuple[str, ...] = ()) -> DataFrame:
     })
     numbered = sequence_number(staged, ["structure_id"], ["_kind", "_rnull", "_res", "_blk"],
                                [F.col("atom_idx"), *[F.col(c).asc_nulls_first() for c in tie_cols]],
-                               "out_idx", start=1)
+                               "out_idx", start=1, never_null=True)
     return numbered.drop("_kind", "_rnull", "_res", "_blk")
 
 

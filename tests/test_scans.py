@@ -36,6 +36,16 @@ def test_running_equals_window(spark):
     assert sorted(got.select("key", "o", "sm", "mx", "ls").collect()) == sorted(want.collect())
 
 
+def test_rows_with_keys_are_shuffled_once(spark):
+    df = frame(spark)
+    for got in (scans.sequence_number(df.withColumn("c", F.floor(F.col("o") / 7)), ["key"], ["c"], ["o"], "n", never_null=True),
+                scans.running(df, ["key"], "o", {"n": ("sum", F.lit(1))}, size=7, never_null=True)):
+        # The join deals the rows by their plain columns, as the window after it needs them.
+        assert "hashpartitioning(coalesce(" not in got._jdf.queryExecution().executedPlan().toString()
+        want = df.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("o")))
+        assert sorted(got.select("key", "o", "n").collect()) == sorted(want.select("key", "o", "n").collect())
+
+
 def test_salted_expansion_equals_plain_join(spark):
     from pqrforge.operators.enrich import expand_per_structure
     req = spark.createDataFrame([(f"s{i}", "hot" if i % 3 else f"t{i % 5}") for i in range(200)],

@@ -4,9 +4,10 @@ import os
 
 import builders as B
 import pytest
+from pyspark.sql import functions as F
 
 from pqrforge.operators import scans
-from pqrforge.plans.trajectories import convert_trajectories, split_frames
+from pqrforge.plans.trajectories import convert_trajectories, frame_parts, split_frames
 from pqrforge.session import work_dir
 
 ATOMS = [B.pdb_line(serial=1, name="SI1"), B.pdb_line(serial=2, name="O1")]
@@ -34,6 +35,16 @@ def test_frames_across_chunks(spark, monkeypatch, chunk):
                      ("b", 1, 1, True), ("c", 1, 7, False), ("c", 1, 7, True), ("d", 1, 1, False), ("d", 1, 1, True)]
 
 
+def test_records_are_numbered_across_chunks(spark, monkeypatch):
+    monkeypatch.setattr(scans, "CHUNK_ROWS", 3)
+    records = split_frames(lines(spark, {"a": framed(ATOMS * 4, ATOMS), "b": ATOMS * 3})).withColumn("structure_id", F.concat_ws(":", "trajectory_id", "model"))
+    parts = frame_parts(records).drop("trajectory_id", "model", "frame")
+    found = records.withColumn("_part", scans.chunk_of("line_no")).join(parts, ["structure_id", "_part"]) \
+        .selectExpr("structure_id", "line_no", "_before + rank - _first AS atom_idx")
+    assert sorted(tuple(r) for r in found.collect()) == [("a:1", k + 2, k) for k in range(8)] + [("a:2", k + 12, k) for k in range(2)] \
+        + [("b:1", k + 1, k) for k in range(6)]
+
+
 def test_a_broken_frame_costs_only_itself(spark):
     moved = [B.pdb_line(serial=1, name="SI1", x=9.0), ATOMS[1]]
     broken = [ATOMS[0], B.pdb_line(serial=2, name="O1")[:70]]
