@@ -137,7 +137,11 @@ def ligand_state_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_atoms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.order_atoms(Corpus(spark, tables_dir).atoms)
+    c = Corpus(spark, tables_dir)
+    # The order reads the atoms several times; four stored columns spare numbering the lines each time.
+    path = f"{work_dir(spark, 'atom-order')}/atoms"
+    write_parquet(c.atoms.select("structure_id", "atom_idx", "residue_name", "residue_number").filter(F.col("residue_name").isin(st.CORE, st.LIGAND)), path)
+    return st.order_atoms(spark.read.parquet(path))
 
 
 def residue_kind_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
