@@ -567,12 +567,34 @@ def sync_pqr_folder(spark: SparkSession, c: Corpus, folder: str) -> DataFrame:
 
 
 def solver_rerun_list(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_RERUN_SINCE) -> DataFrame:
-    """Which structures' PQR files differ from those of the time ``as_of`` (UTC)."""
-    now = Corpus(spark, tables_dir)
+    """Which structures' PQR files differ from those of the time ``as_of`` (UTC).
+
+    A structure's text follows from its file, its topology, its radius table and its request.
+    Those with the same inputs at both times are converted once, the others for each time.
+    """
+    now, out = Corpus(spark, tables_dir), work_dir(spark, "rerun")
     then = corpus_as_of(spark, now, as_of)
-    for name, c in (("then", then), ("now", now)):
-        convert_inputs(spark, c, work_dir(spark, f"rerun-{name}"), export_files=False)
-    return export.changed_files(export.pqr_text(then.pqr), export.pqr_text(now.pqr))
+    convert_inputs(spark, now, f"{out}/now", export_files=False)
+    a, b = (inputs_in_force(c).select("structure_id", F.struct("topology_id", "ff_id", "delivered", "revised").alias(name))
+            for name, c in (("then", then), ("now", now)))
+    write_parquet(a.join(b, "structure_id").select("structure_id", F.col("then").eqNullSafe(F.col("now")).alias("alike")), f"{out}/requested")
+    requested = spark.read.parquet(f"{out}/requested")
+    alike, other = (requested.filter(c).select("structure_id") for c in ("alike", "NOT alike"))
+    before = Corpus.of_frames(spark, itp_lines=then.itp_lines, ff_lines=then.ff_lines,
+                              **{name: getattr(then, name).join(other, "structure_id", "left_semi") for name in ("pdb_lines", "manifest")})
+    convert_inputs(spark, before, f"{out}/then", export_files=False)
+    after = export.pqr_text(now.pqr)
+    n = F.count(F.lit(1))
+    same = after.join(alike, "structure_id", "left_semi").groupBy("structure_id").agg(
+        F.lit("same").alias("status"), n.alias("n_before"), n.alias("n_after"), F.lit(0).cast("bigint").alias("n_changed"))
+    return export.changed_files(export.pqr_text(before.pqr), after.join(alike, "structure_id", "left_anti")).unionByName(same)
+
+
+def inputs_in_force(c: Corpus) -> DataFrame:
+    """Each current request with the times of its latest coordinate file (``delivered``) and topology (``revised``)."""
+    files = c.pdb_lines.groupBy("structure_id").agg(F.max("received_at").alias("delivered"))
+    topologies = c.itp_lines.groupBy("topology_id").agg(F.max("received_at").alias("revised"))
+    return c.current.select("structure_id", "topology_id", "ff_id").join(files, "structure_id", "left").join(topologies, "topology_id", "left")
 
 
 def convert_files(spark: SparkSession, pdb_files: str, itp_files: str, radius_files: str, requests: DataFrame,
