@@ -528,10 +528,11 @@ def verify_pqr_export(spark: SparkSession, tables_dir: str, out_dir: str | None
     Returns, per exported structure, the number of lines expected, the number
     read back from its file and the number that differ (0 for a sound export).
     """
-    c, out = convert_corpus(spark, tables_dir, out_dir)
+    out = _out(spark, out_dir, "conversion")
+    rendered = export_pqr_files(spark, tables_dir, out)
     written = read_text_files(spark, f"{out}/pqr_files", key_column="structure_id") \
         .withColumnRenamed("source_id", "structure_id")
-    report = export.compare_written(export.pqr_text(c.pqr), written)
+    report = export.compare_written(rendered, written)
     write_parquet(report, f"{out}/export_check")
     return spark.read.parquet(f"{out}/export_check")
 
