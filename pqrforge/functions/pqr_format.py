@@ -38,10 +38,14 @@ def _missing(width: int) -> Column:
     return F.lit("nan".rjust(width))
 
 
+def _rounded(x: Column, width: int, digits: int) -> Column:
+    text = F.format_string(f"%{width}.{digits}f", x)
+    return F.when(x.isNull() | F.isnan(x), _missing(width)).otherwise(text)
+
+
 def fixed(x: Column, width: int, digits: int) -> Column:
     """``%{width}.{digits}f`` of ``x``; NULL and NaN print as ``nan``."""
-    text = F.format_string(f"%{width}.{digits}f", round_half_even_exact(x, digits))
-    return F.when(x.isNull() | F.isnan(x), _missing(width)).otherwise(text)
+    return _rounded(round_half_even_exact(x, digits), width, digits)
 
 
 def integer(x: Column, width: int) -> Column:
@@ -53,25 +57,37 @@ def text(x: Column, width: int, left: bool) -> Column:
     return F.format_string(f"%-{width}s" if left else f"%{width}s", F.coalesce(x, F.lit("")))
 
 
+#: The decimals of a PQR line's numbers.
+PQR_DIGITS = {"x": 3, "y": 3, "z": 3, "charge": 4, "radius": 4}
+
+
 def pqr_line(atom_id: Column, atom_name: Column, residue_name: Column, chain_id: Column,
              residue_number: Column, x: Column, y: Column, z: Column, charge: Column,
              radius: Column) -> Column:
     """One PQR atom line; wide values widen the line and nothing is cut."""
-    numbers = [(x, 3), (y, 3), (z, 3), (charge, 4), (radius, 4)]
+    numbers = [round_half_even_exact(value, digits) for value, digits in zip((x, y, z, charge, radius), PQR_DIGITS.values())]
+    return rounded_pqr_line(atom_id, atom_name, residue_name, chain_id, residue_number, *numbers)
+
+
+def rounded_pqr_line(atom_id: Column, atom_name: Column, residue_name: Column, chain_id: Column,
+                     residue_number: Column, x: Column, y: Column, z: Column, charge: Column,
+                     radius: Column) -> Column:
+    """``pqr_line`` of numbers that are rounded to ``PQR_DIGITS`` already."""
+    numbers = (x, y, z, charge, radius)
     complete = atom_id.isNotNull()
-    for value, _ in numbers:
+    for value in numbers:
         complete = complete & value.isNotNull() & ~F.isnan(value)
     # Nearly all lines are complete, and those take a single call of the formatter.
     at_once = F.format_string(
         PQR_LINE_FORMAT, atom_id, *[F.coalesce(c, F.lit("")) for c in (atom_name, residue_name, chain_id, residue_number)],
-        *[round_half_even_exact(value, digits) for value, digits in numbers])
+        *numbers)
     return F.when(complete, at_once).otherwise(F.concat(
         F.lit("ATOM  "), integer(atom_id, 5), F.lit(" "),
         text(atom_name, 4, True), F.lit(" "),
         text(residue_name, 3, True), F.lit(" "),
         text(chain_id, 1, False), F.lit(" "),
         text(residue_number, 5, False), F.lit(" "),
-        fixed(x, 8, 3), fixed(y, 8, 3), fixed(z, 8, 3), F.lit(" "),
-        fixed(charge, 7, 4), F.lit(" "),
-        fixed(radius, 6, 4),
+        _rounded(x, 8, 3), _rounded(y, 8, 3), _rounded(z, 8, 3), F.lit(" "),
+        _rounded(charge, 7, 4), F.lit(" "),
+        _rounded(radius, 6, 4),
     ))

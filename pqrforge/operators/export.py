@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pqrforge.functions.pqr_format import pqr_line
+from pqrforge.functions.pqr_format import PQR_DIGITS, round_half_even_exact, rounded_pqr_line
 
 TRAILER = ("TER", "END")
 
 
 def pqr_text(pqr: DataFrame) -> DataFrame:
     """(structure_id, line_no, line) for every structure of the PQR table."""
-    atoms = pqr.select(
-        "structure_id", F.col("out_idx").alias("line_no"),
-        pqr_line(F.col("atom_id"), F.col("atom_name"), F.col("residue_name"), F.col("chain_id"),
-                 F.col("residue_number"), F.col("x"), F.col("y"), F.col("z"), F.col("charge"),
-                 F.col("radius")).alias("line"))
+    fields = ["atom_id", "atom_name", "residue_name", "chain_id", "residue_number"]
+    # The line is made in a step of its own, as it reads each rounded number more than once.
+    rounded = pqr.select("structure_id", F.col("out_idx").alias("line_no"), *fields,
+                         *[round_half_even_exact(F.col(c), digits).alias(c) for c, digits in PQR_DIGITS.items()])
+    atoms = rounded.select("structure_id", "line_no", rounded_pqr_line(*[F.col(c) for c in [*fields, *PQR_DIGITS]]).alias("line"))
     ends = pqr.groupBy("structure_id").agg(F.max("out_idx").alias("_n"))
     trailer = ends.select("structure_id", F.posexplode(F.array(*[F.lit(t) for t in TRAILER]))
                           .alias("_k", "line"), "_n")
@@ -68,13 +68,14 @@ def parse_pqr(lines: DataFrame) -> DataFrame:
     The number ``nan`` and blank fields are NULL; lines without an atom give no row.
     """
     names = ["atom_id", "atom_name", "residue_name", "chain_id", "residue_number", "x", "y", "z", "charge", "radius"]
-    field = {n: F.trim(F.regexp_extract("line", PQR_LINE, i)) for i, n in enumerate(names, start=1)}
-    texts = [F.nullif(field[n], F.lit("")).alias(n) for n in names[1:5]]
-    numbers = [F.when(field[n] != "nan", field[n]).try_cast("double").alias(n) for n in names[5:]]
+    # One match cuts a line into all its fields, set apart by the one character that no line holds.
+    cut = F.split(F.regexp_replace("line", PQR_LINE, "\n".join(f"${i}" for i in range(1, len(names) + 1))), "\n")
     # Atom lines come first in a file, so a line's number is its atom's.
-    return lines.filter(F.col("line").startswith("ATOM")).select(
-        "structure_id", F.col("line_no").cast("bigint").alias("out_idx"), F.lit("ATOM").alias("records"),
-        F.when(field["atom_id"] != "nan", field["atom_id"]).try_cast("bigint").alias("atom_id"), *texts, *numbers)
+    atoms = lines.filter(F.col("line").startswith("ATOM")).select("structure_id", F.col("line_no").cast("bigint").alias("out_idx"), cut.alias("_f"))
+    field = {n: F.get("_f", F.lit(i)) for i, n in enumerate(names)}
+    texts = [F.nullif(F.trim(field[n]), F.lit("")).alias(n) for n in names[1:5]]
+    numbers = [F.when(field[n] != "nan", field[n]).try_cast("double").alias(n) for n in names[5:]]
+    return atoms.select("structure_id", "out_idx", F.lit("ATOM").alias("records"), field["atom_id"].try_cast("bigint").alias("atom_id"), *texts, *numbers)
 
 
 def changed_files(before: DataFrame, after: DataFrame) -> DataFrame:

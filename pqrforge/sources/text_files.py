@@ -34,11 +34,11 @@ def read_text_files(spark: SparkSession, paths: str | list[str], key_column: str
     rows = reader.text(paths).select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
                                      F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    # A file's key is found once per block, not for each line.
-    carry = rows.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n")) \
-        .select("_path", "_block", key.alias("source_id"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    within = F.row_number().over(Window.partitionBy("_path", "_block").orderBy("_row"))
-    return rows.join(carry, ["_path", "_block"]).select("source_id", (F.col("_before") + within).alias("line_no"), "line")
+    # A block's lines are read one after another, so a line's number follows from that of the block's first
+    # line.  This table has a row per block, and a file's key is found there, not for each line.
+    blocks = rows.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")) \
+        .select("_path", "_block", key.alias("source_id"), (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return rows.join(blocks.hint("shuffle_hash"), ["_path", "_block"]).select("source_id", (F.col("_row") + F.col("_shift")).alias("line_no"), "line")
 
 
 def as_pdb_lines(lines: DataFrame, received_at: str) -> DataFrame:

@@ -3,9 +3,11 @@
 import pytest
 
 import frames
-from pqrforge.operators import structure
+from pqrforge import schemas
+from pqrforge.operators import export, structure
 from pqrforge.plans import jobs
 from pqrforge.sources.tables import read_table
+from pqrforge.sources.text_files import read_text_files
 
 JOBS = ["ingest_structure_files", "topology_atoms", "core_charges", "ligand_charges", "check_pdb_lines",
         "label_dihedrals", "order_atoms", "check_core_alignment", "structure_composition"]
@@ -44,3 +46,19 @@ def test_failing_on_issues_stops_the_run(spark):
 def test_the_text_of_atom_lines_passes_one_window(spark):
     plan = plan_of(structure.current_atom_lines(read_table(spark, frames.scale_dir("sf0.001"), "pdb_lines")))
     assert len([line for line in plan.split("\n") if "Window [" in line and "line_no" in line]) == 1
+
+
+def test_numbers_of_a_pqr_line_are_rounded_before_it_is_made(spark):
+    steps = plan_of(export.pqr_text(spark.createDataFrame([], schemas.PQR).repartition(2))).split("\n")
+    assert [step for step in steps if "format_string" in step] and not [step for step in steps if "format_string" in step and "rint(" in step.lower()]
+
+
+def test_a_pqr_line_is_matched_once(spark):
+    lines = spark.range(1).selectExpr("'s' AS structure_id", "id AS line_no", "string(id) AS line")
+    assert plan_of(export.parse_pqr(lines)).lower().count("regexp_") == 1
+
+
+def test_lines_of_text_files_are_numbered_without_sorting_them(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("1\n2\n")
+    steps = plan_of(read_text_files(spark, str(tmp_path))).split("\n")
+    assert not [step for step in steps if "Sort [" in step and "_row" in step] and not [step for step in steps if "SortMergeJoin" in step]
