@@ -33,7 +33,8 @@ def col_(c: Column | str) -> Column:
 
 def trim_ws(c: Column | str) -> Column:
     """Remove white space (carriage returns included) from both ends."""
-    return F.trim(col_(c), F.lit(WHITE_SPACE))
+    # Mostly these are spaces, and those alone go several times as fast.
+    return F.trim(F.trim(col_(c)), F.lit(WHITE_SPACE))
 
 
 def ltrim_ws(c: Column | str) -> Column:
@@ -58,16 +59,24 @@ def is_integer(c: Column | str) -> Column:
     return trim_ws(c).rlike(INTEGER_PATTERN)
 
 
+def double_of(trimmed: Column) -> Column:
+    """A text without white space around it as a double, NULL when it is not a number."""
+    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
+
+
+def long_of(trimmed: Column) -> Column:
+    """A text without white space around it as a 64-bit integer, NULL when it is not an integer."""
+    return F.when(trimmed.rlike(INTEGER_PATTERN), trimmed.try_cast("bigint"))
+
+
 def to_double(c: Column | str) -> Column:
     """The trimmed text as a double, NULL when it is not a number."""
-    t = trim_ws(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    return double_of(trim_ws(c))
 
 
 def to_long(c: Column | str) -> Column:
     """The trimmed text as a 64-bit integer, NULL when it is not an integer."""
-    t = trim_ws(c)
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
+    return long_of(trim_ws(c))
 
 
 def tokens(c: Column | str) -> Column:

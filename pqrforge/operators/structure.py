@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pqrforge.functions.text import ltrim_ws, text_field, to_double, to_long, utc_timestamp
+from pqrforge.functions.text import double_of, long_of, ltrim_ws, null_if_empty, to_long, trim_ws, utc_timestamp
 from pqrforge.operators.scans import chunk_of, line_sequence, sequence_number
 
 CORE = "COR"
@@ -126,24 +126,28 @@ LAYOUTS = {
 }
 
 
+#: 1-based (start, length) of the other fields, the same in every layout.
+COMMON_FIELDS = {"records": (1, 6), "atom_id": (7, 5), "atom_name": (13, 4), "residue_name": (18, 3),
+                 "residue_number": (23, 5), "atom_symbol": (77, 2)}
+
+
+def atom_texts(line: Column, layout: str = "standard") -> dict[str, Column]:
+    """The trimmed text of each field, cut from the unstripped line at fixed 1-based columns."""
+    return {name: trim_ws(F.substring(line, *place)) for name, place in (COMMON_FIELDS | LAYOUTS[layout]).items()}
+
+
+def typed_fields(texts: dict[str, Column]) -> dict[str, Column]:
+    """Typed fields from their trimmed texts."""
+    fields = {name: null_if_empty(texts[name]) for name in ("records", "atom_name", "residue_name", "residue_number", "atom_symbol")}
+    fields |= {name: double_of(texts[name]) for name in ("x", "y", "z")}
+    hetatm = fields["records"].eqNullSafe(F.lit("HETATM"))
+    fields |= {name: F.when(~hetatm, double_of(texts[name])) for name in ("occupancy", "temperature")}
+    return fields | {"atom_id": long_of(texts["atom_id"])}
+
+
 def atom_fields(line: Column, layout: str = "standard") -> dict[str, Column]:
-    """Typed fields cut from the unstripped line at fixed 1-based columns."""
-    pos = LAYOUTS[layout]
-    records = text_field(F.substring(line, 1, 6))
-    hetatm = records.eqNullSafe(F.lit("HETATM"))
-    return {
-        "records": records,
-        "atom_id": to_long(F.substring(line, 7, 5)),
-        "atom_name": text_field(F.substring(line, 13, 4)),
-        "residue_name": text_field(F.substring(line, 18, 3)),
-        "residue_number": text_field(F.substring(line, 23, 5)),
-        "x": to_double(F.substring(line, *pos["x"])),
-        "y": to_double(F.substring(line, *pos["y"])),
-        "z": to_double(F.substring(line, *pos["z"])),
-        "occupancy": F.when(~hetatm, to_double(F.substring(line, *pos["occupancy"]))),
-        "temperature": F.when(~hetatm, to_double(F.substring(line, *pos["temperature"]))),
-        "atom_symbol": text_field(F.substring(line, 77, 2)),
-    }
+    """Typed fields of an atom line."""
+    return typed_fields(atom_texts(line, layout))
 
 
 def parse_atoms(numbered: DataFrame, extra: tuple[str, ...] = ("line_no",),
@@ -152,10 +156,12 @@ def parse_atoms(numbered: DataFrame, extra: tuple[str, ...] = ("line_no",),
 
     ``extra`` may name ``line_length``, the length of the raw line.
     """
-    fields = atom_fields(F.col("line"), layout)
+    texts = atom_texts(F.col("line"), layout)
     kept = [F.length("line").alias(c) if c == "line_length" else F.col(c) for c in extra]
-    return numbered.select("structure_id", "atom_idx",
-                           *[fields[c].alias(c) for c in ATOM_COLUMNS[2:]], *kept)
+    # Typing reads a text more than once, so the texts are cut in a step of their own.
+    cut = numbered.select("structure_id", "atom_idx", *[text.alias(f"_{name}") for name, text in texts.items()], *kept)
+    fields = typed_fields({name: F.col(f"_{name}") for name in texts})
+    return cut.select("structure_id", "atom_idx", *[fields[c].alias(c) for c in ATOM_COLUMNS[2:]], *extra)
 
 
 def ingest_atoms(pdb_lines: DataFrame, as_of: str | None = None) -> DataFrame:

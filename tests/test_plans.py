@@ -48,6 +48,11 @@ def test_the_text_of_atom_lines_passes_one_window(spark):
     assert len([line for line in plan.split("\n") if "Window [" in line and "line_no" in line]) == 1
 
 
+def test_each_field_of_an_atom_line_is_cut_once(spark):
+    lines = spark.range(1).selectExpr("'s' AS structure_id", "id AS atom_idx", "id AS line_no", "string(id) AS line")
+    assert plan_of(structure.parse_atoms(lines)).count("substring(") == 11
+
+
 def test_numbers_of_a_pqr_line_are_rounded_before_it_is_made(spark):
     steps = plan_of(export.pqr_text(spark.createDataFrame([], schemas.PQR).repartition(2))).split("\n")
     assert [step for step in steps if "format_string" in step] and not [step for step in steps if "format_string" in step and "rint(" in step.lower()]
